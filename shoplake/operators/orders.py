@@ -196,19 +196,23 @@ def enrich_order_wide(base: DataFrame, dims: DataFrame, as_of) -> DataFrame:
     return df
 
 
-def payment_wide(payments: DataFrame, order_wide: DataFrame, lower_ms: int = -15 * 60 * 1000,
-                 upper_ms: int = 5000, truncate_to_day: bool = False) -> DataFrame:
+def payment_wide_pairs(payments: DataFrame, order_wide: DataFrame,
+                       lower_ms: int = -15 * 60 * 1000, upper_ms: int = 5000,
+                       truncate_to_day: bool = False) -> DataFrame:
     """Join each payment to the order-wide rows of its order whose creation
     time lies from 15 minutes before to 5 seconds after the payment's
     (inclusive), optionally comparing both times cut to midnight.
 
-    The payment's order_id, user_id and total_amount replace the order's.
+    Payment columns are ``payment_id``, ``p_order_id``, ``p_user_id``,
+    ``p_total_amount``, ``subject``, ``payment_type``,
+    ``payment_create_time``, ``callback_time`` and ``payment_ts``; the
+    order-wide columns keep their names.
     """
     p = payments.select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"),
         F.col("user_id").alias("p_user_id"), F.col("total_amount").alias("p_total_amount"),
         "subject", "payment_type", F.col("create_time").alias("payment_create_time"),
-        "callback_time",
+        "callback_time", "payment_ts",
         (F.date_trunc("day", "payment_ts") if truncate_to_day else F.col("payment_ts"))
         .alias("__pt"))
     ow = order_wide.withColumn(
@@ -217,12 +221,21 @@ def payment_wide(payments: DataFrame, order_wide: DataFrame, lower_ms: int = -15
     # [order - 5 s, order + 15 min]
     joined = interval_join(ow, p, F.col("order_id") == F.col("p_order_id"), "__ot", "__pt",
                            -upper_ms, -lower_ms)
+    return joined.drop("__ot", "__pt")
+
+
+def payment_wide(payments: DataFrame, order_wide: DataFrame, lower_ms: int = -15 * 60 * 1000,
+                 upper_ms: int = 5000, truncate_to_day: bool = False) -> DataFrame:
+    """Payment-wide rows: the payment's order_id, user_id and total_amount
+    replace the order's; the order's create_time becomes
+    ``order_create_time``.  Also keeps ``order_ts`` and ``payment_ts``."""
+    joined = payment_wide_pairs(payments, order_wide, lower_ms, upper_ms, truncate_to_day)
     return joined.select(
         "payment_id", "detail_id", F.col("p_order_id").alias("order_id"),
         F.col("p_user_id").alias("user_id"), F.col("p_total_amount").alias("total_amount"),
         "subject", "payment_type", "payment_create_time", "callback_time",
         F.col("create_time").alias("order_create_time"),
-        *[c for c in PAYMENT_WIDE_COLUMNS[10:]], "order_ts")
+        *[c for c in PAYMENT_WIDE_COLUMNS[10:]], "order_ts", "payment_ts")
 
 
 def fill_missing(left: DataFrame, right: DataFrame, key: list[str],

@@ -111,3 +111,16 @@ def pages(spark: SparkSession, base: str) -> DataFrame:
 
 def words(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_table(spark, base, tables.WORD_DICT)
+
+
+def order_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Order-wide rows without dimension attributes (one per matched line),
+    for measures that need only the order and line columns."""
+    return order_ops.order_wide_base(order_pairs(spark, base))
+
+
+def payment_facts(spark: SparkSession, base: str, truncate_to_day: bool = False) -> DataFrame:
+    """Payment-wide pairs with only the columns measures need."""
+    facts = order_facts(spark, base)
+    p = payments(spark, base)
+    return order_ops.payment_wide_pairs(p, facts, truncate_to_day=truncate_to_day)

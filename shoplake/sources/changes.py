@@ -60,7 +60,7 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
             .withColumn("op", op)
             .where(F.col("op").isin(list(OPERATION_TYPES)))
             .select("change_id", "database", "table_name",
-                    type_map.getItem(F.col("op")).alias("type"),
+                    F.try_element_at(type_map, F.col("op")).alias("type"),
                     _image("__v", "before").alias("before"),
                     _image("__v", "after").alias("after"),
                     "op"))
