@@ -4,8 +4,9 @@ A raw record has a dotted topic ``server.database.table`` and a JSON value
 with ``before``/``after`` row images and an operation code.  The envelope
 keeps the database and table names, a lower-case operation type and both
 images as string maps in which JSON nulls are omitted.  Numbers keep their
-exact text because the JSON is decoded into Spark's variant type, whose
-decimals are exact, rather than through doubles.
+exact text: the JSON is decoded into Spark's variant type, whose numbers are
+exact (never doubles); the few records whose fractional numbers variant
+would rewrite (4.0 as 4) are decoded by an Arrow-batched Python function.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplake.functions import exact_json
 from shoplake.functions.maps import drop_null_values
 
 # Operation codes of the capture connector and the envelope type they give:
@@ -23,6 +26,17 @@ OPERATION_TYPES = {"c": "insert", "r": "insert", "u": "update", "d": "delete"}
 
 ENVELOPE_COLUMNS = ["change_id", "database", "table_name", "type", "before", "after"]
 
+# A JSON number with a fraction or an exponent outside a string.  Spark's
+# variant keeps such numbers' digits but not their written form (4.0 reads
+# back as 4), so records holding one take the exact path below.
+_FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+|[eE])"
+
+_IMAGE_MAP = T.MapType(T.StringType(), T.StringType())
+_IMAGES_TYPE = T.StructType([T.StructField("before", _IMAGE_MAP), T.StructField("after", _IMAGE_MAP)])
+
+
+_exact_images = F.pandas_udf(exact_json.decode_images, _IMAGES_TYPE)
+
 
 def _image(v, name: str):
     img = F.expr(f"try_variant_get(__v, '$.{name}', 'map<string,string>')")
@@ -52,18 +66,24 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
         "change_id",
         parts.getItem(1).alias("database"),
         parts.getItem(2).alias("table_name"),
+        "value",
         F.expr("try_parse_json(value)").alias("__v"),
     )
     op = F.expr("try_variant_get(__v, '$.op', 'string')")
     type_map = F.create_map(*[F.lit(x) for kv in OPERATION_TYPES.items() for x in kv])
-    return (parsed
-            .withColumn("op", op)
-            .where(F.col("op").isin(list(OPERATION_TYPES)))
-            .select("change_id", "database", "table_name",
-                    F.try_element_at(type_map, F.col("op")).alias("type"),
-                    _image("__v", "before").alias("before"),
-                    _image("__v", "after").alias("after"),
-                    "op"))
+    known = (parsed.withColumn("op", op)
+             .where(F.col("op").isin(list(OPERATION_TYPES)))
+             .withColumn("type", F.try_element_at(type_map, F.col("op"))))
+    cols = ["change_id", "database", "table_name", "type", "before", "after", "op"]
+    exact = F.col("value").rlike(_FRACTIONAL_NUMBER)
+    common_path = known.where(~exact).select(
+        "change_id", "database", "table_name", "type",
+        _image("__v", "before").alias("before"), _image("__v", "after").alias("after"), "op")
+    exact_path = (known.where(exact).withColumn("__img", _exact_images("value"))
+                  .select("change_id", "database", "table_name", "type",
+                          F.col("__img.before").alias("before"),
+                          F.col("__img.after").alias("after"), "op"))
+    return common_path.select(*cols).unionByName(exact_path.select(*cols))
 
 
 def select_changes(envelopes: DataFrame, databases: Iterable[str] | None = None,
