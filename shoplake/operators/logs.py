@@ -3,9 +3,11 @@ new-visitor flag, entry pages and search phrases.
 
 A line is a valid log when it parses as a JSON object whose ``common.mid`` is
 a JSON string and whose ``ts`` is a JSON integer (epoch milliseconds).  Each
-line is parsed once into Spark's variant type; fields are then read with
-declared types (``LOG_FIELDS``), and the JSON type checks that decide
-validity read the same variant.
+line is decoded once with the declared schema ``LOG_SCHEMA``; the fields
+whose JSON type decides validity (``common.mid``, ``ts``) and the free-form
+``start`` object are declared as variants so that their JSON types can be
+checked.  The decode sits in a generator, so filters on its output are not
+pushed below it and never decode a line twice.
 """
 
 from __future__ import annotations
@@ -14,25 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.sequence import first_by
+from shoplake.sources.parallelism import spread
 
 DISPLAY_STRUCT = ("struct<display_type:string,item:string,item_type:string,"
                   "order:bigint,pos_id:bigint>")
 
-# Declared fields of a log object: (output column, JSON path, Spark type).
-LOG_FIELDS = [
-    ("mid", "$.common.mid", "string"),
-    ("uid", "$.common.uid", "string"),
-    ("vc", "$.common.vc", "string"),
-    ("ch", "$.common.ch", "string"),
-    ("ar", "$.common.ar", "string"),
-    ("is_new_raw", "$.common.is_new", "string"),
-    ("ts", "$.ts", "bigint"),
-    ("page_id", "$.page.page_id", "string"),
-    ("last_page_id", "$.page.last_page_id", "string"),
-    ("item", "$.page.item", "string"),
-    ("item_type", "$.page.item_type", "string"),
-    ("during_time", "$.page.during_time", "bigint"),
-]
+# Declared schema of a log object.
+LOG_SCHEMA = (
+    "struct<common: struct<mid: variant, uid: string, vc: string, ch: string, ar: string, "
+    "is_new: string>, ts: variant, start: variant, page: struct<page_id: string, "
+    "last_page_id: string, item: string, item_type: string, during_time: bigint>, "
+    f"displays: array<{DISPLAY_STRUCT}>>")
 
 INTEGER_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -48,30 +42,30 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     Invalid lines keep their raw columns; their typed fields are null.
     """
     passthrough = [c for c in lines.columns if c != "line"]
-    v = lines.select(*passthrough, "line", F.expr("try_parse_json(line)").alias("__v"))
-    mid_type = F.expr("schema_of_variant(variant_get(__v, '$.common.mid'))")
-    ts_type = F.expr("schema_of_variant(variant_get(__v, '$.ts'))")
+    decoded = spread(lines).select(
+        *passthrough, "line",
+        F.inline(F.array(F.struct(F.from_json("line", LOG_SCHEMA).alias("__j")))))
+    mid_type = F.expr("schema_of_variant(__j.common.mid)")
+    ts_type = F.expr("schema_of_variant(__j.ts)")
     valid = F.coalesce((mid_type == "STRING") & ts_type.isin(list(INTEGER_JSON_TYPES)),
                        F.lit(False))
-    start = F.expr("variant_get(__v, '$.start')")
-    start_is_empty_text = ((F.expr("schema_of_variant(variant_get(__v, '$.start'))") == "STRING")
-                           & (F.expr("variant_get(__v, '$.start', 'string')") == ""))
-    is_start = (start.isNotNull() & ~F.expr("is_variant_null(variant_get(__v, '$.start'))")
-                & ~F.coalesce(start_is_empty_text, F.lit(False)))
-    fields = [F.expr(f"try_variant_get(__v, '{path}', '{typ}')").alias(name)
-              for name, path, typ in LOG_FIELDS]
-    displays = F.expr(
-        "transform(try_variant_get(__v, '$.displays', 'array<variant>'), e -> named_struct("
-        "'display_type', try_variant_get(e, '$.display_type', 'string'),"
-        "'item', try_variant_get(e, '$.item', 'string'),"
-        "'item_type', try_variant_get(e, '$.item_type', 'string'),"
-        "'order', try_variant_get(e, '$.order', 'bigint'),"
-        "'pos_id', try_variant_get(e, '$.pos_id', 'bigint')))")
-    return v.select(*passthrough, "line", valid.alias("valid"),
-                    (valid & is_start).alias("is_start"),
-                    *fields,
-                    F.to_json(start).alias("start"),
-                    displays.alias("displays"))
+    start_type = F.expr("schema_of_variant(__j.start)")
+    start_is_empty_text = F.coalesce(
+        (start_type == "STRING") & (F.expr("variant_get(__j.start, '$', 'string')") == ""),
+        F.lit(False))
+    is_start = (F.col("__j.start").isNotNull() & ~F.expr("is_variant_null(__j.start)")
+                & ~start_is_empty_text)
+    common = ["uid", "vc", "ch", "ar"]
+    page = ["page_id", "last_page_id", "item", "item_type", "during_time"]
+    return decoded.select(
+        *passthrough, "line", valid.alias("valid"), (valid & is_start).alias("is_start"),
+        F.expr("variant_get(__j.common.mid, '$', 'string')").alias("mid"),
+        *[F.col("__j.common").getField(c).alias(c) for c in common],
+        F.col("__j.common.is_new").alias("is_new_raw"),
+        F.expr("try_variant_get(__j.ts, '$', 'bigint')").alias("ts"),
+        *[F.col("__j.page").getField(c).alias(c) for c in page],
+        F.to_json(F.col("__j.start")).alias("start"),
+        F.col("__j.displays").alias("displays"))
 
 
 def dirty_lines(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,12 @@
-"""Building blocks shared by the jobs: each derives one warehouse layer
-from the raw tables under a base folder."""
+"""Warehouse layers shared by the jobs.
+
+A job builds the layers it needs through one ``Layers`` object.  A layer
+that the job reads more than once (change envelopes, dimension snapshots,
+cleaned logs, order facts) is written once as a Parquet table in a fresh
+folder under the shared work folder and read back by every consumer: the
+raw inputs are decoded once per job, lineage is cut at the layer, and the
+optimizer plans the consumers with the layer's real size.
+"""
 
 from __future__ import annotations
 
@@ -27,100 +34,117 @@ def session(spark: SparkSession) -> SparkSession:
     return config.prepare(spark)
 
 
-# --- change side -------------------------------------------------------------
-
-def envelopes(spark: SparkSession, base: str, databases=SHOP_DATABASES) -> DataFrame:
-    """Change envelopes of both change logs, one per change_id."""
-    return normalize_changes(tables.change_tables(spark, base), databases)
-
-
-def rule_changes(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.ROUTE_RULES)
-
-
-def rules(spark: SparkSession, base: str) -> DataFrame:
-    return routing.current_rules(rule_changes(spark, base))
-
-
-def routed(spark: SparkSession, base: str) -> DataFrame:
-    return routing.attach_rules(envelopes(spark, base), rules(spark, base))
-
-
-def dimensions(spark: SparkSession, base: str) -> DataFrame:
-    """Current-value dimension rows ``dim_table, id, attrs``."""
-    schemas = routing.dimension_schemas(rule_changes(spark, base))
-    return dim_ops.upsert_dimensions(routing.dimension_changes(routed(spark, base)), schemas)
-
-
-def inserts(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return insert_images(envelopes(spark, base), table)
-
+class Layers:
+    """Lazily built, once-per-job layers over the raw tables in ``base``."""
 
-def orders(spark: SparkSession, base: str) -> DataFrame:
-    return order_ops.orders_from_images(inserts(spark, base, "order_info"))
+    def __init__(self, spark: SparkSession, base: str, as_of=AS_OF, store: bool = True):
+        """``store=False`` keeps every layer lazy, for jobs that read each
+        layer only once."""
+        self.spark = config.prepare(spark)
+        self.base = base
+        self.as_of = as_of
+        self.store = store
+        self._done: dict[str, DataFrame] = {}
 
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._done:
+            df = build()
+            if self.store:
+                path = config.new_run_dir(self.spark, name)
+                df.write.parquet(path)
+                df = self.spark.read.parquet(path)
+            self._done[name] = df
+        return self._done[name]
 
-def order_lines(spark: SparkSession, base: str) -> DataFrame:
-    return order_ops.lines_from_images(inserts(spark, base, "order_detail"))
+    # --- change side ---------------------------------------------------------
 
+    def rule_changes(self) -> DataFrame:
+        return tables.read_table(self.spark, self.base, tables.ROUTE_RULES)
 
-def payments(spark: SparkSession, base: str) -> DataFrame:
-    return order_ops.payments_from_images(inserts(spark, base, "payment_info"))
+    def rules(self) -> DataFrame:
+        return routing.current_rules(self.rule_changes())
 
+    def schemas(self) -> DataFrame:
+        return routing.dimension_schemas(self.rule_changes())
 
-def order_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return order_ops.join_order_lines(orders(spark, base), order_lines(spark, base))
+    def raw_envelopes(self) -> DataFrame:
+        """Envelopes of both change logs, decoded on demand (not stored)."""
+        return normalize_changes(tables.change_tables(self.spark, self.base), SHOP_DATABASES)
 
+    def envelopes(self) -> DataFrame:
+        """Envelopes of both change logs, one per change_id, stored once."""
+        return self._once("envelopes", self.raw_envelopes)
 
-def order_wide_full(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Order-wide rows with the order's parsed time and lookup hit flags."""
-    base_rows = order_ops.order_wide_base(order_pairs(spark, base))
-    return order_ops.enrich_order_wide(base_rows, dimensions(spark, base), as_of)
+    def routed(self) -> DataFrame:
+        return routing.attach_rules(self.envelopes(), self.rules())
 
+    def dimensions(self) -> DataFrame:
+        """Current-value dimension rows ``dim_table, id, attrs``, stored once."""
+        return self._once("dimensions", lambda: dim_ops.upsert_dimensions(
+            routing.dimension_changes(self.routed()), self.schemas()))
 
-def order_wide(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    return order_wide_full(spark, base, as_of).select(*order_ops.ORDER_WIDE_COLUMNS, "order_ts")
+    def dimension(self, table: str) -> DataFrame:
+        return dim_ops.dimension_view(self.dimensions(), table, order_ops.DIMENSIONS[table])
 
+    def inserts(self, table: str) -> DataFrame:
+        return insert_images(self.envelopes(), table)
 
-def payment_wide(spark: SparkSession, base: str, truncate_to_day: bool = False) -> DataFrame:
-    return order_ops.payment_wide(payments(spark, base), order_wide(spark, base),
-                                  truncate_to_day=truncate_to_day)
+    def orders(self) -> DataFrame:
+        return order_ops.orders_from_images(self.inserts("order_info"))
 
+    def order_lines(self) -> DataFrame:
+        return order_ops.lines_from_images(self.inserts("order_detail"))
 
-def event_images(spark: SparkSession, base: str, table: str, fields: dict[str, str]) -> DataFrame:
-    """Typed insert images of a fact table, with ``ts`` (ms) from create_time."""
-    typed = order_ops.typed_image(inserts(spark, base, table), fields)
-    return typed.withColumn("ts", F.unix_millis(parse_datetime("create_time")))
+    def payments(self) -> DataFrame:
+        return order_ops.payments_from_images(self.inserts("payment_info"))
 
+    def order_pairs(self) -> DataFrame:
+        return order_ops.join_order_lines(self.orders(), self.order_lines())
 
-# --- log side ----------------------------------------------------------------
+    def order_facts(self) -> DataFrame:
+        """Order-wide rows without dimension attributes (one per matched
+        line), stored once."""
+        return self._once("order_facts",
+                          lambda: order_ops.order_wide_base(self.order_pairs()))
 
-def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
-    lines = tables.read_table(spark, base, tables.LOG_LINES)
-    return log_ops.parse_logs(lines.select("line_id", "received_at", "line"))
+    def order_wide_full(self) -> DataFrame:
+        """Order-wide rows with the order's parsed time and lookup hit flags."""
+        return order_ops.enrich_order_wide(self.order_facts(), self.dimensions(), self.as_of)
 
+    def order_wide(self) -> DataFrame:
+        return self.order_wide_full().select(*order_ops.ORDER_WIDE_COLUMNS, "order_ts")
 
-def repaired_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Valid logs (start and page) with the repaired new-visitor flag."""
-    return log_ops.repair_new_flag(log_ops.valid_logs(parsed_logs(spark, base)))
+    def payment_pairs(self, truncate_to_day: bool = False) -> DataFrame:
+        """Payment-wide pairs over the order facts (no dimension attributes)."""
+        return order_ops.payment_wide_pairs(self.payments(), self.order_facts(),
+                                            truncate_to_day=truncate_to_day)
 
+    def payment_wide(self, truncate_to_day: bool = False) -> DataFrame:
+        return order_ops.payment_wide(self.payments(), self.order_wide(),
+                                      truncate_to_day=truncate_to_day)
 
-def pages(spark: SparkSession, base: str) -> DataFrame:
-    return log_ops.page_logs(repaired_logs(spark, base))
+    def event_images(self, table: str, fields: dict[str, str]) -> DataFrame:
+        """Typed insert images of a fact table, with ``ts`` (ms) from create_time."""
+        typed = order_ops.typed_image(self.inserts(table), fields)
+        return typed.withColumn("ts", F.unix_millis(parse_datetime("create_time")))
 
+    # --- log side ------------------------------------------------------------
 
-def words(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, tables.WORD_DICT)
+    def lines(self) -> DataFrame:
+        return tables.read_table(self.spark, self.base, tables.LOG_LINES)
 
+    def parsed_logs(self) -> DataFrame:
+        """Every raw line with its decoded fields and validity (not stored)."""
+        return log_ops.parse_logs(self.lines().select("line_id", "received_at", "line"))
 
-def order_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Order-wide rows without dimension attributes (one per matched line),
-    for measures that need only the order and line columns."""
-    return order_ops.order_wide_base(order_pairs(spark, base))
+    def repaired_logs(self) -> DataFrame:
+        """Valid logs (start and page) with the repaired new-visitor flag,
+        stored once."""
+        return self._once("repaired_logs", lambda: log_ops.repair_new_flag(
+            log_ops.valid_logs(self.parsed_logs())))
 
+    def pages(self) -> DataFrame:
+        return log_ops.page_logs(self.repaired_logs())
 
-def payment_facts(spark: SparkSession, base: str, truncate_to_day: bool = False) -> DataFrame:
-    """Payment-wide pairs with only the columns measures need."""
-    facts = order_facts(spark, base)
-    p = payments(spark, base)
-    return order_ops.payment_wide_pairs(p, facts, truncate_to_day=truncate_to_day)
+    def words(self) -> DataFrame:
+        return tables.read_table(self.spark, self.base, tables.WORD_DICT)

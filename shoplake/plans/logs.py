@@ -11,7 +11,6 @@ from shoplake.operators import logs as log_ops
 from shoplake.operators import visits
 from shoplake.operators.sequence import prior_max
 from shoplake.plans import common
-from shoplake.sources import tables
 
 # Arrival order is cut into one-second buckets (in microseconds) grouped by
 # the hour for the prefix maximum behind per-line watermarks.
@@ -22,78 +21,72 @@ ARRIVAL_FANOUT = 3600
 def archive_logs(spark: SparkSession, base: str) -> DataFrame:
     """Collector job: every received line, unchanged, with its UTC arrival
     date (the partition of the daily archive files)."""
-    common.session(spark)
-    lines = tables.read_table(spark, base, tables.LOG_LINES)
+    lines = common.Layers(spark, base).lines()
     return lines.select("line_id", F.to_date("received_at").alias("ingest_date"), "line")
 
 
 def dirty_logs(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine: lines that are not usable JSON log objects."""
-    common.session(spark)
-    return log_ops.dirty_lines(common.parsed_logs(spark, base))
+    return log_ops.dirty_lines(common.Layers(spark, base).parsed_logs())
 
 
 def clean_logs(spark: SparkSession, base: str) -> DataFrame:
     """Log cleaning job: page logs with the repaired new-visitor flag."""
-    common.session(spark)
-    return common.pages(spark, base).select(*log_ops.PAGE_COLUMNS)
+    logs = common.Layers(spark, base).parsed_logs()
+    repaired = log_ops.repair_new_flag(log_ops.valid_logs(logs))
+    return log_ops.page_logs(repaired).select(*log_ops.PAGE_COLUMNS)
 
 
 def start_logs(spark: SparkSession, base: str) -> DataFrame:
     """App-start records with the repaired new-visitor flag."""
-    common.session(spark)
-    return log_ops.start_logs(common.repaired_logs(spark, base))
+    logs = common.Layers(spark, base).parsed_logs()
+    return log_ops.start_logs(log_ops.repair_new_flag(log_ops.valid_logs(logs)))
 
 
 def display_logs(spark: SparkSession, base: str) -> DataFrame:
     """One row per display shown on a page."""
-    common.session(spark)
-    return log_ops.display_logs(common.pages(spark, base))
+    return log_ops.display_logs(common.Layers(spark, base, store=False).pages())
 
 
 def repair_new_flag(spark: SparkSession, base: str) -> DataFrame:
     """Each device is new at most once: its first flagged log keeps the flag."""
-    common.session(spark)
-    return common.repaired_logs(spark, base).select("line_id", "mid", "ts", "is_new_raw", "is_new")
+    logs = common.Layers(spark, base).parsed_logs()
+    return log_ops.repair_new_flag(log_ops.valid_logs(logs)).select(
+        "line_id", "mid", "ts", "is_new_raw", "is_new")
 
 
 def entry_pages(spark: SparkSession, base: str) -> DataFrame:
     """Page views that start a visit."""
-    common.session(spark)
-    return log_ops.entry_pages(common.pages(spark, base)).select("line_id", "mid", "ts", "page_id")
+    return log_ops.entry_pages(common.Layers(spark, base, store=False).pages()).select("line_id", "mid", "ts", "page_id")
 
 
 def search_terms(spark: SparkSession, base: str) -> DataFrame:
     """Search phrases, from pages reached from the search page."""
-    common.session(spark)
-    return log_ops.search_terms(common.pages(spark, base))
+    return log_ops.search_terms(common.Layers(spark, base, store=False).pages())
 
 
 def search_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Keywords of each search phrase, with their occurrence counts."""
-    common.session(spark)
-    terms = log_ops.search_terms(common.pages(spark, base))
-    return kw.keyword_counts(terms, "full_word", common.words(spark, base), ["line_id"])
+    layers = common.Layers(spark, base, store=False)
+    terms = log_ops.search_terms(layers.pages())
+    return kw.keyword_counts(terms, "full_word", layers.words(), ["line_id"])
 
 
 def daily_visits(spark: SparkSession, base: str) -> DataFrame:
     """Each device's first visit-starting page view of each UTC day."""
-    common.session(spark)
-    return visits.daily_visits(common.pages(spark, base))
+    return visits.daily_visits(common.Layers(spark, base, store=False).pages())
 
 
 def bounces(spark: SparkSession, base: str, timeout_ms: int = 10_000) -> DataFrame:
     """Bounced visits: entries followed by another entry or by silence."""
-    common.session(spark)
-    return visits.bounces(common.pages(spark, base), timeout_ms).select("line_id", "mid", "ts",
+    return visits.bounces(common.Layers(spark, base, store=False).pages(), timeout_ms).select("line_id", "mid", "ts",
                                                                          "reason")
 
 
 def token_count(spark: SparkSession, base: str) -> DataFrame:
     """Count of each comma-separated token of the SKU lists of checkout
     pages over the whole input."""
-    common.session(spark)
-    pages = common.pages(spark, base)
+    pages = common.Layers(spark, base, store=False).pages()
     lists = pages.where((F.col("item_type") == "sku_ids") & F.col("item").isNotNull())
     tokens = lists.select(F.explode(F.split("item", ",", -1)).alias("token")).where(F.col("token") != "")
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("ct"))
@@ -111,8 +104,7 @@ def late_log_rows(spark: SparkSession, base: str, delay_ms: int = 11_000,
                   size_ms: int = 10_000) -> DataFrame:
     """Valid logs that an event-time window of ``size_ms`` with a bounded
     ``delay_ms`` would drop as late, given arrival order."""
-    common.session(spark)
-    valid = log_ops.valid_logs(common.parsed_logs(spark, base)).select("line_id", "received_at", "ts")
+    valid = log_ops.valid_logs(common.Layers(spark, base).parsed_logs()).select("line_id", "received_at", "ts")
     marked = with_arrival_watermark(valid, delay_ms)
     end = window_end_millis(F.col("ts"), size_ms)
     return (marked.withColumn("window_end", end)

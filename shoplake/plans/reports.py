@@ -11,7 +11,6 @@ from shoplake.operators import logs as log_ops
 from shoplake.operators import orders as order_ops
 from shoplake.operators import sketches
 from shoplake.operators import visits
-from shoplake.operators.dimensions import dimension_view
 from shoplake.plans import common
 from shoplake.plans import orders as order_plans
 from shoplake.plans import stats as stat_plans
@@ -22,8 +21,7 @@ TOTAL = "decimal(36,2)"
 
 def comment_quality_by_spu(spark: SparkSession, base: str) -> DataFrame:
     """Reviews per SPU and the share of good ones."""
-    common.session(spark)
-    c = order_ops.typed_image(common.inserts(spark, base, "comment_info"),
+    c = order_ops.typed_image(common.Layers(spark, base, store=False).inserts("comment_info"),
                               {"spu_id": "bigint", "appraise": "string"})
     agg = c.groupBy("spu_id").agg(
         F.count(F.lit(1)).alias("comments"),
@@ -34,8 +32,7 @@ def comment_quality_by_spu(spark: SparkSession, base: str) -> DataFrame:
 
 def payment_type_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily payments and exact paid amount per payment type."""
-    common.session(spark)
-    p = common.payments(spark, base).where(F.col("payment_ts").isNotNull())
+    p = common.Layers(spark, base, store=False).payments().where(F.col("payment_ts").isNotNull())
     return (p.groupBy(F.to_date("payment_ts").alias("day"), "payment_type")
             .agg(F.count_distinct("id").alias("payments"),
                  F.sum("total_amount").cast(AMOUNT).alias("amount")))
@@ -43,8 +40,7 @@ def payment_type_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_gmv(spark: SparkSession, base: str) -> DataFrame:
     """Order amount, orders and lines per calendar hour of order creation."""
-    common.session(spark)
-    ow = common.order_facts(spark, base)
+    ow = common.Layers(spark, base, store=False).order_facts()
     return (ow.groupBy("create_date", "create_hour")
             .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
                  F.sum("split_total_amount").cast(AMOUNT).alias("amount")))
@@ -52,22 +48,20 @@ def hourly_gmv(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_device_sketches(spark: SparkSession, base: str) -> DataFrame:
     """One mergeable distinct-device sketch per UTC day of valid logs."""
-    valid = log_ops.valid_logs(common.parsed_logs(spark, base))
+    valid = log_ops.valid_logs(common.Layers(spark, base).parsed_logs())
     return (valid.groupBy(day_of_millis("ts").alias("day"))
             .agg(sketches.distinct_sketch("mid").alias("sketch")))
 
 
 def approx_daily_uv(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct active devices per day, from mergeable sketches."""
-    common.session(spark)
     return daily_device_sketches(spark, base).select(
         "day", sketches.sketch_estimate("sketch").alias("devices"))
 
 
 def approx_sku_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct buyers per SKU."""
-    common.session(spark)
-    ow = common.order_facts(spark, base).where(F.col("user_id").isNotNull())
+    ow = common.Layers(spark, base, store=False).order_facts().where(F.col("user_id").isNotNull())
     return (ow.groupBy("sku_id").agg(sketches.distinct_sketch("user_id").alias("__s"))
             .select("sku_id", sketches.sketch_estimate("__s").alias("buyers")))
 
@@ -75,8 +69,7 @@ def approx_sku_buyers(spark: SparkSession, base: str) -> DataFrame:
 def payment_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order-to-payment
     seconds per day of payment."""
-    common.session(spark)
-    lat = order_plans.payment_latency(spark, base).where(F.col("latency_seconds").isNotNull())
+    lat = order_plans.payment_latency_rows(common.Layers(spark, base)).where(F.col("latency_seconds").isNotNull())
     agg = lat.groupBy(F.to_date("payment_create_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         sketches.quantiles("latency_seconds", [0.5, 0.9, 0.99]).alias("__q"))
@@ -85,12 +78,12 @@ def payment_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _classified_pages(spark: SparkSession, base: str) -> DataFrame:
-    return visits.classify_bounces(common.pages(spark, base), stat_plans.BOUNCE_TIMEOUT_MS)
+    pages = common.Layers(spark, base, store=False).pages()
+    return visits.classify_bounces(pages, stat_plans.BOUNCE_TIMEOUT_MS)
 
 
 def bounce_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of visit-starting pages that bounced, per channel."""
-    common.session(spark)
     entries = _classified_pages(spark, base).where(F.col("entry"))
     agg = entries.groupBy(day_of_millis("ts").alias("day"), "ch").agg(
         F.count(F.lit(1)).alias("entries"), F.count(F.when(F.col("bounce"), 1)).alias("bounces"))
@@ -99,8 +92,7 @@ def bounce_rate_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
     """How often visitors go from each page to each next page."""
-    common.session(spark)
-    pages = common.pages(spark, base)
+    pages = common.Layers(spark, base, store=False).pages()
     from_page = F.when(log_ops.is_entry(), F.lit(None).cast("string")).otherwise(F.col("last_page_id"))
     return (pages.groupBy(from_page.alias("from_page"), F.col("page_id").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("views"),
@@ -109,8 +101,7 @@ def page_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def display_click_through(spark: SparkSession, base: str) -> DataFrame:
     """Daily product detail views divided by product displays, per SKU."""
-    common.session(spark)
-    pages = common.pages(spark, base)
+    pages = common.Layers(spark, base).pages()
     sku = log_ops.sku_item()
     displays = (log_ops.display_logs(pages).where(F.col("item_type") == "sku_id")
                 .select(sku.alias("sku_id"), "ts", F.lit(1).alias("d"), F.lit(0).alias("c")))
@@ -125,7 +116,6 @@ def display_click_through(spark: SparkSession, base: str) -> DataFrame:
 
 def refund_rate_by_brand(spark: SparkSession, base: str) -> DataFrame:
     """Daily refunds against orders per brand, from product statistics."""
-    common.session(spark)
     ps = stat_plans.product_stats(spark, base)
     agg = ps.groupBy(F.to_date(F.substring("stt", 1, 10)).alias("day"), "tm_id").agg(
         F.max("tm_name").alias("tm_name"),
@@ -138,8 +128,7 @@ def refund_rate_by_brand(spark: SparkSession, base: str) -> DataFrame:
 
 def new_visitor_share(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of active devices that are new, per channel."""
-    common.session(spark)
-    logs = common.repaired_logs(spark, base)
+    logs = common.Layers(spark, base, store=False).repaired_logs()
     per_device = logs.groupBy(day_of_millis("ts").alias("day"), "ch", "mid").agg(
         F.max(F.when(F.col("is_new") == "1", 1).otherwise(0)).alias("__new"))
     agg = per_device.groupBy("day", "ch").agg(
@@ -150,7 +139,6 @@ def new_visitor_share(spark: SparkSession, base: str) -> DataFrame:
 def device_activity_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: page views, visits, bounces, dwell time, first
     and last activity."""
-    common.session(spark)
     pages = _classified_pages(spark, base)
     return pages.groupBy("mid", day_of_millis("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("page_views"),
@@ -162,8 +150,7 @@ def device_activity_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_daily_top(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The day's most searched keywords, ranked."""
-    common.session(spark)
-    words = stat_plans.keyword_occurrences(spark, base)
+    words = stat_plans.keyword_occurrences(common.Layers(spark, base, store=False))
     agg = words.groupBy(day_of_millis("ts").alias("day"), F.col("word").alias("keyword")) \
         .agg(F.sum("ct").cast("long").alias("ct"))
     w = Window.partitionBy("day").orderBy(F.col("ct").desc(), F.col("keyword").asc())
@@ -173,8 +160,7 @@ def keyword_daily_top(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per buying user: orders, lines, amount and first order time."""
-    common.session(spark)
-    ow = common.order_wide(spark, base)
+    ow = common.Layers(spark, base).order_wide()
     return ow.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         F.sum("split_total_amount").cast(AMOUNT).alias("amount"),
@@ -184,12 +170,12 @@ def user_order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def sku_sales_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily units, amount and orders per SKU, with the SKU's catalog name."""
-    common.session(spark)
-    ow = common.order_facts(spark, base)
+    layers = common.Layers(spark, base)
+    ow = layers.order_facts()
     agg = ow.groupBy("sku_id", "create_date").agg(
         F.sum("sku_num").cast("long").alias("units"),
         F.sum("split_total_amount").cast(AMOUNT).alias("amount"),
         F.count_distinct("order_id").alias("orders"))
-    skus = dimension_view(common.dimensions(spark, base), "dim_sku_info", {"sku_name": "string"})
+    skus = layers.dimension("dim_sku_info")
     named = agg.join(skus.select(F.col("id").alias("sku_id"), "sku_name"), "sku_id", "left")
     return named.select("sku_id", "create_date", "sku_name", "units", "amount", "orders")

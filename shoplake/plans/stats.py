@@ -10,8 +10,6 @@ from shoplake.operators import logs as log_ops
 from shoplake.operators import serving
 from shoplake.operators import stats
 from shoplake.operators import visits
-from shoplake.operators.dimensions import dimension_view
-from shoplake.operators.orders import DIMENSIONS
 from shoplake.plans import common
 
 VISITOR_WINDOW_MS = 10_000
@@ -24,32 +22,30 @@ BOUNCE_TIMEOUT_MS = 10_000
 def visitor_stats(spark: SparkSession, base: str, size_ms: int = VISITOR_WINDOW_MS,
                   timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Visitor statistics per tumbling window and (vc, ch, ar, is_new)."""
-    common.session(spark)
-    pages = common.pages(spark, base)
+    pages = common.Layers(spark, base).pages()
     return stats.visitor_stats(pages, visits.daily_visits(pages),
                                visits.bounces(pages, timeout_ms), size_ms)
 
 
-def product_measures(spark: SparkSession, base: str, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
-    pages = common.pages(spark, base)
+def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+    """The seven event sources of product statistics, pre-aggregated per
+    (window, sku_id)."""
+    pages = layers.pages()
     sku = log_ops.sku_item().alias("sku_id")
     displays = (log_ops.display_logs(pages).where(F.col("item_type") == "sku_id")
                 .select(sku, "ts"))
     clicks = (pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"))
               .select(sku, "ts"))
-    favors = common.event_images(spark, base, "favor_info", {"sku_id": "bigint",
-                                                             "create_time": "string"})
-    carts = common.event_images(spark, base, "cart_info", {"sku_id": "bigint",
-                                                           "create_time": "string"})
-    comments = common.event_images(spark, base, "comment_info",
-                                   {"sku_id": "bigint", "appraise": "string",
-                                    "create_time": "string"})
-    refunds = common.event_images(spark, base, "order_refund_info",
+    favors = layers.event_images("favor_info", {"sku_id": "bigint", "create_time": "string"})
+    carts = layers.event_images("cart_info", {"sku_id": "bigint", "create_time": "string"})
+    comments = layers.event_images("comment_info", {"sku_id": "bigint", "appraise": "string",
+                                                    "create_time": "string"})
+    refunds = layers.event_images("order_refund_info",
                                   {"sku_id": "bigint", "order_id": "bigint",
                                    "refund_amount": "decimal(16,2)", "create_time": "string"})
-    orders = common.order_facts(spark, base).select(
+    orders = layers.order_facts().select(
         "sku_id", "sku_num", "order_price", "order_id", F.unix_millis("order_ts").alias("ts"))
-    payments = common.payment_facts(spark, base).select(
+    payments = layers.payment_pairs().select(
         "sku_id", "order_price", F.col("p_order_id").alias("order_id"),
         F.unix_millis("payment_ts").alias("ts"))
     return stats.product_measures(size_ms, displays=displays, clicks=clicks, favors=favors,
@@ -57,55 +53,50 @@ def product_measures(spark: SparkSession, base: str, size_ms: int = PRODUCT_WIND
                                   refunds=refunds, comments=comments)
 
 
+def product_stats_of(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+    return stats.product_stats(product_measures(layers, size_ms), size_ms,
+                               layers.dimension("dim_sku_info"), layers.dimension("dim_spu_info"),
+                               layers.dimension("dim_base_trademark"),
+                               layers.dimension("dim_base_category3"))
+
+
 def product_stats(spark: SparkSession, base: str, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
     """Product statistics per tumbling window and SKU, with attributes."""
-    common.session(spark)
-    dims = common.dimensions(spark, base)
-    view = {t: dimension_view(dims, t, DIMENSIONS[t]) for t in
-            ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3")}
-    return stats.product_stats(product_measures(spark, base, size_ms), size_ms,
-                               view["dim_sku_info"], view["dim_spu_info"],
-                               view["dim_base_trademark"], view["dim_base_category3"])
+    return product_stats_of(common.Layers(spark, base), size_ms)
 
 
 def province_stats(spark: SparkSession, base: str, size_ms: int = PROVINCE_WINDOW_MS) -> DataFrame:
     """Province statistics per tumbling window of order creation time."""
-    common.session(spark)
-    return stats.province_stats(common.order_wide(spark, base), size_ms)
+    return stats.province_stats(common.Layers(spark, base).order_wide(), size_ms)
 
 
-def keyword_occurrences(spark: SparkSession, base: str) -> DataFrame:
+def keyword_occurrences(layers: common.Layers) -> DataFrame:
     """Search keywords per search line, with the line's ts and counts."""
-    terms = log_ops.search_terms(common.pages(spark, base))
-    return kw.keyword_counts(terms, "full_word", common.words(spark, base), ["line_id", "ts"])
+    terms = log_ops.search_terms(layers.pages())
+    return kw.keyword_counts(terms, "full_word", layers.words(), ["line_id", "ts"])
 
 
 def keyword_stats(spark: SparkSession, base: str, size_ms: int = KEYWORD_WINDOW_MS) -> DataFrame:
     """Keyword statistics per tumbling window."""
-    common.session(spark)
-    return stats.keyword_stats(keyword_occurrences(spark, base), size_ms)
+    return stats.keyword_stats(keyword_occurrences(common.Layers(spark, base, store=False)), size_ms)
 
 
 def daily_gmv(spark: SparkSession, base: str, day: int = common.SERVING_DAY) -> DataFrame:
     """Serving query: total order amount of one day."""
-    common.session(spark)
     return serving.daily_gmv(product_stats(spark, base), day)
 
 
 def top_brands(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
     """Serving query: the day's top brands by order amount, ranked."""
-    common.session(spark)
     return serving.top_brands(product_stats(spark, base), day, n)
 
 
 def top_categories(spark: SparkSession, base: str, day: int = common.SERVING_DAY,
                    n: int = 5) -> DataFrame:
     """Serving query: the day's top leaf categories by order amount."""
-    common.session(spark)
     return serving.top_categories(product_stats(spark, base), day, n)
 
 
 def top_spus(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
     """Serving query: the day's top SPUs by order amount, with order counts."""
-    common.session(spark)
     return serving.top_spus(product_stats(spark, base), day, n)

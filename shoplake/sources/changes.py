@@ -3,10 +3,11 @@
 A raw record has a dotted topic ``server.database.table`` and a JSON value
 with ``before``/``after`` row images and an operation code.  The envelope
 keeps the database and table names, a lower-case operation type and both
-images as string maps in which JSON nulls are omitted.  Numbers keep their
-exact text: the JSON is decoded into Spark's variant type, whose numbers are
-exact (never doubles); the few records whose fractional numbers variant
-would rewrite (4.0 as 4) are decoded by an Arrow-batched Python function.
+images as string maps in which JSON nulls are omitted.  Values keep their
+exact text: the JSON is decoded once with a declared schema, which keeps
+strings and integers as written; the few records holding fractional numbers
+(which the JVM decoder would rewrite through doubles) are decoded by an
+Arrow-batched Python function instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions import exact_json
 from shoplake.functions.maps import drop_null_values
+from shoplake.sources.parallelism import spread
 
 # Operation codes of the capture connector and the envelope type they give:
 # create and snapshot read are inserts.
@@ -26,9 +28,8 @@ OPERATION_TYPES = {"c": "insert", "r": "insert", "u": "update", "d": "delete"}
 
 ENVELOPE_COLUMNS = ["change_id", "database", "table_name", "type", "before", "after"]
 
-# A JSON number with a fraction or an exponent outside a string.  Spark's
-# variant keeps such numbers' digits but not their written form (4.0 reads
-# back as 4), so records holding one take the exact path below.
+# A JSON number with a fraction or an exponent.  The JVM decoder reads such
+# numbers through doubles, so records holding one take the exact path.
 _FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+|[eE])"
 
 _IMAGE_MAP = T.MapType(T.StringType(), T.StringType())
@@ -38,10 +39,14 @@ _IMAGES_TYPE = T.StructType([T.StructField("before", _IMAGE_MAP), T.StructField(
 _exact_images = F.pandas_udf(exact_json.decode_images, _IMAGES_TYPE)
 
 
-def _image(v, name: str):
-    img = F.expr(f"try_variant_get(__v, '$.{name}', 'map<string,string>')")
+# Declared schema of a change record's value.  Row images are string maps;
+# integers and strings keep their text exactly.
+CHANGE_SCHEMA = "struct<before: map<string,string>, after: map<string,string>, op: string>"
+
+
+def _image(name: str):
     empty = F.create_map().cast("map<string,string>")
-    return F.coalesce(drop_null_values(img), empty)
+    return F.coalesce(drop_null_values(F.col("__j").getField(name)), empty)
 
 
 def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",),
@@ -51,7 +56,8 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     Keeps records whose topic has at least three dot-separated parts and
     whose second part is one of ``databases`` (all when ``None``), and whose
     value is a JSON object with a known operation code.  Records redelivered
-    with the same ``change_id`` become one envelope.
+    with the same ``change_id`` become one envelope (deduplicated on the raw
+    record, before decoding).
 
     Columns: change_id, database, table_name, type, before, after, op.
     """
@@ -60,25 +66,19 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     df = df.where(F.size(parts) >= 3)
     if databases is not None:
         df = df.where(parts.getItem(1).isin(list(databases)))
-    if dedupe:
-        df = df.dropDuplicates(["change_id"])
-    parsed = df.select(
-        "change_id",
-        parts.getItem(1).alias("database"),
-        parts.getItem(2).alias("table_name"),
-        "value",
-        F.expr("try_parse_json(value)").alias("__v"),
-    )
-    op = F.expr("try_variant_get(__v, '$.op', 'string')")
+    df = df.dropDuplicates(["change_id"]) if dedupe else spread(df)
+    decoded = df.select(
+        "change_id", parts.getItem(1).alias("database"), parts.getItem(2).alias("table_name"),
+        "value", F.inline(F.array(F.struct(F.from_json("value", CHANGE_SCHEMA).alias("__j")))))
     type_map = F.create_map(*[F.lit(x) for kv in OPERATION_TYPES.items() for x in kv])
-    known = (parsed.withColumn("op", op)
+    known = (decoded.withColumn("op", F.col("__j.op"))
              .where(F.col("op").isin(list(OPERATION_TYPES)))
              .withColumn("type", F.try_element_at(type_map, F.col("op"))))
     cols = ["change_id", "database", "table_name", "type", "before", "after", "op"]
     exact = F.col("value").rlike(_FRACTIONAL_NUMBER)
     common_path = known.where(~exact).select(
         "change_id", "database", "table_name", "type",
-        _image("__v", "before").alias("before"), _image("__v", "after").alias("after"), "op")
+        _image("before").alias("before"), _image("after").alias("after"), "op")
     exact_path = (known.where(exact).withColumn("__img", _exact_images("value"))
                   .select("change_id", "database", "table_name", "type",
                           F.col("__img.before").alias("before"),

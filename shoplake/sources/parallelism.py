@@ -1,0 +1,16 @@
+"""Input parallelism for CPU-heavy decoding."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has
+    cores (one unsplittable file, a tiny table) so that decoding runs on
+    every core.  Inputs already split at least that finely - every input at
+    warehouse scale - are returned unchanged, so no shuffle is added there."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,7 +11,7 @@ from shoplake.plans import orders, reports
 def test_daily_uv_within_two_percent(spark, data_root):
     base = f"{data_root}/sf0.01"
     approx = {r.day: r.devices for r in reports.approx_daily_uv(spark, base).collect()}
-    lines = reports.common.parsed_logs(spark, base).where("valid")
+    lines = reports.common.Layers(spark, base).parsed_logs().where("valid")
     exact = {r.day: r.n for r in lines.groupBy(F.to_date(F.timestamp_millis("ts")).alias("day"))
              .agg(F.count_distinct("mid").alias("n")).collect()}
     assert approx.keys() == exact.keys()
@@ -22,7 +22,7 @@ def test_daily_uv_within_two_percent(spark, data_root):
 def test_sketches_merge_across_days(spark, data_root):
     base = f"{data_root}/sf0.01"
     merged = sketches.merge_sketches(reports.daily_device_sketches(spark, base)).first().estimate
-    valid = reports.common.parsed_logs(spark, base).where("valid")
+    valid = reports.common.Layers(spark, base).parsed_logs().where("valid")
     exact = valid.select("mid").distinct().count()
     assert abs(merged - exact) <= 0.02 * exact
 
