@@ -121,3 +121,13 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     fields = [*order, *[c for c in columns if c not in order]]
     agg = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__first"))
     return agg.select(*keys, *[F.col("__first").getField(c).alias(c) for c in fields])
+
+
+def prior_max_strict(df: DataFrame, key: Column, value: Column, out: str, width: int,
+                     fanout: int = 1024) -> DataFrame:
+    """Largest ``value`` among rows whose ``key`` is strictly smaller (rows
+    sharing a key arrived together and do not see each other)."""
+    keyed = df.withColumn("__sk", key.cast("long")).withColumn("__sv", value)
+    per_key = keyed.groupBy("__sk").agg(F.max("__sv").alias("__kv"))
+    prefix = prior_max(per_key, F.col("__sk"), [], F.col("__kv"), out, width, fanout)
+    return keyed.join(prefix.select("__sk", out), "__sk").drop("__sk", "__sv")

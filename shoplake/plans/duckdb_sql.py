@@ -619,6 +619,140 @@ a AS (
 SELECT a.sku_id, a.create_date, s.sku_name, a.units, a.amount, a.orders FROM a LEFT JOIN d_sku s ON s.id = a.sku_id"""
 
 
+# --- streaming final results --------------------------------------------------
+
+_ARRIVAL = r"""
+arrival AS (
+  SELECT r.*, max(ts) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_valid,
+         CASE WHEN is_new_raw = '1' AND coalesce(sum(CASE WHEN is_new_raw = '1' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY mid ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0
+              THEN '0' ELSE is_new_raw END AS is_new_arrival
+  FROM repaired r
+),
+arr_pages AS (
+  SELECT *, coalesce(last_page_id, '') = '' AS entry,
+         max(ts) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_page
+  FROM arrival WHERE NOT is_start
+),
+s_visits AS (
+  SELECT * FROM (
+    SELECT *, CAST(epoch_ms(ts) AS DATE) AS visit_date,
+           row_number() OVER (PARTITION BY mid, CAST(epoch_ms(ts) AS DATE) ORDER BY ts, line_id) AS rn
+    FROM arr_pages WHERE entry AND (prior_valid IS NULL OR ts >= prior_valid - 11000)) WHERE rn = 1
+),
+s_bpages AS (SELECT * FROM arr_pages WHERE prior_page IS NULL OR ts >= prior_page - 1000),
+s_nexts AS (
+  SELECT *, lead(ts) OVER w AS next_ts, lead(entry) OVER w AS next_entry, lead(line_id) OVER w IS NOT NULL AS has_next
+  FROM s_bpages WINDOW w AS (PARTITION BY mid ORDER BY ts, line_id)
+),
+s_bounces AS (
+  SELECT *, CASE WHEN has_next AND next_entry AND next_ts < ts + 10000 THEN 'next_entry' ELSE 'timeout' END AS reason
+  FROM s_nexts WHERE entry AND (NOT has_next OR next_entry OR next_ts >= ts + 10000)
+)"""
+
+STREAM_CLEAN_LOGS_SQL = _with(_LOGS, _ARRIVAL) + """
+SELECT p.line_id, mid, uid, vc, ch, ar, is_new_arrival AS is_new, page_id, last_page_id, item, item_type, during_time, ts,
+       CASE WHEN json_type(p.displays_json) = 'ARRAY' THEN coalesce(
+       (SELECT list(struct_pack(display_type := d.display_type, item := d.item, item_type := d.item_type,
+                                "order" := d."order", pos_id := d.pos_id) ORDER BY d.pos)
+        FROM displays d WHERE d.line_id = p.line_id), []) END AS displays
+FROM arrival p WHERE NOT is_start"""
+
+STREAM_DAILY_VISITS_SQL = _with(_LOGS, _ARRIVAL) + """
+SELECT mid, visit_date, line_id, ts, vc, ch, ar, is_new FROM s_visits"""
+
+STREAM_BOUNCES_SQL = _with(_LOGS, _ARRIVAL) + "SELECT line_id, mid, ts, reason FROM s_bounces"
+
+STREAM_VISITOR_STATS_SQL = _with(_LOGS, _ARRIVAL) + f""",
+ok AS (SELECT line_id FROM arr_pages WHERE prior_page IS NULL OR {_win('ts', 10000)} + 10000 > prior_page - 11000),
+m AS (
+  SELECT vc, ch, ar, is_new, ts, 0 AS uv, 1 AS pv, CASE WHEN entry THEN 1 ELSE 0 END AS sv, 0 AS uj,
+         coalesce(during_time, 0) AS dur FROM arr_pages WHERE line_id IN (SELECT line_id FROM ok)
+  UNION ALL SELECT vc, ch, ar, is_new, ts, 1, 0, 0, 0, 0 FROM s_visits WHERE line_id IN (SELECT line_id FROM ok)
+  UNION ALL SELECT vc, ch, ar, is_new, ts, 0, 0, 0, 1, 0 FROM s_bounces WHERE line_id IN (SELECT line_id FROM ok)
+),
+w AS (SELECT *, {_win('ts', 10000)} AS ws FROM m)
+SELECT {_fmt('ws')} AS stt, {_fmt('ws + 10000')} AS edt, vc, ch, ar, is_new,
+       sum(uv)::BIGINT AS uv_ct, sum(pv)::BIGINT AS pv_ct, sum(sv)::BIGINT AS sv_ct, sum(uj)::BIGINT AS uj_ct,
+       sum(dur)::BIGINT AS dur_sum, min(ts) AS ts
+FROM w GROUP BY ws, vc, ch, ar, is_new"""
+
+STREAM_KEYWORD_STATS_SQL = _with(_LOGS, _ARRIVAL) + "," + _KEYWORDS.replace(
+    "FROM terms)", "FROM s_terms)") .replace("term_runs AS (", f"""s_terms AS (
+  SELECT line_id, mid, ts, item AS full_word FROM arr_pages
+  WHERE last_page_id = 'search' AND item IS NOT NULL
+    AND (prior_page IS NULL OR {_win('ts', 10000)} + 10000 > prior_page - 1000)
+),
+term_runs AS (""", 1) + f""",
+w AS (SELECT *, {_win('ts', 10000)} AS ws FROM kw_counts)
+SELECT {_fmt('ws')} AS stt, {_fmt('ws + 10000')} AS edt, word AS keyword, sum(ct)::BIGINT AS ct,
+       'search' AS source, epoch_ms(now())::BIGINT AS ts
+FROM w GROUP BY ws, word"""
+
+
+STREAM_ROUTE_CHANGES_SQL = ROUTE_CHANGES_SQL
+
+STREAM_UPSERT_DIMENSIONS_SQL = UPSERT_DIMENSIONS_SQL
+
+_STREAM_ORDERS = r"""
+so AS (SELECT change_id AS pos, TRY_CAST(m['id'] AS BIGINT) AS id,
+              epoch_ms(try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S')) AS tm
+       FROM ins WHERE table_name = 'order_info'),
+sl AS (SELECT change_id AS pos, TRY_CAST(m['id'] AS BIGINT) AS id,
+              epoch_ms(try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S')) AS tm
+       FROM ins WHERE table_name = 'order_detail'),
+seq AS (SELECT pos, 'o' AS kind, tm FROM so UNION ALL SELECT pos, 'l', tm FROM sl),
+marks AS (
+  SELECT pos, kind, tm,
+         max(CASE WHEN kind = 'o' THEN tm END) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS om,
+         max(CASE WHEN kind = 'l' THEN tm END) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lm
+  FROM seq
+),
+late AS (SELECT pos FROM marks WHERE om IS NOT NULL AND lm IS NOT NULL AND tm < least(om, lm) - 1),
+sow AS (
+  SELECT ow.*, greatest(so.pos, sl.pos) AS arrival
+  FROM ow JOIN so ON so.id = ow.order_id JOIN sl ON sl.id = ow.detail_id
+  WHERE so.pos NOT IN (SELECT pos FROM late) AND sl.pos NOT IN (SELECT pos FROM late)
+)"""
+
+STREAM_ORDER_WIDE_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS) + """
+SELECT detail_id, order_id, sku_id, user_id, province_id, split_total_amount, create_time, sku_name, tm_name,
+       province_name FROM sow"""
+
+STREAM_PAYMENT_WIDE_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS) + """,
+sp AS (SELECT change_id AS pos, TRY_CAST(m['id'] AS BIGINT) AS id FROM ins WHERE table_name = 'payment_info'),
+pseq AS (
+  SELECT sp.pos, 'p' AS kind, epoch_ms(y.t) AS tm, y.id AS pid, NULL::BIGINT AS did FROM pay y JOIN sp ON sp.id = y.id
+  UNION ALL SELECT arrival, 'w', epoch_ms(order_t), NULL, detail_id FROM sow
+),
+pmarks AS (
+  SELECT *, max(CASE WHEN kind = 'p' THEN tm END) OVER (ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm,
+            max(CASE WHEN kind = 'w' THEN tm END) OVER (ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM pseq
+),
+plate AS (SELECT * FROM pmarks WHERE pm IS NOT NULL AND wm IS NOT NULL AND tm < least(pm, wm) - 1)
+SELECT payment_id, detail_id, order_id, user_id, total_amount, payment_create_time, order_create_time, order_price
+FROM pw
+WHERE payment_id NOT IN (SELECT pid FROM plate WHERE pid IS NOT NULL)
+  AND detail_id IN (SELECT detail_id FROM sow)
+  AND detail_id NOT IN (SELECT did FROM plate WHERE did IS NOT NULL)"""
+
+STREAM_PROVINCE_STATS_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS) + f""",
+pr AS (
+  SELECT *, epoch_ms(order_t) AS tm,
+         max(epoch_ms(order_t)) OVER (ORDER BY arrival RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM sow
+),
+w AS (SELECT *, {_win('tm', 10000)} AS ws FROM pr
+      WHERE tm IS NOT NULL AND (prior IS NULL OR {_win('tm', 10000)} + 10000 > prior - 1000))
+SELECT {_fmt('ws')} AS stt, {_fmt('ws + 10000')} AS edt, province_id,
+       max(province_name) AS province_name, max(province_area_code) AS province_area_code,
+       max(province_iso_code) AS province_iso_code, max(province_3166_2_code) AS province_3166_2_code,
+       sum(split_total_amount)::DECIMAL(26,2) AS order_amount, count(DISTINCT order_id) AS order_count,
+       epoch_ms(now())::BIGINT AS ts
+FROM w GROUP BY ws, province_id"""
+
+
 def statements() -> dict[str, str]:
     """All statements keyed by query name."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

@@ -50,14 +50,15 @@ def _image(name: str):
 
 
 def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",),
-                      dedupe: bool = True) -> DataFrame:
+                      dedupe: bool = True, spread_input: bool = True) -> DataFrame:
     """Raw change records (``change_id, topic, value``) to envelopes.
 
     Keeps records whose topic has at least three dot-separated parts and
     whose second part is one of ``databases`` (all when ``None``), and whose
     value is a JSON object with a known operation code.  Records redelivered
     with the same ``change_id`` become one envelope (deduplicated on the raw
-    record, before decoding).
+    record, before decoding).  ``spread_input=False`` leaves the input's
+    partitioning alone (a micro-batch already deduplicated upstream).
 
     Columns: change_id, database, table_name, type, before, after, op.
     """
@@ -66,7 +67,10 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     df = df.where(F.size(parts) >= 3)
     if databases is not None:
         df = df.where(parts.getItem(1).isin(list(databases)))
-    df = df.dropDuplicates(["change_id"]) if dedupe else spread(df)
+    if dedupe:
+        df = df.dropDuplicates(["change_id"])
+    elif spread_input:
+        df = spread(df)
     decoded = df.select(
         "change_id", parts.getItem(1).alias("database"), parts.getItem(2).alias("table_name"),
         "value", F.inline(F.array(F.struct(F.from_json("value", CHANGE_SCHEMA).alias("__j")))))

@@ -1,0 +1,63 @@
+"""Batch-versioned tables for micro-batch state and outputs.
+
+``<root>/<name>/batch_id=<n>/`` holds what batch ``n`` wrote.  Writing a
+batch overwrites only its own folder, so replaying a batch is idempotent,
+and readers of "state before batch n" filter on ``batch_id < n``, which is
+stable under replays.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FINAL_BATCH = 1 << 62
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+class BatchTable:
+    """A table written one micro-batch at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.path = f"{root}/{name}"
+
+    def write(self, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/batch_id={int(batch_id)}")
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """All batches written so far (``batch_id`` included), or None."""
+        if not _exists(self.spark, self.path):
+            return None
+        reader = self.spark.read
+        return reader.parquet(self.path)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        df = self.read()
+        return None if df is None else df.where(F.col("batch_id") < int(batch_id))
+
+
+def last_value(table: BatchTable, batch_id: int, columns: list[str]) -> dict:
+    """Columns of the latest single-row state written before ``batch_id``
+    (empty dict when there is none)."""
+    prev = table.before(batch_id)
+    if prev is None:
+        return {}
+    row = prev.orderBy(F.col("batch_id").desc()).select(*columns).first()
+    return {} if row is None else row.asDict()
