@@ -54,9 +54,12 @@ def norm(v):
 
 def compare(spark, con, name: str, base: str):
     """Return (ok, message)."""
-    sql = duckdb_sql.statements()[name]
-    df = job(name)(spark, base)
-    skip = UNFIXED.get(name, set())
+    return compare_frame(con, job(name)(spark, base), duckdb_sql.statements()[name],
+                         UNFIXED.get(name, set()))
+
+
+def compare_frame(con, df, sql: str, skip=frozenset()):
+    """Compare a DataFrame with a DuckDB statement as multisets of rows."""
     cols = [c for c in df.columns if c not in skip]
     rel = con.execute(sql)
     dcols = [d[0] for d in rel.description]
