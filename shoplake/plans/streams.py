@@ -107,3 +107,51 @@ def stream_province_stats(spark: SparkSession, base: str) -> DataFrame:
     """Streaming province statistics over 10-second windows, 1-second delay."""
     job = _change_job(spark, base, "stream_province_stats")
     return job.output("province_stats")
+
+
+def stream_product_stats(spark: SparkSession, base: str, size_ms: int = 100_000) -> DataFrame:
+    """Streaming product statistics over 100-second windows: the log stream
+    supplies displays and detail-page clicks, the change stream supplies
+    favourites, carts, comments and refunds (its envelopes) and the
+    order-wide and payment-wide rows; the seven sources are pre-aggregated
+    per window and SKU and enriched from the change stream's latest
+    dimension snapshot."""
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import stats as stat_ops
+    from shoplake.operators.dimensions import dimension_view
+    from shoplake.operators.orders import DIMENSIONS, typed_image
+    from shoplake.sources.changes import insert_images
+
+    logs = _log_job(spark, base, "stream_product_stats_logs", outputs=())
+    changes = _change_job(spark, base, "stream_product_stats_changes")
+    pages, shown = logs.output("page"), logs.output("display")
+    sku = log_ops.sku_item().alias("sku_id")
+    displays = shown.where(F.col("item_type") == "sku_id").select(sku, "ts")
+    clicks = pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")) \
+        .select(sku, "ts")
+    env = changes.envelopes.read().drop("batch_id")
+
+    def events(table, fields):
+        typed = typed_image(insert_images(env, table), {**fields, "create_time": "string"})
+        return typed.withColumn("ts", F.unix_millis(F.try_to_timestamp(
+            F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss"))))
+    orders = changes.output("order_wide").select(
+        "sku_id", "sku_num", "order_price", "order_id", F.unix_millis("order_ts").alias("ts"))
+    payments = changes.output("payment_wide").select(
+        "sku_id", "order_price", "order_id",
+        F.unix_millis(F.try_to_timestamp("payment_create_time", F.lit("yyyy-MM-dd HH:mm:ss")))
+        .alias("ts"))
+    measures = stat_ops.product_measures(
+        size_ms, displays=displays, clicks=clicks,
+        favors=events("favor_info", {"sku_id": "bigint"}),
+        carts=events("cart_info", {"sku_id": "bigint"}),
+        orders=orders, payments=payments,
+        refunds=events("order_refund_info", {"sku_id": "bigint", "order_id": "bigint",
+                                             "refund_amount": "decimal(16,2)"}),
+        comments=events("comment_info", {"sku_id": "bigint", "appraise": "string"}))
+    dims = changes.current_dimensions()
+    view = {t: dimension_view(dims, t, DIMENSIONS[t]) for t in
+            ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3")}
+    return stat_ops.product_stats(measures, size_ms, view["dim_sku_info"], view["dim_spu_info"],
+                                  view["dim_base_trademark"], view["dim_base_category3"])

@@ -1,4 +1,4 @@
-"""Small raw tables written by the tests themselves."""
+"""Small raw tables written by the tests themselves; every row is made up."""
 
 from __future__ import annotations
 

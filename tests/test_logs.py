@@ -9,6 +9,7 @@ def _ids(df, col="line_id"):
 
 
 def test_dirty_lines(spark, tables_dir):
+    # deliberately broken log lines, made up for this test
     lines = ["{bad", "", "[1]", '{"ts":1}', "   ", "null", '{"common":{"mid":"m"},"ts":"5"}',
              '{"common":{"mid":7},"ts":5}', '{"common":{"mid":"m"},"ts":1.5}',
              log_line("m", at(1), page_id="home")]
