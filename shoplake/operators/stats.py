@@ -65,37 +65,47 @@ PRODUCT_STATS_COLUMNS = [
 
 def product_measures(size_ms: int, *, displays=None, clicks=None, favors=None, carts=None,
                      orders=None, payments=None, refunds=None, comments=None) -> DataFrame:
-    """Pre-aggregate each event source to (window, sku_id) measures and union
-    them.  Every source has ``sku_id`` and an event time ``ts`` (epoch ms);
-    orders and payments carry ``order_id``, ``sku_num`` and ``order_price``,
-    refunds ``order_id`` and ``refund_amount``, comments ``appraise``."""
-    parts = []
-
-    def add(df, *aggs):
+    """All event sources as one union of ``(window, sku_id, kind, order_id)``
+    groups with their partial measures.  Every source has ``sku_id`` and an
+    event time ``ts`` (epoch ms); orders and payments carry ``order_id``,
+    ``sku_num`` and ``order_price``, refunds ``order_id`` and
+    ``refund_amount``, comments ``appraise``.
+
+    Grouping by the order id here makes the distinct order counts of the
+    next level plain counts, so the whole statistic needs two shuffles,
+    both after partial aggregation."""
+    zero = F.lit(None).cast("long")
+    money = F.lit(None).cast("decimal(16,2)")
+
+    def rows(df, kind, units=zero, amount=money, order_id=zero, good=zero):
         if df is None:
-            return
-        d = _with_window(df.where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()),
-                         "ts", size_ms)
-        parts.append(d.groupBy("__w", "sku_id").agg(*aggs, F.min("ts").alias("ts")))
-
-    one = F.lit(1).cast("long")
-    add(displays, F.count(one).alias("display_ct"))
-    add(clicks, F.count(one).alias("click_ct"))
-    add(favors, F.count(one).alias("favor_ct"))
-    add(carts, F.count(one).alias("cart_ct"))
-    add(orders, F.sum("sku_num").alias("order_sku_num"),
-        F.sum("order_price").cast(AMOUNT).alias("order_amount"),
-        F.count_distinct("order_id").alias("order_ct"))
-    add(payments, F.sum("order_price").cast(AMOUNT).alias("payment_amount"),
-        F.count_distinct("order_id").alias("paid_order_ct"))
-    add(refunds, F.sum("refund_amount").cast(AMOUNT).alias("refund_amount"),
-        F.count_distinct("order_id").alias("refund_order_ct"))
-    add(comments, F.count(one).alias("comment_ct"),
-        F.count(F.when(F.col("appraise") == "1201", one)).alias("good_comment_ct"))
-    out = parts[0]
+            return None
+        return df.select("sku_id", "ts", F.lit(kind).alias("kind"), order_id.alias("order_id"),
+                         units.cast("long").alias("units"), amount.alias("amount"),
+                         good.cast("long").alias("good"))
+    good = F.when(F.col("appraise") == "1201", 1).otherwise(0)
+    parts = [rows(displays, "display"), rows(clicks, "click"), rows(favors, "favor"),
+             rows(carts, "cart"),
+             rows(orders, "order", F.col("sku_num"), F.col("order_price"), F.col("order_id")),
+             rows(payments, "payment", amount=F.col("order_price"), order_id=F.col("order_id")),
+             rows(refunds, "refund", amount=F.col("refund_amount"), order_id=F.col("order_id")),
+             rows(comments, "comment", good=good)]
+    parts = [p for p in parts if p is not None]
+    events = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+        events = events.unionByName(p)
+    events = _with_window(events.where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()),
+                          "ts", size_ms)
+    return events.groupBy("__w", "sku_id", "kind", "order_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("units").alias("units"),
+        F.sum("amount").cast(AMOUNT).alias("amount"), F.sum("good").alias("good"),
+        F.min("ts").alias("ts"))
+
+
+_COUNT_KINDS = {"display_ct": "display", "click_ct": "click", "favor_ct": "favor",
+                "cart_ct": "cart", "comment_ct": "comment"}
+_ORDER_KINDS = {"order_ct": "order", "paid_order_ct": "payment", "refund_order_ct": "refund"}
+_AMOUNT_KINDS = {"order_amount": "order", "payment_amount": "payment", "refund_amount": "refund"}
 
 
 def product_stats(measures: DataFrame, size_ms: int, skus: DataFrame, spus: DataFrame,
@@ -103,17 +113,17 @@ def product_stats(measures: DataFrame, size_ms: int, skus: DataFrame, spus: Data
     """Sum the measures per (window, sku_id), then add SKU, SPU, brand and
     category attributes: the lookups run on the aggregated rows, which are
     far fewer than the events."""
-    aggs = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in PRODUCT_COUNTS
-            if c in measures.columns]
-    aggs += [F.coalesce(F.sum(c), F.lit(0)).cast(AMOUNT).alias(c) for c in PRODUCT_AMOUNTS
-             if c in measures.columns]
+    kind = F.col("kind")
+
+    def total(col, k, typ):
+        return F.coalesce(F.sum(F.when(kind == k, F.col(col))), F.lit(0)).cast(typ)
+    aggs = [total("n", k, "long").alias(c) for c, k in _COUNT_KINDS.items()]
+    aggs += [F.count(F.when((kind == k) & F.col("order_id").isNotNull(), 1)).alias(c)
+             for c, k in _ORDER_KINDS.items()]
+    aggs += [total("units", "order", "long").alias("order_sku_num"),
+             total("good", "comment", "long").alias("good_comment_ct")]
+    aggs += [total("amount", k, AMOUNT).alias(c) for c, k in _AMOUNT_KINDS.items()]
     agg = measures.groupBy("__w", "sku_id").agg(*aggs, F.min("ts").alias("ts"))
-    for c in PRODUCT_COUNTS:
-        if c not in agg.columns:
-            agg = agg.withColumn(c, F.lit(0).cast("long"))
-    for c in PRODUCT_AMOUNTS:
-        if c not in agg.columns:
-            agg = agg.withColumn(c, F.lit(0).cast(AMOUNT))
     sku = skus.select(F.col("id").alias("sku_id"), "sku_name", F.col("price").alias("sku_price"),
                       "spu_id", "tm_id", "category3_id")
     df = agg.join(sku, "sku_id", "left")

@@ -66,8 +66,18 @@ def product_stats(spark: SparkSession, base: str, size_ms: int = PRODUCT_WINDOW_
 
 
 def province_stats(spark: SparkSession, base: str, size_ms: int = PROVINCE_WINDOW_MS) -> DataFrame:
-    """Province statistics per tumbling window of order creation time."""
-    return stats.province_stats(common.Layers(spark, base).order_wide(), size_ms)
+    """Province statistics per tumbling window of order creation time.
+
+    Only the province lookup of the order-wide row is needed, so the other
+    lookups are left out of the plan."""
+    layers = common.Layers(spark, base, store=False)
+    provinces = layers.dimension("dim_base_province").select(
+        F.col("id").alias("province_id"), F.col("name").alias("province_name"),
+        F.col("area_code").alias("province_area_code"),
+        F.col("iso_code").alias("province_iso_code"),
+        F.col("iso_3166_2").alias("province_3166_2_code"))
+    rows = layers.order_facts().join(F.broadcast(provinces), "province_id", "left")
+    return stats.province_stats(rows, size_ms)
 
 
 def keyword_occurrences(layers: common.Layers) -> DataFrame:
