@@ -37,19 +37,23 @@ def session(spark: SparkSession) -> SparkSession:
 class Layers:
     """Lazily built, once-per-job layers over the raw tables in ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, as_of=AS_OF, store: bool = True):
-        """``store=False`` keeps every layer lazy, for jobs that read each
-        layer only once."""
+    def __init__(self, spark: SparkSession, base: str, as_of=AS_OF, store=True):
+        """``store`` says which layers are written once and read back: True
+        for all, False for none (every layer read once), or the names of the
+        layers the job reads more than once."""
         self.spark = config.prepare(spark)
         self.base = base
         self.as_of = as_of
         self.store = store
         self._done: dict[str, DataFrame] = {}
 
+    def _stored(self, name: str) -> bool:
+        return self.store if isinstance(self.store, bool) else name in self.store
+
     def _once(self, name: str, build) -> DataFrame:
         if name not in self._done:
             df = build()
-            if self.store:
+            if self._stored(name):
                 path = config.new_run_dir(self.spark, name)
                 df.write.parquet(path)
                 df = self.spark.read.parquet(path)

@@ -69,7 +69,7 @@ def approx_sku_buyers(spark: SparkSession, base: str) -> DataFrame:
 def payment_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order-to-payment
     seconds per day of payment."""
-    lat = order_plans.payment_latency_rows(common.Layers(spark, base)).where(F.col("latency_seconds").isNotNull())
+    lat = order_plans.payment_latency_rows(common.Layers(spark, base, store={"envelopes"})).where(F.col("latency_seconds").isNotNull())
     agg = lat.groupBy(F.to_date("payment_create_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n"),
         sketches.quantiles("latency_seconds", [0.5, 0.9, 0.99]).alias("__q"))
@@ -160,7 +160,7 @@ def keyword_daily_top(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per buying user: orders, lines, amount and first order time."""
-    ow = common.Layers(spark, base).order_wide()
+    ow = common.Layers(spark, base, store={"envelopes", "dimensions"}).order_wide()
     return ow.groupBy("user_id").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         F.sum("split_total_amount").cast(AMOUNT).alias("amount"),
@@ -170,7 +170,7 @@ def user_order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def sku_sales_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily units, amount and orders per SKU, with the SKU's catalog name."""
-    layers = common.Layers(spark, base)
+    layers = common.Layers(spark, base, store={"envelopes"})
     ow = layers.order_facts()
     agg = ow.groupBy("sku_id", "create_date").agg(
         F.sum("sku_num").cast("long").alias("units"),

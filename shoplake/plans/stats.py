@@ -70,7 +70,7 @@ def province_stats(spark: SparkSession, base: str, size_ms: int = PROVINCE_WINDO
 
     Only the province lookup of the order-wide row is needed, so the other
     lookups are left out of the plan."""
-    layers = common.Layers(spark, base, store=False)
+    layers = common.Layers(spark, base, store={"envelopes"})
     provinces = layers.dimension("dim_base_province").select(
         F.col("id").alias("province_id"), F.col("name").alias("province_name"),
         F.col("area_code").alias("province_area_code"),

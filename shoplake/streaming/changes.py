@@ -266,11 +266,27 @@ class ChangeStreamJob:
 
     # --- running -------------------------------------------------------------
 
+    def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None,
+              state_partitions: int | None = None):
+        """Start the job.  Redelivered records are dropped by the checkpointed
+        ``dropDuplicates`` state, whose partition count is fixed when the
+        checkpoint is created: it is set here (default: the cluster's default
+        parallelism) rather than inherited from the session."""
+        conf = self.spark.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        parts = state_partitions or self.spark.sparkContext.defaultParallelism
+        conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            deduped = source.dropDuplicates(["change_id"])
+            return (deduped.writeStream.foreachBatch(self.process)
+                    .option("checkpointLocation", checkpoint)
+                    .trigger(**(trigger or {"availableNow": True})).start())
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
+
     def run_to_end(self, source: DataFrame) -> None:
-        deduped = source.dropDuplicates(["change_id"])
-        query = (deduped.writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", f"{self.root}/checkpoint")
-                 .trigger(availableNow=True).start())
+        """Process everything available, then close every open window."""
+        query = self.start(source, f"{self.root}/checkpoint")
         query.awaitTermination()
         self.flush()
 
