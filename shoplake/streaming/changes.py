@@ -66,6 +66,7 @@ class ChangeStreamJob:
         self.wide = BatchTable(spark, root, "state/order_wide")
         self.dims = BatchTable(spark, root, "dimensions")
         self.envelopes = BatchTable(spark, root, "envelopes")
+        self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
                     ("facts", "unrouted", "order_wide", "payment_wide", "province_stats")}
         self.dim_tables = f"{root}/dimension_tables"
@@ -235,22 +236,26 @@ class ChangeStreamJob:
     def _province(self, b: int, prev: dict, wide_max, final: bool = False) -> None:
         """Province windows over order-wide rows in arrival order: a row is
         late when its window end is at or below the largest order time among
-        rows that arrived before it minus the delay."""
+        rows that arrived before it minus the delay.  A batch's rows arrive
+        after every earlier batch's rows, so their lateness needs only this
+        batch's prefix maxima and the running maximum of earlier batches."""
         size, delay = self.province_size, self.province_delay
-        rows = self.out["order_wide"].read()
-        if rows is None:
-            return
-        rows = rows.drop("batch_id").withColumn("__t", _ms("order_ts"))
-        rows = self._keep(prior_max_strict(rows, F.col("arrival"), F.col("__t"), "__prior",
-                                           POSITION_BUCKET))
-        end = window_end_millis(F.col("__t"), size)
-        ok = rows.where(F.col("__t").isNotNull()
-                        & F.coalesce(end > F.col("__prior") - F.lit(delay), F.lit(True)))
+        if not final:
+            rows = self.out["order_wide"].read().where(F.col("batch_id") == b).drop("batch_id")
+            rows = rows.withColumn("__t", _ms("order_ts"))
+            rows = prior_max_strict(rows, F.col("arrival"), F.col("__t"), "__prior", POSITION_BUCKET)
+            prior = F.greatest(F.col("__prior"), F.lit(prev.get("wide_max")).cast("long"))
+            end = window_end_millis(F.col("__t"), size)
+            ok = rows.where(F.col("__t").isNotNull()
+                            & F.coalesce(end > prior - F.lit(delay), F.lit(True)))
+            self.province_rows.write(b, ok.drop("__prior"))
+        accepted = self.province_rows.read()
         lo = None if prev.get("wide_max") is None else prev["wide_max"] - delay
         up = None if final else (None if wide_max is None else wide_max - delay)
-        if not final and up is None:
+        if accepted is None or (not final and up is None):
             return
-        closing = ok.where(F.lit(True) if lo is None else end > F.lit(lo))
+        end = window_end_millis(F.col("__t"), size)
+        closing = accepted.drop("batch_id").where(F.lit(True) if lo is None else end > F.lit(lo))
         if up is not None:
             closing = closing.where(end <= F.lit(up))
         self.out["province_stats"].write(b, stats.province_stats(closing, size))

@@ -97,6 +97,9 @@ def test_change_streams_over_three_batches(spark, data_root, tmp_path):
     ok, msg = crosscheck.compare_frame(
         con, pairs, f"SELECT detail_id, order_id FROM ({sql['stream_order_wide']})")
     assert ok, msg
+    prov = job.output("province_stats")
+    ok, msg = crosscheck.compare_frame(con, prov, sql["stream_province_stats"], {"ts"})
+    assert ok, msg
     pays = job.output("payment_wide").select("payment_id", "detail_id")
     ok, msg = crosscheck.compare_frame(
         con, pays, f"SELECT payment_id, detail_id FROM ({sql['stream_payment_wide']})")
