@@ -42,6 +42,11 @@ def _watermark(a: Column, b: Column, delay_ms: int) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b) - F.lit(delay_ms))
 
 
+class _Version:
+    def __init__(self, dim_table, bucket, version):
+        self.dim_table, self.bucket, self.version = dim_table, bucket, version
+
+
 def _max(*vals):
     vals = [v for v in vals if v is not None]
     return max(vals) if vals else None
@@ -52,7 +57,8 @@ class ChangeStreamJob:
     over one change stream, with all state under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, rules_base: str, as_of,
-                 province_size_ms: int = 10_000, province_delay_ms: int = 1_000):
+                 province_size_ms: int = 10_000, province_delay_ms: int = 1_000,
+                 dim_buckets: int = 64):
         self.spark = config.prepare(spark)
         self.root = root
         self.rules_base = rules_base
@@ -65,6 +71,8 @@ class ChangeStreamJob:
         self.payments = BatchTable(spark, root, "state/payments")
         self.wide = BatchTable(spark, root, "state/order_wide")
         self.dims = BatchTable(spark, root, "dimensions")
+        self.manifest = BatchTable(spark, root, "state/dim_manifest")
+        self.dim_buckets = dim_buckets
         self.envelopes = BatchTable(spark, root, "envelopes")
         self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
@@ -78,12 +86,58 @@ class ChangeStreamJob:
         apply without a restart."""
         return tables.read_table(self.spark, self.rules_base, tables.ROUTE_RULES)
 
-    def current_dimensions(self, before_batch: int = FINAL_BATCH + 1) -> DataFrame | None:
-        snaps = self.dims.before(before_batch)
-        if snaps is None:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.dim_buckets)).cast("int")
+
+    def _dimension_rows(self, versions) -> DataFrame | None:
+        """Rows of the listed (dim_table, bucket, version) files."""
+        paths = [f"{self.dims.path}/batch_id={v.version}/dim_table={v.dim_table}/bucket={v.bucket}"
+                 for v in versions]
+        if not paths:
             return None
-        latest = snaps.agg(F.max("batch_id")).first()[0]
-        return snaps.where(F.col("batch_id") == latest).drop("batch_id")
+        rows = self.spark.read.option("basePath", self.dims.path).parquet(*paths)
+        return rows.select("dim_table", "id", "attrs", "bucket")
+
+    def _manifest_before(self, before_batch: int) -> list:
+        """Bucket versions in force before a batch: one row per
+        (dim_table, bucket), at most tables x buckets rows."""
+        prev = self.manifest.before(before_batch)
+        if prev is None:
+            return []
+        latest = prev.agg(F.max("batch_id")).first()[0]
+        return prev.where(F.col("batch_id") == latest).select("dim_table", "bucket", "version") \
+            .collect()
+
+    def current_dimensions(self, before_batch: int = FINAL_BATCH + 1) -> DataFrame | None:
+        """The complete dimension snapshot in force before ``before_batch``."""
+        rows = self._dimension_rows(self._manifest_before(before_batch))
+        return None if rows is None else rows.drop("bucket")
+
+    def _upsert_dimensions(self, routed: DataFrame, schemas: DataFrame, b: int) -> None:
+        """Fold this batch's dimension changes into the snapshot, rewriting
+        only the (table, key bucket) files the batch touches; the manifest
+        written last switches readers to the new versions at once."""
+        changes = routing.dimension_changes(routed)
+        pks = F.broadcast(schemas.select("dim_table", "pk"))
+        touched_changes = (changes.join(pks, "dim_table")
+                           .withColumn("id", F.try_element_at(F.col("data"), F.col("pk")))
+                           .where(F.col("id").isNotNull())
+                           .withColumn("bucket", self._bucket()))
+        touched = {(r.dim_table, r.bucket) for r in
+                   touched_changes.select("dim_table", "bucket").distinct().collect()}
+        manifest = {(r.dim_table, r.bucket): r.version for r in self._manifest_before(b)}
+        previous = self._dimension_rows(
+            [_Version(t, k, v) for (t, k), v in manifest.items() if (t, k) in touched])
+        if touched:
+            folded = dim_ops.upsert_dimensions(changes, schemas, previous.drop("bucket")
+                                               if previous is not None else None)
+            folded = folded.withColumn("bucket", self._bucket())
+            self.dims.write(b, folded, partition_by=["dim_table", "bucket"])
+        for key in touched:
+            manifest[key] = b
+        rows = [(t, int(k), int(v)) for (t, k), v in sorted(manifest.items())]
+        self.manifest.write(b, self.spark.createDataFrame(
+            rows, "dim_table string, bucket int, version long"))
 
     def _ensure_dimension_tables(self, schemas: DataFrame) -> None:
         """Create each dimension table (all text columns) when first needed;
@@ -125,10 +179,11 @@ class ChangeStreamJob:
         schemas = routing.dimension_schemas(rule_changes)
         # dimensions first: a complete new snapshot per batch
         self._ensure_dimension_tables(schemas)
-        previous = self.current_dimensions(b)
-        snapshot = dim_ops.upsert_dimensions(routing.dimension_changes(routed), schemas, previous)
-        self.dims.write(b, snapshot)
+        self._upsert_dimensions(routed, schemas, b)
         dims = self.current_dimensions(b + 1)
+        if dims is None:
+            dims = self.spark.createDataFrame([], "dim_table string, id string, "
+                                                  "attrs map<string,string>")
         # then facts and the side output
         facts = routing.fact_changes(routed).withColumn("payload", F.to_json("data"))
         self.out["facts"].write(b, facts, partition_by=["sink_table"])
