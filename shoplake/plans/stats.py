@@ -10,6 +10,7 @@ from shoplake.operators import logs as log_ops
 from shoplake.operators import serving
 from shoplake.operators import stats
 from shoplake.operators import visits
+from shoplake.functions.times import day_from_key
 from shoplake.plans import common
 
 VISITOR_WINDOW_MS = 10_000
@@ -27,10 +28,28 @@ def visitor_stats(spark: SparkSession, base: str, size_ms: int = VISITOR_WINDOW_
                                visits.bounces(pages, timeout_ms), size_ms)
 
 
-def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+def day_window_range(day: int, size_ms: int) -> tuple[int, int]:
+    """Event-time range ``[lo, hi)`` (epoch ms) of the windows of ``size_ms``
+    that start on the UTC day ``day`` (yyyyMMdd)."""
+    import datetime as _dt
+    start = _dt.datetime.combine(day_from_key(day), _dt.time(), _dt.timezone.utc)
+    day_start = int(start.timestamp() * 1000)
+    day_end = day_start + 86_400_000
+    first = -(-day_start // size_ms) * size_ms
+    last = ((day_end - 1) // size_ms) * size_ms
+    return first, last + size_ms
+
+
+def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
+                     ts_range: tuple[int, int] | None = None) -> DataFrame:
     """The seven event sources of product statistics, pre-aggregated per
-    (window, sku_id)."""
-    pages = layers.pages()
+    (window, sku_id).  ``ts_range`` keeps only events in ``[lo, hi)``; the
+    filter is applied to every source before any shuffle."""
+    def within(df):
+        if ts_range is None:
+            return df
+        return df.where((F.col("ts") >= F.lit(ts_range[0])) & (F.col("ts") < F.lit(ts_range[1])))
+    pages = within(layers.pages())
     sku = log_ops.sku_item().alias("sku_id")
     displays = (log_ops.display_logs(pages).where(F.col("item_type") == "sku_id")
                 .select(sku, "ts"))
@@ -48,13 +67,15 @@ def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS) ->
     payments = layers.payment_pairs().select(
         "sku_id", "order_price", F.col("p_order_id").alias("order_id"),
         F.unix_millis("payment_ts").alias("ts"))
-    return stats.product_measures(size_ms, displays=displays, clicks=clicks, favors=favors,
-                                  carts=carts, orders=orders, payments=payments,
-                                  refunds=refunds, comments=comments)
+    return stats.product_measures(size_ms, displays=displays, clicks=clicks, favors=within(favors),
+                                  carts=within(carts), orders=within(orders),
+                                  payments=within(payments), refunds=within(refunds),
+                                  comments=within(comments))
 
 
-def product_stats_of(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
-    return stats.product_stats(product_measures(layers, size_ms), size_ms,
+def product_stats_of(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
+                     ts_range: tuple[int, int] | None = None) -> DataFrame:
+    return stats.product_stats(product_measures(layers, size_ms, ts_range), size_ms,
                                layers.dimension("dim_sku_info"), layers.dimension("dim_spu_info"),
                                layers.dimension("dim_base_trademark"),
                                layers.dimension("dim_base_category3"))
@@ -91,22 +112,29 @@ def keyword_stats(spark: SparkSession, base: str, size_ms: int = KEYWORD_WINDOW_
     return stats.keyword_stats(keyword_occurrences(common.Layers(spark, base, store=False)), size_ms)
 
 
+def day_product_stats(spark: SparkSession, base: str, day: int,
+                      size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+    """Product statistics of the windows that start on one day only: every
+    event source is cut to those windows' time range before aggregation."""
+    return product_stats_of(common.Layers(spark, base), size_ms, day_window_range(day, size_ms))
+
+
 def daily_gmv(spark: SparkSession, base: str, day: int = common.SERVING_DAY) -> DataFrame:
     """Serving query: total order amount of one day."""
-    return serving.daily_gmv(product_stats(spark, base), day)
+    return serving.daily_gmv(day_product_stats(spark, base, day), day)
 
 
 def top_brands(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
     """Serving query: the day's top brands by order amount, ranked."""
-    return serving.top_brands(product_stats(spark, base), day, n)
+    return serving.top_brands(day_product_stats(spark, base, day), day, n)
 
 
 def top_categories(spark: SparkSession, base: str, day: int = common.SERVING_DAY,
                    n: int = 5) -> DataFrame:
     """Serving query: the day's top leaf categories by order amount."""
-    return serving.top_categories(product_stats(spark, base), day, n)
+    return serving.top_categories(day_product_stats(spark, base, day), day, n)
 
 
 def top_spus(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
     """Serving query: the day's top SPUs by order amount, with order counts."""
-    return serving.top_spus(product_stats(spark, base), day, n)
+    return serving.top_spus(day_product_stats(spark, base, day), day, n)
