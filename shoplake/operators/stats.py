@@ -50,9 +50,6 @@ def visitor_stats(pages: DataFrame, visits: DataFrame, bounces: DataFrame,
     return agg.select(*_bounds(size_ms), *VISITOR_KEYS, *VISITOR_MEASURES, "ts")
 
 
-PRODUCT_COUNTS = ["display_ct", "click_ct", "favor_ct", "cart_ct", "order_sku_num", "order_ct",
-                  "paid_order_ct", "refund_order_ct", "comment_ct", "good_comment_ct"]
-PRODUCT_AMOUNTS = ["order_amount", "payment_amount", "refund_amount"]
 AMOUNT = "decimal(26,2)"
 
 PRODUCT_STATS_COLUMNS = [

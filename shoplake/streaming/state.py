@@ -41,12 +41,11 @@ class BatchTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         """All batches written so far (``batch_id`` included), or None."""
         if not _exists(self.spark, self.path):
             return None
-        reader = self.spark.read
-        return reader.parquet(self.path)
+        return self.spark.read.parquet(self.path)
 
     def before(self, batch_id: int) -> DataFrame | None:
         df = self.read()
