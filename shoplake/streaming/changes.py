@@ -37,6 +37,13 @@ def _ms(col: str) -> Column:
     return F.unix_millis(F.col(col))
 
 
+DAY_MS = 86_400_000
+
+
+def _day(ts_col: str) -> Column:
+    return F.floor(F.unix_millis(F.col(ts_col)) / F.lit(DAY_MS)).cast("long")
+
+
 def _watermark(a: Column, b: Column, delay_ms: int) -> Column:
     """min(a, b) - delay, undefined (null) until both are defined."""
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b) - F.lit(delay_ms))
@@ -209,8 +216,8 @@ class ChangeStreamJob:
         late = seq.where(F.col("wm").isNotNull() & (F.col("t") < F.col("wm"))).select("pos")
         new_orders = orders.join(late, "pos", "left_anti")
         new_lines = lines.join(late, "pos", "left_anti")
-        self.orders.write(b, new_orders)
-        self.lines.write(b, new_lines)
+        self.orders.write(b, new_orders.withColumn("day", _day("order_ts")), partition_by=["day"])
+        self.lines.write(b, new_lines.withColumn("day", _day("detail_ts")), partition_by=["day"])
         maxima = seq.agg(F.max(F.when(F.col("kind") == "o", F.col("t"))).alias("o"),
                          F.max(F.when(F.col("kind") == "l", F.col("t"))).alias("l")).first()
         order_max = _max(prev.get("order_max"), maxima["o"])
@@ -224,11 +231,13 @@ class ChangeStreamJob:
         horizon = None if w_prev is None else w_prev - ORDER_LINE_MS
 
         def recent(df, ts):
-            return df if horizon is None else df.where(_ms(ts) >= F.lit(horizon))
-        cur_o = all_orders.where(F.col("batch_id") == b).drop("batch_id")
-        old_o = recent(all_orders.where(F.col("batch_id") < b), "order_ts").drop("batch_id")
-        cur_l = all_lines.where(F.col("batch_id") == b).drop("batch_id")
-        any_l = recent(all_lines.where(F.col("batch_id") <= b), "detail_ts").drop("batch_id")
+            if horizon is None:
+                return df
+            return df.where((F.col("day") >= F.lit(horizon // DAY_MS)) & (_ms(ts) >= F.lit(horizon)))
+        cur_o = all_orders.where(F.col("batch_id") == b).drop("batch_id", "day")
+        old_o = recent(all_orders.where(F.col("batch_id") < b), "order_ts").drop("batch_id", "day")
+        cur_l = all_lines.where(F.col("batch_id") == b).drop("batch_id", "day")
+        any_l = recent(all_lines.where(F.col("batch_id") <= b), "detail_ts").drop("batch_id", "day")
         pairs = (order_ops.join_order_lines(cur_o, any_l)
                  .unionByName(order_ops.join_order_lines(old_o, cur_l)))
         pairs = pairs.withColumn("__arrival", F.greatest(F.col("pos"), F.col("d_pos")))
@@ -257,13 +266,13 @@ class ChangeStreamJob:
                          .withColumn("late", F.coalesce(F.col("t") < F.col("wm"), F.lit(False))))
         late_pays = seq.where((F.col("kind") == "p") & F.col("late")).select("pos")
         ok_pays = pays.join(late_pays, "pos", "left_anti")
-        self.payments.write(b, ok_pays)
+        self.payments.write(b, ok_pays.withColumn("day", _day("payment_ts")), partition_by=["day"])
         # order-wide rows: late ones (by their arrival) never join
         wide_late = seq.where((F.col("kind") == "w") & F.col("late")).select(
             F.col("pos").alias("arrival"), F.col("t").alias("__t")).distinct()
         ok_wide = wide.join(wide_late, (wide["arrival"] == wide_late["arrival"])
                             & (_ms("order_ts") == F.col("__t")), "left_anti")
-        self.wide.write(b, ok_wide)
+        self.wide.write(b, ok_wide.withColumn("day", _day("order_ts")), partition_by=["day"])
         maxima = seq.agg(F.max(F.when(F.col("kind") == "p", F.col("t"))).alias("p"),
                          F.max(F.when(F.col("kind") == "w", F.col("t"))).alias("w"),
                          F.max(F.when(F.col("kind") == "w", F.col("pos"))).alias("wp")).first()
@@ -274,12 +283,14 @@ class ChangeStreamJob:
         horizon = None if w_prev is None else w_prev - PAY_BEFORE_MS
 
         def recent(df, ts):
-            return df if horizon is None else df.where(_ms(ts) >= F.lit(horizon))
+            if horizon is None:
+                return df
+            return df.where((F.col("day") >= F.lit(horizon // DAY_MS)) & (_ms(ts) >= F.lit(horizon)))
         all_p, all_w = self.payments.read(), self.wide.read()
-        cur_p = all_p.where(F.col("batch_id") == b).drop("batch_id")
-        old_p = recent(all_p.where(F.col("batch_id") < b), "payment_ts").drop("batch_id")
-        cur_w = all_w.where(F.col("batch_id") == b).drop("batch_id")
-        any_w = recent(all_w.where(F.col("batch_id") <= b), "order_ts").drop("batch_id")
+        cur_p = all_p.where(F.col("batch_id") == b).drop("batch_id", "day")
+        old_p = recent(all_p.where(F.col("batch_id") < b), "payment_ts").drop("batch_id", "day")
+        cur_w = all_w.where(F.col("batch_id") == b).drop("batch_id", "day")
+        any_w = recent(all_w.where(F.col("batch_id") <= b), "order_ts").drop("batch_id", "day")
         joined = (order_ops.payment_wide(cur_p, any_w).unionByName(order_ops.payment_wide(old_p, cur_w)))
         self.out["payment_wide"].write(b, joined.select(*order_ops.PAYMENT_WIDE_COLUMNS))
 
