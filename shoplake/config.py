@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for all time text, adaptive
 # execution for runtime join selection, skew splitting and partition
@@ -18,6 +18,10 @@ JOB_CONF = {
 }
 
 
+# Work folder -> folder of this process below it.
+_run_roots: dict[str, str] = {}
+
+
 def build_session(master: str | None = None, app_name: str = "shoplake",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
@@ -42,11 +46,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     All time text in the warehouse is UTC, so the session time zone is pinned.
     """
     for key, value in JOB_CONF.items():
-        try:
-            if spark.conf.get(key, None) != value:
-                spark.conf.set(key, value)
-        except Exception:  # static or locked settings keep their value
-            pass
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -70,5 +71,29 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique sub-folder of the work folder for one job run."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh path below the work folder for data that one session needs.
+
+    All such paths of a process lie in one folder, which the file system
+    deletes when the JVM of the session ends.
+    """
+    base = work_dir(spark)
+    if base not in _run_roots:
+        root = f"{base}/run-{uuid.uuid4().hex}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+        _run_roots[base] = root
+    return f"{_run_roots[base]}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the work folder and read it back.
+
+    Cuts the lineage at a table that every executor can read, and gives the
+    optimizer the table's real size.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

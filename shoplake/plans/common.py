@@ -54,9 +54,7 @@ class Layers:
         if name not in self._done:
             df = build()
             if self._stored(name):
-                path = config.new_run_dir(self.spark, name)
-                df.write.parquet(path)
-                df = self.spark.read.parquet(path)
+                df = config.stored(df, name)
             self._done[name] = df
         return self._done[name]
 
