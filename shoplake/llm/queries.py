@@ -6,11 +6,11 @@ one row per document or vector with the operator's decision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import mixing, sharding
+from shoplake.llm import mixing, quality, sharding, simhash
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,29 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
         mixing.measure(docs, mixing.text_weight(F.col("text"))).drop("text"), "mix-documents")
     return (mixing.take(measured, mixing.plan_mix(measured))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "copies"))
+
+
+def held_out(every: int, remainder: int) -> Column:
+    """Rows kept from training: a fixed share of ids by checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % every == remainder
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> quality.RuleModel:
+    """Rules for ``labels.quality``, learnt from at most ``limit`` documents
+    outside the held-out fifth."""
+    known = labels.where(~held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    return quality.fit(quality.labelled_sample(docs, known, limit))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; 0.3 or more counts as good."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    scored = quality.score(docs, fit_quality(docs, read(spark, base_dir, "labels")))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: 4-word
+    shingles, links of up to four differing bits."""
+    return simhash.near_duplicates(read(spark, base_dir, "documents"), shingle=4, max_bits=4)
