@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import mixing, quality, sharding, simhash
+from shoplake.llm import decontamination, mixing, quality, sharding, simhash, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,20 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 4-word
     shingles, links of up to four differing bits."""
     return simhash.near_duplicates(read(spark, base_dir, "documents"), shingle=4, max_bits=4)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with up to a fifth of its
+    words edited: one row per document and item."""
+    return decontamination.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str, limit: int = 8_000) -> DataFrame:
+    """Toxicity score of every document; 0.7 or more counts as toxic.  The
+    model learns from at most ``limit`` documents outside the held-out third."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    known = (read(spark, base_dir, "labels").where(~held_out(3, 1))
+             .select("doc_id", F.col("toxic").alias("label")))
+    model = toxicity.fit(quality.labelled_sample(docs, known, limit))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
