@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import combinations, groupby
+from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -34,11 +34,13 @@ from shoplake.llm.frames import without
 
 LETTERS = 3  # length of the shared subsequences
 GAP = 0.7  # factor per letter that a subsequence spans
+POWER = 8  # of the likeness
 LONGEST = 24  # longer words are cut into overlapping pieces of this size
 BLOCK = 4096  # words looked up at once
 KNOWN_WORDS = 1_000_000  # words whose values a task remembers
+TEXTS_AT_ONCE = 500
 only_letters = re.compile(r"[\W_]+").sub
-FEATURES = ("worst", "toxic_sum", "toxic_words", "length")
+FEATURES = ("worst", "toxic_sum", "length", "one", "two", "three", "four", "share")
 
 
 @lru_cache(LONGEST + 1)
@@ -52,22 +54,21 @@ def spans(length: int) -> tuple[tuple[int, int, int, float], ...]:
 
 
 class Subsequences:
-    """Sums over a word's subsequences, for words against landmarks.
+    """Likeness of words to landmarks.
 
-    The likeness of a word to landmarks, and any weighted sum of it, is a sum
-    over the word's own subsequences of what the landmarks hold of each.  That
-    is looked up in a table with one row per subsequence of letters that the
-    landmarks use.
+    It is a sum over a word's own subsequences of what the landmarks hold of
+    each.  That is looked up in a table with one row per subsequence of letters
+    that the landmarks use.
     """
 
-    def __init__(self, landmarks: list[str], directions: np.ndarray):
+    def __init__(self, landmarks: list[str]):
         self.letters = np.unique(np.array([ord(c) for c in "".join(landmarks)], np.uint32))
         self.base = len(self.letters) + 1
-        self.table = np.zeros((self.base ** LETTERS, directions.shape[1]), np.float32)
-        for mark, direction in zip(landmarks, directions):
+        self.table = np.zeros((self.base ** LETTERS, len(landmarks)), np.float32)
+        for column, mark in enumerate(landmarks):
             code = self.codes([mark])[0].tolist()
             for i, j, k, weight in spans(len(mark)):
-                self.table[(code[i] * self.base + code[j]) * self.base + code[k]] += weight * direction
+                self.table[(code[i] * self.base + code[j]) * self.base + code[k], column] += weight
 
     def codes(self, words: list[str]) -> np.ndarray:
         """Numbers of the letters of words of one length; 0 for letters that no
@@ -76,15 +77,15 @@ class Subsequences:
         at = np.searchsorted(self.letters, points).clip(max=len(self.letters) - 1)
         return np.where(self.letters[at] == points, at + 1, 0)
 
-    def sums(self, words: list[str]) -> np.ndarray:
-        """One row per word.  A word longer than ``LONGEST`` letters counts by
-        its overlapping pieces, each column by the largest."""
+    def likeness(self, words: list[str]) -> np.ndarray:
+        """One row per word, from 0 to 1.  A word longer than ``LONGEST`` letters counts by
+        its most alike piece."""
         pieces, owners = [], []
         for i, word in enumerate(words):
             for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
                 pieces.append(word[at:at + LONGEST])
                 owners.append(i)
-        out = np.full((len(words), self.table.shape[1]), -np.inf, np.float32)
+        out = np.zeros((len(words), self.table.shape[1]), np.float32)
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
         for length, group in groupby(order, key=lambda i: len(pieces[i])):
             rows = list(group)
@@ -96,44 +97,48 @@ class Subsequences:
                     for i, j, k, weight in spans(length):
                         values += np.float32(weight) * self.table[(code[i] * self.base + code[j]) * self.base + code[k]]
                 np.maximum.at(out, [owners[i] for i in part], values)
-        return out
+        return np.minimum(out, 1.0) ** POWER
 
 
-def likeness(words: list[str], landmarks: list[str]) -> np.ndarray:
-    """Kernel between words and landmarks: one row per word."""
-    return Subsequences(landmarks, np.eye(len(landmarks))).sums(words)
+def bounded(word: str) -> str:
+    """The letters and digits of a word between marks for its start and end,
+    which take part in subsequences."""
+    return f"<{only_letters('', word)}>"
 
 
 class Words:
     """Values of all words met so far, and whether they end a sentence."""
 
     def __init__(self, landmarks: list[str], directions: np.ndarray):
-        self.subsequences = Subsequences(landmarks, directions)
+        self.subsequences, self.directions = Subsequences(landmarks), directions.astype(np.float32)
         self.clear()
 
     def clear(self) -> None:
         self.places: dict[str, int] = {}
-        self.values = np.zeros((0, self.subsequences.table.shape[1]), np.float32)
+        self.values = np.zeros((0, self.directions.shape[1]), np.float32)
         self.ends = np.zeros(0, bool)
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """Places of ``words`` in ``values``; new words are added."""
         new = [w for w in dict.fromkeys(words) if w not in self.places]
         if new:
-            bare = [only_letters("", w) for w in new]
             self.places.update(zip(new, range(len(self.ends), len(self.ends) + len(new))))
-            self.values = np.concatenate([self.values, self.subsequences.sums(bare)])
+            alike = self.subsequences.likeness([bounded(w) for w in new])
+            self.values = np.concatenate([self.values, alike @ self.directions])
             self.ends = np.concatenate([self.ends, np.array([w[-1] in ".!?" for w in new])])
         return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
-
-def sentences(words: Words, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a text's words and the start of each sentence."""
-    if len(words.places) > KNOWN_WORDS:
-        words.clear()
-    places = words.look_up((text or "").lower().split())
-    ends = np.flatnonzero(words.ends[places[:-1]]) + 1
-    return words.values[places], np.concatenate([[0], ends])
+    def read(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of its words and the start of each
+        sentence.  They hold until the next text is asked for."""
+        texts = iter(texts)
+        while part := list(islice(texts, TEXTS_AT_ONCE)):
+            if len(self.places) > KNOWN_WORDS:
+                self.clear()
+            words = [(text or "").lower().split() for text in part]
+            places = self.look_up(list(chain.from_iterable(words)))
+            for own in np.split(places, np.cumsum([len(w) for w in words])[:-1]):
+                yield own, np.concatenate([[0], np.flatnonzero(self.ends[own[:-1]]) + 1])
 
 
 @dataclass(frozen=True)
@@ -143,34 +148,38 @@ class ToxicityModel:
     offset: float  # of a sentence
     document: tuple[float, ...]  # weights of FEATURES, then the intercept
 
-    def features(self, words: Words, text: str | None) -> tuple[float, float, float, float]:
-        """Worst sentence, sum of toxic sentences, sum of toxic words and log
-        of the number of words."""
-        values, starts = sentences(words, text)
-        if not len(values):
-            return self.offset, 0.0, 0.0, 0.0
-        scores = np.add.reduceat(values[:, 0], starts) + self.offset
-        return (float(scores.max()), float(np.log1p(scores.clip(0).sum())),
-                float(np.log1p(values[:, 0].clip(0).sum())), float(np.log1p(len(values))))
+    def features(self, words: Words, places: np.ndarray, starts: np.ndarray) -> tuple[float, ...]:
+        """Score of the worst sentence, sum of the toxic sentences' scores, log
+        of the number of words, whether there are one to four different toxic
+        words, and toxic words per hundred."""
+        if not len(places):
+            return (self.offset, *[0.0] * (len(FEATURES) - 1))
+        values = words.values[places, 0]
+        scores = np.add.reduceat(values, starts) + self.offset
+        different = len(set(places[values > 1].tolist()))
+        return (float(scores.max()), float(np.log1p(scores.clip(0).sum())), float(np.log1p(len(values))),
+                *[float(different >= n) for n in (1, 2, 3, 4)], min(100.0 * different / len(values), 5.0))
 
     def words(self) -> Words:
-        return Words(list(self.landmarks), self.weights[:, None].astype(np.float32))
+        return Words(list(self.landmarks), self.weights[:, None])
 
 
 def choose_landmarks(labelled: DataFrame, count: int) -> list[str]:
-    """Words that tell the classes apart best: by how much more often documents
-    of one class hold them than documents of the other."""
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("word")
-    rows = labelled.select("label", word).where(F.length("word") >= LETTERS)
-    share = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    sizes = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    seen = rows.groupBy("word").agg(share[0].alias("toxic"), share[1].alias("clean"))
-    gain = (F.col("toxic") / F.lit(sizes[0]) - F.col("clean") / F.lit(sizes[1])) / F.sqrt(F.col("toxic") + F.col("clean"))
-    top = seen.where("toxic >= 2").orderBy((gain * F.col("toxic")).desc(), "word").limit(count)
-    return [r["word"][:LONGEST] for r in top.collect()]
-
-
-def fit(labelled: DataFrame, landmarks: int = 64, penalty: float = 1e-3) -> ToxicityModel:
+    """The words that speak most clearly for label 1: those whose share of its
+    documents exceeds their share of the others by most standard errors."""
+    word = F.regexp_replace("word", r"[^\p{L}\p{N}]+", "").alias("word")
+    clean, toxic = (n or 0 for n in labelled.agg(F.sum(1 - F.col("label")), F.sum("label")).first())
+    seen = (labelled.select("label", F.xxhash64("text").alias("doc"), F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+            .select("label", "doc", word)
+            .where(F.length("word") >= LETTERS).distinct()
+            .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
+    share = F.col("all") / F.lit(clean + toxic)
+    gain = ((F.col("toxic") / toxic - (F.col("all") - F.col("toxic")) / clean)
+            / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean) + F.lit(1e-12)))
+    return [bounded(r["word"][:LONGEST - 2]) for r in seen.orderBy(gain.desc(), "word").limit(count).collect()]
+
+
+def fit(labelled: DataFrame, landmarks: int = 64, penalty: float = 1e-4) -> ToxicityModel:
     """Fit a model to the columns ``text`` and ``label`` (0 or 1; rows with a
     null label are left out).  Without examples of both classes, every text
     gets the share of label 1, or 0.5 without any label."""
@@ -180,23 +189,26 @@ def fit(labelled: DataFrame, landmarks: int = 64, penalty: float = 1e-3) -> Toxi
     marks = choose_landmarks(labelled, landmarks) if share not in (None, 0.0, 1.0) else []
     if not marks:
         share = 0.5 if share is None else min(max(share, 1e-9), 1 - 1e-9)
-        return ToxicityModel(("---",), np.zeros(1), 0.0, (0.0, 0.0, 0.0, 0.0, float(np.log(share / (1 - share)))))
+        return ToxicityModel(("<none>",), np.zeros(1), 0.0, (*[0.0] * len(FEATURES), float(np.log(share / (1 - share)))))
 
     # Coordinates in the space that the landmarks span.
-    strengths, axes = np.linalg.eigh(likeness(marks, marks).astype(float))
+    strengths, axes = np.linalg.eigh(Subsequences(marks).likeness(marks).astype(float))
     kept = strengths > 1e-3
     axes = axes[:, kept] / np.sqrt(strengths[kept])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words(marks, axes.astype(np.float32))
+        words = Words(marks, axes)
         for batch in batches:
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                values, starts = sentences(words, text)
-                if len(values):
-                    rows = np.add.reduceat(values, starts).astype(np.float32)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), label)), pa.array(list(rows), pa.list_(pa.float32()))],
-                        ["label", "x"])
+            rows, labels = [np.zeros((0, axes.shape[1]), np.float32)], []
+            for (places, starts), label in zip(words.read(batch.column("text").to_pylist()),
+                                               batch.column("label").to_pylist()):
+                if len(places):
+                    rows.append(np.add.reduceat(words.values[places], starts))
+                    labels += [label] * len(starts)
+            points = np.concatenate(rows)
+            offsets = np.arange(len(points) + 1, dtype=np.int32) * axes.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(labels, pa.float64()), pa.ListArray.from_arrays(offsets, points.ravel())], ["label", "x"])
 
     points = config.stored(labelled.repartition(12).mapInArrow(vectors, "label double, x array<float>"), "toxicity-sentences")
     balance = points.agg(F.avg("label")).first()[0]
@@ -217,7 +229,7 @@ def describe(model: ToxicityModel):
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = model.words()
         for texts in batches:
-            yield pd.DataFrame([model.features(words, t) for t in texts], columns=list(FEATURES), dtype=float)
+            yield pd.DataFrame([model.features(words, *read) for read in words.read(texts)], columns=list(FEATURES), dtype=float)
     return features
 
 
