@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import decontamination, mixing, quality, sharding, simhash, toxicity
+from shoplake.llm import decontamination, mixing, quality, sharding, simhash, spans, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,10 @@ def toxicity_scores(spark: SparkSession, base_dir: str, limit: int = 8_000) -> D
     model = toxicity.fit(quality.labelled_sample(docs, known, limit))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and the
+    ids of the documents that keep them."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return spans.remove_repeats(docs).select("doc_id", "text", "repeats_of")
