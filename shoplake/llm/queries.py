@@ -6,11 +6,13 @@ one row per document or vector with the operator's decision.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import decontamination, mixing, quality, sharding, simhash, spans, toxicity
+from shoplake.llm import decontamination, mixing, pseudonyms, quality, sharding, simhash, spans, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,15 @@ def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     ids of the documents that keep them."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     return spans.remove_repeats(docs).select("doc_id", "text", "repeats_of")
+
+
+def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with personal data replaced, and the kinds found.
+
+    The setting ``spark.shoplake.pseudonymKey`` holds the key as hexadecimal
+    digits.  Without it, a fresh key is drawn: values are then linked within
+    this result only, and nobody can restore them.
+    """
+    setting = spark.conf.get("spark.shoplake.pseudonymKey", None)
+    key = bytes.fromhex(setting) if setting else secrets.token_bytes(32)
+    return pseudonyms.pseudonymize(read(spark, base_dir, "documents").select("doc_id", "text"), key)
