@@ -43,6 +43,15 @@ def statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column for each statistic of ``text``.  They are made by
+    a generator: a filter on a score is then applied after it, and does not
+    repeat the statistics for every rule."""
+    columns = statistics(F.col("text"))
+    return without(docs, *columns).select(
+        "*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 @dataclass(frozen=True)
 class RuleModel:
     """Weighted rules; ``score`` compiles them into a column expression."""
@@ -82,10 +91,9 @@ def fit(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0
     """Fit a model to the columns ``text`` and ``label`` (0 or 1; rows with a
     null label are left out).  Without examples of both classes, the model
     gives every text the share of label 1, or 0.5 without any label."""
-    columns = statistics(F.col("text"))
-    names = list(columns)
-    rows = (labelled.where("label is not null").select(F.col("label").cast("double").alias("label"), "text")
-            .withColumns(columns).drop("text").persist())
+    names = list(statistics(F.col("text")))
+    rows = with_statistics(labelled.where("label is not null")
+                           .select(F.col("label").cast("double").alias("label"), "text")).drop("text").persist()
     try:
         share = rows.agg(F.avg("label")).first()[0]
         if share is None or share in (0.0, 1.0):
@@ -115,6 +123,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
 
 def score(docs: DataFrame, model: RuleModel) -> DataFrame:
     """``docs`` with the column ``score``, the estimated chance of label 1."""
-    columns = statistics(F.col("text"))
-    return (without(docs, "score", *columns).withColumns(columns)
-            .withColumn("score", model.score()).drop(*columns))
+    return (with_statistics(without(docs, "score")).withColumn("score", model.score())
+            .drop(*statistics(F.col("text"))))
