@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import decontamination, mixing, pseudonyms, quality, sharding, simhash, spans, toxicity
+from shoplake.llm import (decontamination, mixing, neighbours, pseudonyms, quality, sharding, simhash, spans,
+                          toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -100,3 +101,8 @@ def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     setting = spark.conf.get("spark.shoplake.pseudonymKey", None)
     key = bytes.fromhex(setting) if setting else secrets.token_bytes(32)
     return pseudonyms.pseudonymize(read(spark, base_dir, "documents").select("doc_id", "text"), key)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return neighbours.nearest(read(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
