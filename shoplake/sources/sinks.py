@@ -1,6 +1,9 @@
-"""Writers at the edges: log archive, topics as JSON folders, routed fact
-topics and day-partitioned statistics tables.  File sinks overwrite only
-the partitions a write touches, so re-running a write is idempotent."""
+"""Writers at the edges: log archive, topics as folders of JSON lines, routed
+fact topics and statistics tables by day.
+
+Each writes one batch.  Batches don't touch each other, and a batch that is
+written again adds nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,32 +12,30 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.sources.batches import write_batch
+
 
-def write_archive(lines: DataFrame, path: str) -> None:
-    """Keep received lines unchanged as text files partitioned by their UTC
-    arrival date (``ingest_date``)."""
-    (lines.select(F.to_date("received_at").alias("ingest_date"), "line")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").text(path))
+def write_archive(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Keep received lines unchanged as text files by their UTC arrival date
+    (``ingest_date``)."""
+    dated = lines.select(F.to_date("received_at").alias("ingest_date"), "line")
+    write_batch(dated, path, batch_id, "text", ["ingest_date"])
 
 
-def write_topic(df: DataFrame, path: str) -> None:
+def write_topic(df: DataFrame, path: str, batch_id: int) -> None:
     """Write rows as unkeyed JSON lines to one topic folder (nulls omitted)."""
-    df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("append").text(path)
+    write_batch(df.select(F.to_json(F.struct(*df.columns)).alias("value")), path, batch_id, "text")
 
 
-def write_routed(facts: DataFrame, path: str) -> None:
-    """Write each routed fact to the folder of its ``sink_table``; the
-    payload is only the kept after image."""
-    (facts.select("sink_table", F.to_json("data").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sink_table").text(path))
+def write_routed(facts: DataFrame, path: str, batch_id: int) -> None:
+    """Write each routed fact to the folder of its ``sink_table``; the payload
+    is only the kept after image."""
+    payload = facts.select("sink_table", F.to_json("data").alias("value"))
+    write_batch(payload, path, batch_id, "text", ["sink_table"])
 
 
-def write_stats(df: DataFrame, path: str, exclude: Iterable[str] = ()) -> None:
-    """Append statistics rows in field order, skipping transient fields,
-    partitioned by the day of the window start (``stt``)."""
+def write_stats(df: DataFrame, path: str, batch_id: int, exclude: Iterable[str] = ()) -> None:
+    """Append statistics rows in field order, without transient fields, by the
+    day of the window start (``stt``)."""
     keep = [c for c in df.columns if c not in set(exclude)]
-    (df.select(*keep).withColumn("day", F.substring("stt", 1, 10))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    write_batch(df.select(*keep).withColumn("day", F.substring("stt", 1, 10)), path, batch_id, partition_by=["day"])

@@ -24,7 +24,7 @@ from shoplake.operators import routing, stats
 from shoplake.operators.sequence import prior_max_strict
 from shoplake.sources import tables
 from shoplake.sources.changes import insert_images, normalize_changes
-from shoplake.streaming.state import FINAL_BATCH, BatchTable, last_value
+from shoplake.sources.batches import FINAL_BATCH, BatchTable, final_batch, last_value
 
 POSITION_BUCKET = 4096
 ORDER_LINE_MS = 5_000
@@ -84,7 +84,8 @@ class ChangeStreamJob:
         self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
                     ("facts", "unrouted", "order_wide", "payment_wide", "province_stats")}
-        self.dim_tables = f"{root}/dimension_tables"
+        self.rules = BatchTable(spark, root, "state/rules")
+        self.dimension_tables = BatchTable(spark, root, "dimension_tables")
 
     # --- helpers -------------------------------------------------------------
 
@@ -125,7 +126,7 @@ class ChangeStreamJob:
         only the (table, key bucket) files the batch touches; the manifest
         written last switches readers to the new versions at once."""
         changes = routing.dimension_changes(routed)
-        pks = F.broadcast(schemas.select("dim_table", "pk"))
+        pks = schemas.select("dim_table", "pk")
         touched_changes = (changes.join(pks, "dim_table")
                            .withColumn("id", F.try_element_at(F.col("data"), F.col("pk")))
                            .where(F.col("id").isNotNull())
@@ -146,16 +147,13 @@ class ChangeStreamJob:
         self.manifest.write(b, self.spark.createDataFrame(
             rows, "dim_table string, bucket int, version long"))
 
-    def _ensure_dimension_tables(self, schemas: DataFrame) -> None:
-        """Create each dimension table (all text columns) when first needed;
-        an existing table is never altered."""
-        from shoplake.streaming.state import is_directory
-        for row in schemas.collect():  # one row per dimension table
-            path = f"{self.dim_tables}/{row.dim_table}"
-            if not is_directory(self.spark, path):
-                cols = ", ".join(f"`{c}` string" for c in row.columns)
-                self.spark.createDataFrame([], cols).write.mode("ignore") \
-                    .option("pk", row.pk).parquet(path)
+    def _define_dimension_tables(self, schemas: DataFrame, b: int) -> None:
+        """Keep the definition (columns, key, suffix) of each dimension table
+        when it is first needed; a table that exists is never altered."""
+        known = self.dimension_tables.before(b)
+        if known is not None:
+            schemas = schemas.join(known.select("dim_table"), "dim_table", "left_anti")
+        self.dimension_tables.write(b, schemas)
 
     # --- micro-batch ---------------------------------------------------------
 
@@ -170,8 +168,7 @@ class ChangeStreamJob:
         self._cached = []
         # the raw change table: this batch's envelopes, read back so that
         # later steps never re-run the streaming plan
-        self.envelopes.write(batch_id, normalize_changes(batch, databases=("shop",), dedupe=False,
-                                                         spread_input=False))
+        self.envelopes.write(batch_id, normalize_changes(batch, databases=("shop",), dedupe=False))
         env = self._keep(self.envelopes.read().where(F.col("batch_id") == batch_id)
                          .drop("batch_id"))
         try:
@@ -181,11 +178,13 @@ class ChangeStreamJob:
                 df.unpersist()
 
     def _process(self, env: DataFrame, b: int) -> None:
-        rule_changes = self._rule_changes()
+        # the rules in force now stay the batch's rules if it is replayed
+        self.rules.write(b, self._rule_changes())
+        rule_changes = self.rules.read().where(F.col("batch_id") == b).drop("batch_id")
         routed = routing.attach_rules(env, routing.current_rules(rule_changes))
         schemas = routing.dimension_schemas(rule_changes)
         # dimensions first: a complete new snapshot per batch
-        self._ensure_dimension_tables(schemas)
+        self._define_dimension_tables(schemas, b)
         self._upsert_dimensions(routed, schemas, b)
         dims = self.current_dimensions(b + 1)
         if dims is None:
@@ -240,10 +239,8 @@ class ChangeStreamJob:
         any_l = recent(all_lines.where(F.col("batch_id") <= b), "detail_ts").drop("batch_id", "day")
         pairs = (order_ops.join_order_lines(cur_o, any_l)
                  .unionByName(order_ops.join_order_lines(old_o, cur_l)))
-        pairs = pairs.withColumn("__arrival", F.greatest(F.col("pos"), F.col("d_pos")))
-        base = order_ops.order_wide_base(pairs)
-        arrivals = pairs.select(F.col("d_id").alias("detail_id"), F.col("__arrival").alias("arrival"))
-        wide = order_ops.enrich_order_wide(base, dims, self.as_of).join(arrivals, "detail_id")
+        pairs = pairs.withColumn("arrival", F.greatest(F.col("pos"), F.col("d_pos")))
+        wide = order_ops.enrich_order_wide(order_ops.order_wide_base(pairs, "arrival"), dims, self.as_of)
         wide = wide.select(*order_ops.ORDER_WIDE_COLUMNS, "order_ts", "arrival")
         self.out["order_wide"].write(b, wide)
 
@@ -330,7 +327,7 @@ class ChangeStreamJob:
         self._cached = []
         prev = last_value(self.clock, FINAL_BATCH, ["wide_max"])
         try:
-            self._province(FINAL_BATCH, prev, None, final=True)
+            self._province(final_batch(self.clock), prev, None, final=True)
         finally:
             for df in self._cached:
                 df.unpersist()

@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.streaming.state import is_directory
+from shoplake.sources.batches import files
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
@@ -22,6 +22,7 @@ def table_stream(spark: SparkSession, base: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if is_directory(spark, path):
+    system, place = files(spark, path)
+    if system.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))

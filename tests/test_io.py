@@ -18,11 +18,13 @@ def test_archive_keeps_lines_byte_for_byte(spark, tmp_path):
              (3, EPOCH, "")]
     df = spark.createDataFrame(lines, "line_id long, received_at timestamp, line string")
     path = str(tmp_path / "archive")
-    sinks.write_archive(df, path)
+    sinks.write_archive(df.where("line_id < 3"), path, 1)
+    sinks.write_archive(df.where("line_id = 3"), path, 2)  # the same day again
+    sinks.write_archive(df, path, 2)  # a replay adds nothing
     back = spark.read.text(path).collect()
     assert sorted((str(r.ingest_date), r.value) for r in back) == [
         ("2026-03-02", ""), ("2026-03-02", '{"a": 1}  '), ("2026-03-03", "  not json")]
-    folders = sorted(p for p in os.listdir(path) if p.startswith("ingest_date="))
+    folders = sorted(p for p in os.listdir(f"{path}/batch_id=1") if p.startswith("ingest_date="))
     assert folders == ["ingest_date=2026-03-02", "ingest_date=2026-03-03"]
 
 
@@ -31,26 +33,29 @@ def test_routed_facts_and_topic_round_trip(spark, tmp_path):
         [(1, "dwd_a", "insert", {"id": "1", "x": "y"}), (2, "dwd_b", "insert", {"id": "2"})],
         "change_id long, sink_table string, type string, data map<string,string>")
     path = str(tmp_path / "routed")
-    sinks.write_routed(facts, path)
+    sinks.write_routed(facts.where("change_id = 1"), path, 1)
+    sinks.write_routed(facts.where("change_id = 2"), path, 2)
     back = spark.read.text(path).select("sink_table", F.from_json("value", "map<string,string>").alias("m"))
     assert sorted((r.sink_table, r.m) for r in back.collect()) == [
         ("dwd_a", {"id": "1", "x": "y"}), ("dwd_b", {"id": "2"})]
     topic = str(tmp_path / "topic")
-    sinks.write_topic(facts.select("change_id", "type"), topic)
-    rows = spark.read.schema("change_id long, type string").json(topic).collect()
+    sinks.write_topic(facts.select("change_id", "type"), topic, 1)
+    sinks.write_topic(facts.select("change_id", "type"), topic, 1)
+    rows = spark.read.schema("change_id long, type string").json(f"{topic}/batch_id=1").collect()
     assert sorted(tuple(r) for r in rows) == [(1, "insert"), (2, "insert")]
 
 
-def test_stats_table_is_partitioned_by_day_and_rewritable(spark, tmp_path):
+def test_stats_table_keeps_all_batches_of_a_day(spark, tmp_path):
     df = spark.createDataFrame([("2026-03-02 00:00:00", 1, 9), ("2026-03-03 10:00:00", 2, 9)],
                                "stt string, ct long, scratch long")
     path = str(tmp_path / "stats")
-    sinks.write_stats(df, path, exclude=["scratch"])
-    sinks.write_stats(df, path, exclude=["scratch"])
+    sinks.write_stats(df, path, 1, exclude=["scratch"])
+    sinks.write_stats(df.limit(1), path, 2, exclude=["scratch"])
+    sinks.write_stats(df, path, 2, exclude=["scratch"])
     back = spark.read.parquet(path)
-    assert back.count() == 2 and "scratch" not in back.columns
+    assert back.count() == 3 and "scratch" not in back.columns
     assert sorted(r.day for r in back.select(F.col("day").cast("string")).collect()) == [
-        "2026-03-02", "2026-03-03"]
+        "2026-03-02", "2026-03-02", "2026-03-03"]
 
 
 def test_jdbc_query_with_camel_case(spark):
@@ -74,5 +79,6 @@ def test_delimited_lines(spark, tmp_path):
     path.mkdir()
     (path / "a.csv").write_text("1,a,1000\n2,b,1001\nbad,line\n")
     df = read_delimited(spark, str(path), "id long, name string, ts long")
-    rows = sorted((r.id, r.name, r.ts, str(r.ts_time)) for r in df.collect())
-    assert rows == [(1, "a", 1000, "1970-01-01 00:16:40"), (2, "b", 1001, "1970-01-01 00:16:41")]
+    rows = sorted((r.ts or 0, r.id, r.name, str(r.ts_time), r.malformed_line) for r in df.collect())
+    assert rows[1:] == [(1000, 1, "a", "1970-01-01 00:16:40", None), (1001, 2, "b", "1970-01-01 00:16:41", None)]
+    assert rows[0][-1] == "bad,line"

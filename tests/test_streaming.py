@@ -13,6 +13,8 @@ from shoplake.streaming.changes import ChangeStreamJob
 from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
 from tests import crosscheck
+from tests.builders import (ORDER_RULES, at, change, log_line, text_time, write_changes, write_logs, write_rules,
+                            write_words)
 
 TABLES = ["log_lines", "db_changes", "catalog_changes", "route_rules", "word_dict"]
 
@@ -104,3 +106,54 @@ def test_change_streams_over_three_batches(spark, data_root, tmp_path):
     ok, msg = crosscheck.compare_frame(
         con, pays, f"SELECT payment_id, detail_id FROM ({sql['stream_payment_wide']})")
     assert ok, msg
+
+
+def _pages_of(job):
+    return sorted(r.line_id for r in job.output("page").select("line_id").collect())
+
+
+def test_first_batch_without_pages_then_stop_and_resume(spark, tmp_path):
+    lines = [log_line("m", at(1), start={"entry": "icon"}), "no log",  # a first batch without page logs
+             log_line("m", at(2), page_id="home", is_new="1"), log_line("n", at(40), page_id="home"),
+             log_line("m", at(90), page_id="good_list", last_page_id="search", item="red ring", item_type="keyword")]
+    write_logs(spark, str(tmp_path), lines)
+    write_words(spark, str(tmp_path), ["x"])
+    words = spark.read.parquet(f"{tmp_path}/word_dict.parquet")
+    rows = spark.read.parquet(f"{tmp_path}/log_lines.parquet")
+    folder = str(tmp_path / "job")
+    job = LogStreamJob(spark, folder, words=words)
+    job.process(rows.where("line_id <= 2"), 0)
+    assert _pages_of(job) == []
+    job.process(rows.where("line_id in (3, 4)"), 1)
+    job.flush()  # the input ends here for now
+    assert {r.mid for r in job.output("visits").collect()} == {"m", "n"}
+    resumed = LogStreamJob(spark, folder, words=words)  # a new process goes on in the same folder
+    resumed.process(rows.where("line_id = 5"), 2)
+    resumed.process(rows.where("line_id = 5"), 2)  # replayed after a restart
+    resumed.flush()
+    assert _pages_of(resumed) == [3, 4, 5]
+    assert {r.mid: r.ts for r in resumed.output("visits").collect()} == {"m": at(2), "n": at(40)}
+    assert sorted((r.keyword, r.ct) for r in resumed.output("keyword_stats").collect()) == [("red", 1), ("ring", 1)]
+    stats = resumed.output("visitor_stats").collect()
+    assert sum(r.pv_ct for r in stats) == 3 and sum(r.uv_ct for r in stats) == 2
+
+
+def test_replayed_changes_keep_their_rules(spark, tmp_path):
+    base = str(tmp_path)
+    write_rules(spark, base, ORDER_RULES)
+    brand = {"id": 7, "tm_name": "a"}
+    order = {"id": 1, "user_id": 3, "province_id": 1, "order_status": "1001", "total_amount": "5.00",
+             "create_time": text_time(1)}
+    write_changes(spark, base, [change(1, "base_trademark", "r", after=brand), change(2, "order_info", "c", after=order)])
+    rows = spark.read.parquet(f"{base}/db_changes.parquet")
+    job = ChangeStreamJob(spark, f"{base}/job", base, "2026-03-09")
+    job.process(rows.where("change_id = 1"), 0)  # a first batch without orders, lines or payments
+    job.process(rows.where("change_id = 2"), 1)
+    write_rules(spark, base, [(9, "r", "order_info", "insert", "kafka", "elsewhere", "id", None, None)])
+    again = ChangeStreamJob(spark, f"{base}/job", base, "2026-03-09")
+    again.process(rows.where("change_id = 2"), 1)
+    again.flush()
+    assert [(r.change_id, r.sink_table) for r in again.output("facts").collect()] == [(2, "dwd_order_info")]
+    assert [(r.dim_table, r.attrs["tm_name"]) for r in again.current_dimensions().collect()] == [
+        ("dim_base_trademark", "a")]
+    assert {r.dim_table for r in again.dimension_tables.read().collect()} == {"dim_sku_info", "dim_base_trademark"}
