@@ -1,5 +1,5 @@
-"""Exact decoding of change-record row images in Python, for the records
-whose numbers Spark's variant would not read back as written.
+"""JSON decoding that keeps to the text: one whole object per value, and
+numbers as they were written.
 
 The module is pickled by value, so Python workers need only the standard
 library and pandas, not this package.
@@ -11,21 +11,40 @@ import json
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def one_object(text: str, schema: str) -> Column:
+    """Decode a column that must hold exactly one JSON object; anything else,
+    also text after the object or quotes that JSON doesn't know, gives null.
+
+    The decoder stops after the first value of a text, so the text is decoded
+    as the only element of an array.
+    """
+    rows = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(rows) == 1, rows[0])
+
+
+class _Number(str):
+    """The text of a JSON number."""
+
+
+def _text(value) -> str:
+    """A JSON value as text, with every number as it was written."""
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, list):
+        return "[" + ",".join(map(_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_text(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _image_text(img):
     if not isinstance(img, dict):
         return {}
-    out = {}
-    for k, v in img.items():
-        if v is None:
-            continue
-        if isinstance(v, bool):
-            v = "true" if v else "false"
-        elif not isinstance(v, str):
-            v = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-        out[k] = v
-    return out
+    return {k: str(v) if isinstance(v, str) else _text(v) for k, v in img.items() if v is not None}
 
 
 def decode_images(values: pd.Series) -> pd.DataFrame:
@@ -34,7 +53,7 @@ def decode_images(values: pd.Series) -> pd.DataFrame:
     before, after = [], []
     for text in values:
         try:
-            obj = json.loads(text, parse_float=str, parse_int=str)
+            obj = json.loads(text, parse_float=_Number, parse_int=_Number)
         except (TypeError, ValueError):
             obj = None
         obj = obj if isinstance(obj, dict) else {}

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.exact_json import one_object
 from shoplake.operators.sequence import first_by
-from shoplake.sources.parallelism import spread
 
 DISPLAY_STRUCT = ("struct<display_type:string,item:string,item_type:string,"
                   "order:bigint,pos_id:bigint>")
@@ -42,9 +42,8 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     Invalid lines keep their raw columns; their typed fields are null.
     """
     passthrough = [c for c in lines.columns if c != "line"]
-    decoded = spread(lines).select(
-        *passthrough, "line",
-        F.inline(F.array(F.struct(F.from_json("line", LOG_SCHEMA).alias("__j")))))
+    decoded = lines.select(
+        *passthrough, "line", F.inline(F.array(F.struct(one_object("line", LOG_SCHEMA).alias("__j")))))
     mid_type = F.expr("schema_of_variant(__j.common.mid)")
     ts_type = F.expr("schema_of_variant(__j.ts)")
     valid = F.coalesce((mid_type == "STRING") & ts_type.isin(list(INTEGER_JSON_TYPES)),
@@ -80,17 +79,21 @@ def repair_new_flag(logs: DataFrame, order: tuple[str, ...] = ("ts", "line_id"))
     """Per device, the first log (in ``order``) whose raw flag is '1' keeps
     it; later '1's become '0'.  Other values pass unchanged.
 
-    The first flagged log per device is a grouped minimum (partially
-    aggregated before the shuffle), joined back on ``mid``; adaptive
-    execution broadcasts that per-device table when it is small and splits
-    a hot device's partition otherwise.
+    The first flagged log per device is a grouped minimum, partially
+    aggregated before the shuffle.
     """
-    first_flag = (first_by(logs.where(F.col("is_new_raw") == "1"), ["mid"], list(order), [])
-                  .select("mid", F.struct(*order).alias("__first")))
-    joined = logs.join(first_flag, "mid", "left")
-    repaired = F.when((F.col("is_new_raw") == "1") & (F.struct(*order) != F.col("__first")),
-                      F.lit("0")).otherwise(F.col("is_new_raw"))
-    return joined.withColumn("is_new", repaired).drop("__first")
+    firsts = first_by(logs.where(F.col("is_new_raw") == "1"), ["mid"], list(order), [])
+    return keep_flags(logs, firsts.select("line_id"))
+
+
+def keep_flags(logs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add ``is_new``: the raw flag, where a '1' stays only on the lines of
+    ``kept``.  The join goes by ``line_id``, which is unique, so a device that
+    sends very many lines is spread over all tasks."""
+    kept = kept.select(F.col("line_id").alias("__kept"))
+    marked = logs.join(kept, F.col("line_id") == F.col("__kept"), "left")
+    repaired = F.when((F.col("is_new_raw") == "1") & F.col("__kept").isNull(), F.lit("0")).otherwise(F.col("is_new_raw"))
+    return marked.withColumn("is_new", repaired).drop("__kept")
 
 
 def start_logs(repaired: DataFrame) -> DataFrame:

@@ -107,9 +107,9 @@ def join_order_lines(orders: DataFrame, lines: DataFrame, lower_ms: int = -5000,
                          lower_ms, upper_ms, closed)
 
 
-def order_wide_base(pairs: DataFrame) -> DataFrame:
-    """The 12 order columns and the line's columns of a matched pair; the
-    wide row's ``create_time`` is the order's."""
+def order_wide_base(pairs: DataFrame, *more: str) -> DataFrame:
+    """The 12 order columns and the line's columns of a matched pair, and the
+    columns ``more``; the wide row's ``create_time`` is the order's."""
     return pairs.select(
         F.col("d_id").alias("detail_id"), F.col("id").alias("order_id"),
         F.col("d_sku_id").alias("sku_id"), F.col("d_sku_num").alias("sku_num"),
@@ -123,7 +123,7 @@ def order_wide_base(pairs: DataFrame) -> DataFrame:
         "operate_time",
         F.date_format("order_ts", "yyyy-MM-dd").alias("create_date"),
         F.date_format("order_ts", "HH").alias("create_hour"),
-        "order_ts")
+        "order_ts", *more)
 
 
 # Typed dimension views used by the lookups: {table: {attribute: type}}.
@@ -147,53 +147,46 @@ def user_ages(dims: DataFrame, as_of) -> DataFrame:
                         age_in_periods(birthday, F.lit(as_of).cast("date")).alias("user_age"))
 
 
-def _lookup(df: DataFrame, dim: DataFrame, key: str, attrs: dict[str, str], flag: str,
-            small: bool = False) -> DataFrame:
-    """Left lookup of ``dim`` rows (``id`` plus attributes) by ``key``.
-
-    ``small`` marks dimensions bounded by geography or configuration, which
-    are broadcast outright; the others are left to adaptive execution, which
-    broadcasts them only when their measured size is under the threshold
-    and otherwise shuffles both sides (splitting hot keys)."""
+def _lookup(df: DataFrame, dim: DataFrame, key: str, attrs: dict[str, str], flag: str) -> DataFrame:
+    """Left lookup of ``dim`` rows (``id`` plus attributes) by ``key``; the
+    column ``flag`` says whether there was one.  Adaptive execution broadcasts
+    a dimension that turns out small."""
     d = dim.select(F.col("id").alias("__id"), F.lit(True).alias(flag),
                    *[F.col(src).alias(dst) for src, dst in attrs.items()])
-    if small:
-        d = F.broadcast(d)
     out = df.join(d, F.col(key) == F.col("__id"), "left").drop("__id")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def product_dimension(dims: DataFrame) -> DataFrame:
+    """SKUs with the attributes of their SPU, brand and category, and the
+    ``hit_*`` flags of those lookups."""
+    def view(table: str) -> DataFrame:
+        return dimension_view(dims, table, DIMENSIONS[table])
+    skus = view("dim_sku_info").select("id", "spu_id", "tm_id", "category3_id", "sku_name")
+    skus = _lookup(skus, view("dim_spu_info"), "spu_id", {"spu_name": "spu_name"}, "hit_spu")
+    skus = _lookup(skus, view("dim_base_trademark"), "tm_id", {"tm_name": "tm_name"}, "hit_brand")
+    return _lookup(skus, view("dim_base_category3"), "category3_id", {"name": "category3_name"}, "hit_category3")
+
+
 def enrich_order_wide(base: DataFrame, dims: DataFrame, as_of) -> DataFrame:
     """Add user, province, SKU, SPU, brand and category attributes.
 
-    SKU comes first because it supplies the SPU, brand and category keys,
-    and its name replaces the line's when found.  Misses give nulls.  The
-    boolean ``hit_*`` columns record which lookups found a row.
+    The product attributes are joined among the dimensions first, so the
+    orders are looked up once by SKU, whose name replaces the line's when
+    found.  Misses give nulls.  The boolean ``hit_*`` columns record which
+    lookups found a row.
     """
     provinces = dimension_view(dims, "dim_base_province", DIMENSIONS["dim_base_province"])
     users = user_ages(dims, as_of).withColumnRenamed("user_id", "id")
-    skus = dimension_view(dims, "dim_sku_info", DIMENSIONS["dim_sku_info"])
-    spus = dimension_view(dims, "dim_spu_info", DIMENSIONS["dim_spu_info"])
-    brands = dimension_view(dims, "dim_base_trademark", DIMENSIONS["dim_base_trademark"])
-    cats = dimension_view(dims, "dim_base_category3", DIMENSIONS["dim_base_category3"])
-
     df = _lookup(base, provinces, "province_id",
                  {"name": "province_name", "area_code": "province_area_code",
-                  "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"},
-                 "hit_province", small=True)
-    df = _lookup(df, users, "user_id", {"gender": "user_gender", "user_age": "user_age"},
-                 "hit_user")
-    df = df.withColumnRenamed("sku_name", "__line_sku_name")
-    df = _lookup(df, skus, "sku_id", {"spu_id": "spu_id", "tm_id": "tm_id",
-                                      "category3_id": "category3_id", "sku_name": "__dim_sku_name"},
-                 "hit_sku")
-    df = df.withColumn("sku_name", F.when(F.col("hit_sku"), F.col("__dim_sku_name"))
-                       .otherwise(F.col("__line_sku_name"))).drop("__line_sku_name",
-                                                                    "__dim_sku_name")
-    df = _lookup(df, spus, "spu_id", {"spu_name": "spu_name"}, "hit_spu")
-    df = _lookup(df, brands, "tm_id", {"tm_name": "tm_name"}, "hit_brand")
-    df = _lookup(df, cats, "category3_id", {"name": "category3_name"}, "hit_category3")
-    return df
+                  "iso_code": "province_iso_code", "iso_3166_2": "province_3166_2_code"}, "hit_province")
+    df = _lookup(df, users, "user_id", {"gender": "user_gender", "user_age": "user_age"}, "hit_user")
+    flags = ["hit_spu", "hit_brand", "hit_category3"]
+    names = {c: c for c in ("spu_id", "tm_id", "category3_id", "spu_name", "tm_name", "category3_name", *flags)}
+    df = _lookup(df, product_dimension(dims), "sku_id", {"sku_name": "__dim_sku_name", **names}, "hit_sku")
+    return (df.withColumn("sku_name", F.when(F.col("hit_sku"), F.col("__dim_sku_name")).otherwise(F.col("sku_name")))
+            .withColumns({f: F.coalesce(F.col(f), F.lit(False)) for f in flags}).drop("__dim_sku_name"))
 
 
 def payment_wide_pairs(payments: DataFrame, order_wide: DataFrame,

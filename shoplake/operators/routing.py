@@ -3,8 +3,8 @@ tables.
 
 The rule table is itself a change log (``route_rules``).  Its current state
 is one row per (source table, operation type); it is a small configuration
-table bounded by the number of source tables times three operations, so it
-is the one input that is broadcast unconditionally.
+table bounded by the number of source tables times three operations, so
+Spark broadcasts it.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def attach_rules(envelopes: DataFrame, rules: DataFrame) -> DataFrame:
     """Drop deletes and attach the one rule matching (table_name, type),
     exactly; ``data`` is the after image cut to the rule's columns."""
     changes = envelopes.where(~F.col("type").eqNullSafe("delete"))
-    r = F.broadcast(rules.select(
+    r = rules.select(
         F.col("source_table").alias("__st"), F.col("operate_type").alias("__ot"),
-        "sink_type", "sink_table", "sink_columns"))
+        "sink_type", "sink_table", "sink_columns")
     routed = changes.join(r, (F.col("table_name") == F.col("__st"))
                           & (F.col("type") == F.col("__ot")), "left")
     return (routed.withColumn("data", keep_listed_keys("after", "sink_columns"))

@@ -24,8 +24,8 @@ def daily_gmv(product_stats: DataFrame, day: int) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order, n: int) -> DataFrame:
-    w = Window.orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    """The first ``n`` rows with their rank; only they reach the window."""
+    return df.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def top_brands(product_stats: DataFrame, day: int, n: int = 5) -> DataFrame:

@@ -50,11 +50,11 @@ class Layers:
     def _stored(self, name: str) -> bool:
         return self.store if isinstance(self.store, bool) else name in self.store
 
-    def _once(self, name: str, build) -> DataFrame:
+    def _once(self, name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
         if name not in self._done:
             df = build()
             if self._stored(name):
-                df = config.stored(df, name)
+                df = config.stored(df, name, partition_by)
             self._done[name] = df
         return self._done[name]
 
@@ -69,13 +69,15 @@ class Layers:
     def schemas(self) -> DataFrame:
         return routing.dimension_schemas(self.rule_changes())
 
-    def raw_envelopes(self) -> DataFrame:
-        """Envelopes of both change logs, decoded on demand (not stored)."""
-        return normalize_changes(tables.change_tables(self.spark, self.base), SHOP_DATABASES)
+    def raw_envelopes(self, *names: str) -> DataFrame:
+        """Envelopes of both change logs, or of the tables ``names`` only,
+        decoded on demand (not stored)."""
+        return normalize_changes(tables.change_tables(self.spark, self.base), SHOP_DATABASES, names or None)
 
     def envelopes(self) -> DataFrame:
-        """Envelopes of both change logs, one per change_id, stored once."""
-        return self._once("envelopes", self.raw_envelopes)
+        """Envelopes of both change logs, one per change_id, stored once by
+        table."""
+        return self._once("envelopes", self.raw_envelopes, ("table_name",))
 
     def routed(self) -> DataFrame:
         return routing.attach_rules(self.envelopes(), self.rules())
@@ -83,13 +85,15 @@ class Layers:
     def dimensions(self) -> DataFrame:
         """Current-value dimension rows ``dim_table, id, attrs``, stored once."""
         return self._once("dimensions", lambda: dim_ops.upsert_dimensions(
-            routing.dimension_changes(self.routed()), self.schemas()))
+            routing.dimension_changes(self.routed()), self.schemas()), ("dim_table",))
 
     def dimension(self, table: str) -> DataFrame:
         return dim_ops.dimension_view(self.dimensions(), table, order_ops.DIMENSIONS[table])
 
     def inserts(self, table: str) -> DataFrame:
-        return insert_images(self.envelopes(), table)
+        """Insert images of one table; its records are picked out before they
+        are decoded, or read from its part of the stored envelopes."""
+        return insert_images(self.envelopes() if self._stored("envelopes") else self.raw_envelopes(table), table)
 
     def orders(self) -> DataFrame:
         return order_ops.orders_from_images(self.inserts("order_info"))
@@ -148,5 +152,11 @@ class Layers:
     def pages(self) -> DataFrame:
         return log_ops.page_logs(self.repaired_logs())
 
+    def search_terms(self) -> DataFrame:
+        """Search phrases, stored once: few rows, which splitting reads more
+        than once.  They don't need the repaired flag."""
+        return self._once("search_terms", lambda: log_ops.search_terms(
+            log_ops.page_logs(log_ops.valid_logs(self.parsed_logs()))))
+
     def words(self) -> DataFrame:
         return tables.read_table(self.spark, self.base, tables.WORD_DICT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake import config
 from shoplake.functions.times import window_end_millis
 from shoplake.operators import keywords as kw
 from shoplake.operators import logs as log_ops
@@ -67,9 +68,8 @@ def search_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def search_keywords(spark: SparkSession, base: str) -> DataFrame:
     """Keywords of each search phrase, with their occurrence counts."""
-    layers = common.Layers(spark, base, store=False)
-    terms = log_ops.search_terms(layers.pages())
-    return kw.keyword_counts(terms, "full_word", layers.words(), ["line_id"])
+    layers = common.Layers(spark, base)
+    return kw.keyword_counts(layers.search_terms(), "full_word", layers.words(), ["line_id"])
 
 
 def daily_visits(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +104,8 @@ def late_log_rows(spark: SparkSession, base: str, delay_ms: int = 11_000,
                   size_ms: int = 10_000) -> DataFrame:
     """Valid logs that an event-time window of ``size_ms`` with a bounded
     ``delay_ms`` would drop as late, given arrival order."""
-    valid = log_ops.valid_logs(common.Layers(spark, base).parsed_logs()).select("line_id", "received_at", "ts")
+    valid = config.stored(log_ops.valid_logs(common.Layers(spark, base).parsed_logs())
+                          .select("line_id", "received_at", "ts"), "arrivals")
     marked = with_arrival_watermark(valid, delay_ms)
     end = window_end_millis(F.col("ts"), size_ms)
     return (marked.withColumn("window_end", end)

@@ -150,7 +150,7 @@ def device_activity_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_daily_top(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The day's most searched keywords, ranked."""
-    words = stat_plans.keyword_occurrences(common.Layers(spark, base, store=False))
+    words = stat_plans.keyword_occurrences(common.Layers(spark, base))
     agg = words.groupBy(day_of_millis("ts").alias("day"), F.col("word").alias("keyword")) \
         .agg(F.sum("ct").cast("long").alias("ct"))
     w = Window.partitionBy("day").orderBy(F.col("ct").desc(), F.col("keyword").asc())

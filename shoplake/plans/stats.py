@@ -41,14 +41,18 @@ def day_window_range(day: int, size_ms: int) -> tuple[int, int]:
 
 
 def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
-                     ts_range: tuple[int, int] | None = None) -> DataFrame:
-    """The seven event sources of product statistics, pre-aggregated per
-    (window, sku_id).  ``ts_range`` keeps only events in ``[lo, hi)``; the
-    filter is applied to every source before any shuffle."""
+                     ts_range: tuple[int, int] | None = None, orders_only: bool = False) -> DataFrame:
+    """The seven event sources of product statistics, or only the orders,
+    pre-aggregated per (window, sku_id).  ``ts_range`` keeps only events in
+    ``[lo, hi)``; the filter is applied to every source before any shuffle."""
     def within(df):
         if ts_range is None:
             return df
         return df.where((F.col("ts") >= F.lit(ts_range[0])) & (F.col("ts") < F.lit(ts_range[1])))
+    orders = layers.order_facts().select(
+        "sku_id", "sku_num", "order_price", "order_id", F.unix_millis("order_ts").alias("ts"))
+    if orders_only:
+        return stats.product_measures(size_ms, orders=within(orders))
     pages = within(layers.pages())
     sku = log_ops.sku_item().alias("sku_id")
     displays = (log_ops.display_logs(pages).where(F.col("item_type") == "sku_id")
@@ -62,8 +66,6 @@ def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
     refunds = layers.event_images("order_refund_info",
                                   {"sku_id": "bigint", "order_id": "bigint",
                                    "refund_amount": "decimal(16,2)", "create_time": "string"})
-    orders = layers.order_facts().select(
-        "sku_id", "sku_num", "order_price", "order_id", F.unix_millis("order_ts").alias("ts"))
     payments = layers.payment_pairs().select(
         "sku_id", "order_price", F.col("p_order_id").alias("order_id"),
         F.unix_millis("payment_ts").alias("ts"))
@@ -74,8 +76,8 @@ def product_measures(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
 
 
 def product_stats_of(layers: common.Layers, size_ms: int = PRODUCT_WINDOW_MS,
-                     ts_range: tuple[int, int] | None = None) -> DataFrame:
-    return stats.product_stats(product_measures(layers, size_ms, ts_range), size_ms,
+                     ts_range: tuple[int, int] | None = None, orders_only: bool = False) -> DataFrame:
+    return stats.product_stats(product_measures(layers, size_ms, ts_range, orders_only), size_ms,
                                layers.dimension("dim_sku_info"), layers.dimension("dim_spu_info"),
                                layers.dimension("dim_base_trademark"),
                                layers.dimension("dim_base_category3"))
@@ -97,31 +99,33 @@ def province_stats(spark: SparkSession, base: str, size_ms: int = PROVINCE_WINDO
         F.col("area_code").alias("province_area_code"),
         F.col("iso_code").alias("province_iso_code"),
         F.col("iso_3166_2").alias("province_3166_2_code"))
-    rows = layers.order_facts().join(F.broadcast(provinces), "province_id", "left")
+    rows = layers.order_facts().join(provinces, "province_id", "left")
     return stats.province_stats(rows, size_ms)
 
 
 def keyword_occurrences(layers: common.Layers) -> DataFrame:
     """Search keywords per search line, with the line's ts and counts."""
-    terms = log_ops.search_terms(layers.pages())
-    return kw.keyword_counts(terms, "full_word", layers.words(), ["line_id", "ts"])
+    return kw.keyword_counts(layers.search_terms(), "full_word", layers.words(), ["line_id", "ts"])
 
 
 def keyword_stats(spark: SparkSession, base: str, size_ms: int = KEYWORD_WINDOW_MS) -> DataFrame:
     """Keyword statistics per tumbling window."""
-    return stats.keyword_stats(keyword_occurrences(common.Layers(spark, base, store=False)), size_ms)
+    return stats.keyword_stats(keyword_occurrences(common.Layers(spark, base)), size_ms)
 
 
-def day_product_stats(spark: SparkSession, base: str, day: int,
-                      size_ms: int = PRODUCT_WINDOW_MS) -> DataFrame:
+def day_product_stats(spark: SparkSession, base: str, day: int, size_ms: int = PRODUCT_WINDOW_MS,
+                      orders_only: bool = False) -> DataFrame:
     """Product statistics of the windows that start on one day only: every
-    event source is cut to those windows' time range before aggregation."""
-    return product_stats_of(common.Layers(spark, base), size_ms, day_window_range(day, size_ms))
+    event source is cut to those windows' time range before aggregation.
+    ``orders_only`` leaves out the products without orders and all measures
+    but those of orders."""
+    layers = common.Layers(spark, base, store={"envelopes", "dimensions"} if orders_only else True)
+    return product_stats_of(layers, size_ms, day_window_range(day, size_ms), orders_only)
 
 
 def daily_gmv(spark: SparkSession, base: str, day: int = common.SERVING_DAY) -> DataFrame:
     """Serving query: total order amount of one day."""
-    return serving.daily_gmv(day_product_stats(spark, base, day), day)
+    return serving.daily_gmv(day_product_stats(spark, base, day, orders_only=True), day)
 
 
 def top_brands(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
@@ -132,9 +136,9 @@ def top_brands(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n:
 def top_categories(spark: SparkSession, base: str, day: int = common.SERVING_DAY,
                    n: int = 5) -> DataFrame:
     """Serving query: the day's top leaf categories by order amount."""
-    return serving.top_categories(day_product_stats(spark, base, day), day, n)
+    return serving.top_categories(day_product_stats(spark, base, day, orders_only=True), day, n)
 
 
 def top_spus(spark: SparkSession, base: str, day: int = common.SERVING_DAY, n: int = 5) -> DataFrame:
     """Serving query: the day's top SPUs by order amount, with order counts."""
-    return serving.top_spus(day_product_stats(spark, base, day), day, n)
+    return serving.top_spus(day_product_stats(spark, base, day, orders_only=True), day, n)

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from shoplake.functions import exact_json
 from shoplake.functions.maps import drop_null_values
-from shoplake.sources.parallelism import spread
 
 # Operation codes of the capture connector and the envelope type they give:
 # create and snapshot read are inserts.
@@ -28,9 +27,9 @@ OPERATION_TYPES = {"c": "insert", "r": "insert", "u": "update", "d": "delete"}
 
 ENVELOPE_COLUMNS = ["change_id", "database", "table_name", "type", "before", "after"]
 
-# A JSON number with a fraction or an exponent.  The JVM decoder reads such
-# numbers through doubles, so records holding one take the exact path.
-_FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+|[eE])"
+# A JSON number with a fraction or an exponent, or a negative zero.  The JVM
+# decoder rewrites such numbers, so records holding one take the exact path.
+_FRACTIONAL_NUMBER = r"[:\[,]\s*-?[0-9]+(\.[0-9]+|[eE])|[:\[,]\s*-0"
 
 _IMAGE_MAP = T.MapType(T.StringType(), T.StringType())
 _IMAGES_TYPE = T.StructType([T.StructField("before", _IMAGE_MAP), T.StructField("after", _IMAGE_MAP)])
@@ -50,15 +49,15 @@ def _image(name: str):
 
 
 def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",),
-                      dedupe: bool = True, spread_input: bool = True) -> DataFrame:
+                      tables: Iterable[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Raw change records (``change_id, topic, value``) to envelopes.
 
     Keeps records whose topic has at least three dot-separated parts and
-    whose second part is one of ``databases`` (all when ``None``), and whose
-    value is a JSON object with a known operation code.  Records redelivered
+    whose second and third parts are among ``databases`` and ``tables`` (all
+    when ``None``), and whose value is a JSON object with a known operation code.  Records redelivered
     with the same ``change_id`` become one envelope (deduplicated on the raw
-    record, before decoding).  ``spread_input=False`` leaves the input's
-    partitioning alone (a micro-batch already deduplicated upstream).
+    record, before decoding), unless ``dedupe`` is off because the input is
+    deduplicated already.
 
     Columns: change_id, database, table_name, type, before, after, op.
     """
@@ -67,13 +66,13 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     df = df.where(F.size(parts) >= 3)
     if databases is not None:
         df = df.where(parts.getItem(1).isin(list(databases)))
+    if tables is not None:
+        df = df.where(parts.getItem(2).isin(list(tables)))
     if dedupe:
         df = df.dropDuplicates(["change_id"])
-    elif spread_input:
-        df = spread(df)
     decoded = df.select(
         "change_id", parts.getItem(1).alias("database"), parts.getItem(2).alias("table_name"),
-        "value", F.inline(F.array(F.struct(F.from_json("value", CHANGE_SCHEMA).alias("__j")))))
+        "value", F.inline(F.array(F.struct(exact_json.one_object("value", CHANGE_SCHEMA).alias("__j")))))
     type_map = F.create_map(*[F.lit(x) for kv in OPERATION_TYPES.items() for x in kv])
     known = (decoded.withColumn("op", F.col("__j.op"))
              .where(F.col("op").isin(list(OPERATION_TYPES)))

@@ -12,10 +12,11 @@ def test_dirty_lines(spark, tables_dir):
     # deliberately broken log lines, made up for this test
     lines = ["{bad", "", "[1]", '{"ts":1}', "   ", "null", '{"common":{"mid":"m"},"ts":"5"}',
              '{"common":{"mid":7},"ts":5}', '{"common":{"mid":"m"},"ts":1.5}',
-             log_line("m", at(1), page_id="home")]
+             '{"common":{"mid":"m"},"ts":5} and more', '{"common":{"mid":"m"},"ts":5},{"common":{"mid":"m"},"ts":5}',
+             '{"common":{"mid":"m"},"ts":5}{}', "{'common':{'mid':'m'},'ts':5}", log_line("m", at(1), page_id="home")]
     write_logs(spark, tables_dir, lines)
-    assert _ids(logs.dirty_logs(spark, tables_dir)) == list(range(1, 10))
-    assert _ids(logs.clean_logs(spark, tables_dir)) == [10]
+    assert _ids(logs.dirty_logs(spark, tables_dir)) == list(range(1, 14))
+    assert _ids(logs.clean_logs(spark, tables_dir)) == [14]
 
 
 def test_split_start_page_display(spark, tables_dir):
@@ -139,3 +140,22 @@ def test_visitor_stats_laws(spark, tables_dir):
     assert total == {"uv_ct": 2, "pv_ct": 4, "sv_ct": 3, "uj_ct": 2, "dur_sum": 157}
     first = [r for r in rows if r.stt == "2026-03-02 00:00:00" and r.is_new == "1"][0]
     assert (first.edt, first.pv_ct, first.ts) == ("2026-03-02 00:00:10", 1, at(0))
+
+
+def test_a_busy_device_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from shoplake.operators import logs as log_ops
+    rows = spark.range(20_000).select(F.col("id").alias("line_id"), F.lit("m").alias("mid"), F.col("id").alias("ts"),
+                                      F.lit("1").alias("is_new_raw"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        repaired = log_ops.repair_new_flag(rows)
+        sizes = [r["count"] for r in repaired.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 1 and max(sizes) < 0.5 * sum(sizes)
+        assert repaired.where("is_new = '1'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
