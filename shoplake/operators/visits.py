@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import day_of_millis
@@ -52,3 +52,38 @@ def bounces(pages: DataFrame, timeout_ms: int = 10_000,
     """Bounced entry pages: ``line_id, mid, ts, reason`` and the page's other
     columns."""
     return classify_bounces(pages, timeout_ms, bucket_ms).where(F.col("bounce"))
+
+
+def with_last_mark(pages: DataFrame, marked: F.Column, bucket_ms: int = NEXT_PAGE_BUCKET_MS) -> DataFrame:
+    """Add ``mark``, the ``(ts, line_id)`` of the device's last marked page up
+    to and including each page; null before the first one.
+
+    A device's pages are cut into time buckets, so a busy device is spread over
+    many tasks.  Only one row per device and bucket is looked at in order.
+    """
+    place = F.struct("ts", "line_id")
+    rows = pages.withColumn("__bucket", F.floor(F.col("ts") / bucket_ms)).withColumn("__at", F.when(marked, place))
+    inside = (Window.partitionBy("mid", "__bucket").orderBy("ts", "line_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ahead = Window.partitionBy("mid").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("mid", "__bucket").agg(F.max("__at").alias("__last"))
+               .withColumn("__carried", F.max("__last").over(ahead)).drop("__last"))
+    return (rows.withColumn("__inside", F.max("__at").over(inside)).join(carried, ["mid", "__bucket"])
+            .withColumn("mark", F.coalesce("__inside", "__carried"))
+            .drop("__bucket", "__at", "__inside", "__carried"))
+
+
+def visit_sessions(pages: DataFrame) -> DataFrame:
+    """One row per visit: a device's pages from an entry page up to its next
+    one.  Pages before a device's first entry form a visit of their own."""
+    order = F.struct("ts", "line_id")
+    steps = F.array_sort(F.collect_list(F.struct("ts", "line_id", "page_id")))
+    first = F.min(F.struct("ts", "line_id", "ch"))
+    return (with_last_mark(pages, is_entry()).groupBy("mid", "mark").agg(
+        first.alias("first"), F.max_by("uid", F.when(F.col("uid").isNotNull(), order)).alias("uid"),
+        F.max("ts").alias("end_ts"), F.count("*").alias("pages"),
+        F.sum(F.coalesce("during_time", F.lit(0))).cast("long").alias("dur_sum"),
+        steps.alias("steps"), F.coalesce(F.max(F.col("page_id") == "payment"), F.lit(False)).alias("paid"))
+        .select(F.col("first.line_id").alias("visit_id"), "mid", "uid", F.col("first.ch").alias("ch"),
+                F.col("first.ts").alias("start_ts"), "end_ts", "pages", "dur_sum",
+                F.col("steps.page_id").alias("path"), "paid"))

@@ -49,7 +49,8 @@ def _image(name: str):
 
 
 def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",),
-                      tables: Iterable[str] | None = None, dedupe: bool = True) -> DataFrame:
+                      tables: Iterable[str] | None = None, dedupe: bool = True,
+                      more: Iterable[str] = ()) -> DataFrame:
     """Raw change records (``change_id, topic, value``) to envelopes.
 
     Keeps records whose topic has at least three dot-separated parts and
@@ -59,10 +60,11 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     record, before decoding), unless ``dedupe`` is off because the input is
     deduplicated already.
 
-    Columns: change_id, database, table_name, type, before, after, op.
+    Columns: change_id, database, table_name, type, before, after, op, and the
+    input's columns ``more``.
     """
     parts = F.split(F.col("topic"), r"\.", -1)
-    df = raw.select("change_id", "topic", "value")
+    df = raw.select("change_id", "topic", "value", *more)
     df = df.where(F.size(parts) >= 3)
     if databases is not None:
         df = df.where(parts.getItem(1).isin(list(databases)))
@@ -71,19 +73,19 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     if dedupe:
         df = df.dropDuplicates(["change_id"])
     decoded = df.select(
-        "change_id", parts.getItem(1).alias("database"), parts.getItem(2).alias("table_name"),
+        "change_id", *more, parts.getItem(1).alias("database"), parts.getItem(2).alias("table_name"),
         "value", F.inline(F.array(F.struct(exact_json.one_object("value", CHANGE_SCHEMA).alias("__j")))))
     type_map = F.create_map(*[F.lit(x) for kv in OPERATION_TYPES.items() for x in kv])
     known = (decoded.withColumn("op", F.col("__j.op"))
              .where(F.col("op").isin(list(OPERATION_TYPES)))
              .withColumn("type", F.try_element_at(type_map, F.col("op"))))
-    cols = ["change_id", "database", "table_name", "type", "before", "after", "op"]
+    cols = ["change_id", "database", "table_name", "type", "before", "after", "op", *more]
     exact = F.col("value").rlike(_FRACTIONAL_NUMBER)
     common_path = known.where(~exact).select(
-        "change_id", "database", "table_name", "type",
+        "change_id", *more, "database", "table_name", "type",
         _image("before").alias("before"), _image("after").alias("after"), "op")
     exact_path = (known.where(exact).withColumn("__img", _exact_images("value"))
-                  .select("change_id", "database", "table_name", "type",
+                  .select("change_id", *more, "database", "table_name", "type",
                           F.col("__img.before").alias("before"),
                           F.col("__img.after").alias("after"), "op"))
     return common_path.select(*cols).unionByName(exact_path.select(*cols))
