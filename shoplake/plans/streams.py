@@ -5,6 +5,9 @@ Each function starts the Structured Streaming form of a job on the table
 it consume everything, closes the groups still open, and returns the job's
 output table.  The same job objects run continuously with a processing-time
 trigger in production.
+
+``folder`` keeps a job's state and outputs: called again with the same folder,
+a job goes on with what has arrived since.  Without it, each call starts anew.
 """
 
 from __future__ import annotations
@@ -22,64 +25,65 @@ from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
 
 
-def _log_job(spark: SparkSession, base: str, name: str, outputs, with_words: bool = False):
+def _log_job(spark: SparkSession, base: str, folder: str | None, outputs, with_words: bool = False):
     config.prepare(spark)
     words = tables.read_table(spark, base, tables.WORD_DICT) if with_words else None
-    job = LogStreamJob(spark, config.new_run_dir(spark, name), words=words, outputs=outputs)
+    job = LogStreamJob(spark, folder or config.new_run_dir(spark, "stream"), words=words, outputs=outputs)
     job.run_to_end(table_stream(spark, base, tables.LOG_LINES))
     return job
 
 
-def stream_clean_logs(spark: SparkSession, base: str) -> DataFrame:
+def stream_clean_logs(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming log cleaning: page logs with the new-visitor flag repaired
     in arrival order."""
-    job = _log_job(spark, base, "stream_clean_logs", outputs=())
+    job = _log_job(spark, base, folder, outputs=())
     return job.output("page").select(*log_ops.PAGE_COLUMNS)
 
 
-def stream_daily_visits(spark: SparkSession, base: str) -> DataFrame:
+def stream_daily_visits(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming daily unique visitors with an 11-second event-time delay."""
-    job = _log_job(spark, base, "stream_daily_visits", outputs=("visits",))
+    job = _log_job(spark, base, folder, outputs=("visits",))
     return job.output("visits").select(*visits.VISIT_COLUMNS)
 
 
-def stream_bounces(spark: SparkSession, base: str) -> DataFrame:
+def stream_bounces(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming bounce detection with a 1-second delay and 10-second timeout."""
-    job = _log_job(spark, base, "stream_bounces", outputs=("bounces",))
+    job = _log_job(spark, base, folder, outputs=("bounces",))
     return job.output("bounces").select("line_id", "mid", "ts", "reason")
 
 
-def stream_visitor_stats(spark: SparkSession, base: str) -> DataFrame:
+def stream_visitor_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming visitor statistics over 10-second windows, 11-second delay."""
-    job = _log_job(spark, base, "stream_visitor_stats", outputs=("visitor_stats",))
+    job = _log_job(spark, base, folder, outputs=("visitor_stats",))
     return job.output("visitor_stats")
 
 
-def stream_keyword_stats(spark: SparkSession, base: str) -> DataFrame:
+def stream_keyword_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming keyword statistics over 10-second windows, 1-second delay."""
-    job = _log_job(spark, base, "stream_keyword_stats", outputs=("keyword_stats",),
+    job = _log_job(spark, base, folder, outputs=("keyword_stats",),
                    with_words=True)
     return job.output("keyword_stats")
 
 
-def _change_job(spark: SparkSession, base: str, name: str) -> ChangeStreamJob:
+def _change_job(spark: SparkSession, base: str, folder: str | None, with_orders: bool = True) -> ChangeStreamJob:
     config.prepare(spark)
-    job = ChangeStreamJob(spark, config.new_run_dir(spark, name), base, AS_OF)
+    job = ChangeStreamJob(spark, folder or config.new_run_dir(spark, "stream"), base, AS_OF,
+                          with_orders=with_orders)
     source = (table_stream(spark, base, tables.DB_CHANGES)
               .unionByName(table_stream(spark, base, tables.CATALOG_CHANGES)))
     job.run_to_end(source)
     return job
 
 
-def stream_route_changes(spark: SparkSession, base: str) -> DataFrame:
+def stream_route_changes(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming routing with a rule table re-read for every micro-batch."""
-    job = _change_job(spark, base, "stream_route_changes")
+    job = _change_job(spark, base, folder, with_orders=False)
     return job.output("facts").select("change_id", "sink_table", "type", "data")
 
 
-def stream_upsert_dimensions(spark: SparkSession, base: str) -> DataFrame:
+def stream_upsert_dimensions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming dimension maintenance: the latest complete snapshot."""
-    job = _change_job(spark, base, "stream_upsert_dimensions")
+    job = _change_job(spark, base, folder, with_orders=False)
     return job.current_dimensions().select("dim_table", "id", "attrs")
 
 
@@ -90,26 +94,26 @@ STREAM_PAYMENT_WIDE_COLUMNS = ["payment_id", "detail_id", "order_id", "user_id",
                                "payment_create_time", "order_create_time", "order_price"]
 
 
-def stream_order_wide(spark: SparkSession, base: str) -> DataFrame:
+def stream_order_wide(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming order-wide rows (the job writes every order-wide column;
     this returns the key and headline columns)."""
-    job = _change_job(spark, base, "stream_order_wide")
+    job = _change_job(spark, base, folder)
     return job.output("order_wide").select(*STREAM_ORDER_WIDE_COLUMNS)
 
 
-def stream_payment_wide(spark: SparkSession, base: str) -> DataFrame:
+def stream_payment_wide(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming payment-wide rows (headline columns of the full rows)."""
-    job = _change_job(spark, base, "stream_payment_wide")
+    job = _change_job(spark, base, folder)
     return job.output("payment_wide").select(*STREAM_PAYMENT_WIDE_COLUMNS)
 
 
-def stream_province_stats(spark: SparkSession, base: str) -> DataFrame:
+def stream_province_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming province statistics over 10-second windows, 1-second delay."""
-    job = _change_job(spark, base, "stream_province_stats")
+    job = _change_job(spark, base, folder)
     return job.output("province_stats")
 
 
-def stream_product_stats(spark: SparkSession, base: str, size_ms: int = 100_000) -> DataFrame:
+def stream_product_stats(spark: SparkSession, base: str, folder: str | None = None, size_ms: int = 100_000) -> DataFrame:
     """Streaming product statistics over 100-second windows: the log stream
     supplies displays and detail-page clicks, the change stream supplies
     favourites, carts, comments and refunds (its envelopes) and the
@@ -123,8 +127,8 @@ def stream_product_stats(spark: SparkSession, base: str, size_ms: int = 100_000)
     from shoplake.operators.orders import DIMENSIONS, typed_image
     from shoplake.sources.changes import insert_images
 
-    logs = _log_job(spark, base, "stream_product_stats_logs", outputs=())
-    changes = _change_job(spark, base, "stream_product_stats_changes")
+    logs = _log_job(spark, base, folder and f"{folder}/logs", outputs=())
+    changes = _change_job(spark, base, folder and f"{folder}/changes")
     pages, shown = logs.output("page"), logs.output("display")
     sku = log_ops.sku_item().alias("sku_id")
     displays = shown.where(F.col("item_type") == "sku_id").select(sku, "ts")

@@ -65,7 +65,9 @@ class ChangeStreamJob:
 
     def __init__(self, spark: SparkSession, root: str, rules_base: str, as_of,
                  province_size_ms: int = 10_000, province_delay_ms: int = 1_000,
-                 dim_buckets: int = 64):
+                 dim_buckets: int = 64, with_orders: bool = True):
+        """``with_orders`` off leaves out the order and payment joins and the
+        province statistics."""
         self.spark = config.prepare(spark)
         self.root = root
         self.rules_base = rules_base
@@ -80,6 +82,7 @@ class ChangeStreamJob:
         self.dims = BatchTable(spark, root, "dimensions")
         self.manifest = BatchTable(spark, root, "state/dim_manifest")
         self.dim_buckets = dim_buckets
+        self.with_orders = with_orders
         self.envelopes = BatchTable(spark, root, "envelopes")
         self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
@@ -194,7 +197,8 @@ class ChangeStreamJob:
         facts = routing.fact_changes(routed).withColumn("payload", F.to_json("data"))
         self.out["facts"].write(b, facts, partition_by=["sink_table"])
         self.out["unrouted"].write(b, routing.unrouted_changes(routed))
-        self._orders(env, dims, b)
+        if self.with_orders:
+            self._orders(env, dims, b)
 
     def _orders(self, env: DataFrame, dims: DataFrame, b: int) -> None:
         prev = last_value(self.clock, b, ["order_max", "line_max", "pay_max", "wide_max",

@@ -157,3 +157,16 @@ def test_replayed_changes_keep_their_rules(spark, tmp_path):
     assert [(r.dim_table, r.attrs["tm_name"]) for r in again.current_dimensions().collect()] == [
         ("dim_base_trademark", "a")]
     assert {r.dim_table for r in again.dimension_tables.read().collect()} == {"dim_sku_info", "dim_base_trademark"}
+
+
+def test_stream_called_again_goes_on_in_its_folder(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shoplake.plans import streams
+    base, folder = str(tmp_path), str(tmp_path / "job")
+    rows = spark.createDataFrame([(1, log_line("m", at(1), page_id="home")), (2, log_line("m", at(2), page_id="cart"))],
+                                 "line_id long, line string").withColumn("received_at", F.timestamp_seconds("line_id"))
+    rows.where("line_id = 1").write.parquet(f"{base}/log_lines.parquet")
+    assert [r.line_id for r in streams.stream_clean_logs(spark, base, folder).collect()] == [1]
+    rows.where("line_id = 2").write.mode("append").parquet(f"{base}/log_lines.parquet")
+    assert sorted(r.line_id for r in streams.stream_clean_logs(spark, base, folder).collect()) == [1, 2]
