@@ -170,3 +170,15 @@ def test_stream_called_again_goes_on_in_its_folder(spark, tmp_path):
     assert [r.line_id for r in streams.stream_clean_logs(spark, base, folder).collect()] == [1]
     rows.where("line_id = 2").write.mode("append").parquet(f"{base}/log_lines.parquet")
     assert sorted(r.line_id for r in streams.stream_clean_logs(spark, base, folder).collect()) == [1, 2]
+
+
+def test_streams_report_late_rows(spark, tmp_path):
+    # arrivals at event times 30, 18.5, 1 and 29.5 seconds: one is late for every job, one only for short delays
+    write_logs(spark, str(tmp_path), [log_line("m", at(t), page_id="home") for t in (30, 18.5, 1, 29.5)])
+    job = LogStreamJob(spark, str(tmp_path / "job"), outputs=())
+    rows = spark.read.parquet(f"{tmp_path}/log_lines.parquet")
+    job.process(rows.where("line_id <= 2"), 0)
+    job.process(rows.where("line_id > 2"), 1)
+    job.process(rows.where("line_id > 2"), 1)  # a replay does not count twice
+    found = job.output("late").groupBy("day").sum().collect()
+    assert [tuple(r)[1:] for r in found] == [(4, 2, 2, 1, 2)]
