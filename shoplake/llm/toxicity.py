@@ -34,7 +34,10 @@ from shoplake.llm.frames import without
 
 LETTERS = 3  # length of the shared subsequences
 GAP = 0.7  # factor per letter that a subsequence spans
+SPAN = 5  # letters that it spans at most
 POWER = 8  # of the likeness
+LEAST = 0.4  # a smaller likeness is next to nothing at that power, and counts as none
+GROUPS = 12  # of landmarks that start alike
 LONGEST = 24  # longer words are cut into overlapping pieces of this size
 BLOCK = 4096  # words looked up at once
 KNOWN_WORDS = 1_000_000  # words whose values a task remembers
@@ -48,7 +51,8 @@ def spans(length: int) -> tuple[tuple[int, int, int, float], ...]:
     """Places of all subsequences of a word, with their weights.  The weights
     of a word's subsequences have length 1, so a word without repetitions has
     likeness 1 to itself."""
-    places = [(i, j, k, GAP ** (k - i + 1)) for i, j, k in combinations(range(length), LETTERS)]
+    places = [(i, j, k, GAP ** (k - i + 1)) for i, j, k in combinations(range(length), LETTERS)
+              if k - i < SPAN]
     norm = math.sqrt(sum(w * w for *_, w in places))
     return tuple((i, j, k, w / norm) for i, j, k, w in places)
 
@@ -69,6 +73,8 @@ class Subsequences:
             code = self.codes([mark])[0].tolist()
             for i, j, k, weight in spans(len(mark)):
                 self.table[(code[i] * self.base + code[j]) * self.base + code[k], column] += weight
+        groups = np.array_split(np.argsort(landmarks), min(GROUPS, len(landmarks)))
+        self.most = np.stack([self.table[:, g].max(axis=1) for g in groups], axis=1)
 
     def codes(self, words: list[str]) -> np.ndarray:
         """Numbers of the letters of words of one length; 0 for letters that no
@@ -78,26 +84,31 @@ class Subsequences:
         return np.where(self.letters[at] == points, at + 1, 0)
 
     def likeness(self, words: list[str]) -> np.ndarray:
-        """One row per word, from 0 to 1.  A word longer than ``LONGEST`` letters counts by
-        its most alike piece."""
-        pieces, owners = [], []
-        for i, word in enumerate(words):
-            for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
-                pieces.append(word[at:at + LONGEST])
-                owners.append(i)
-        out = np.zeros((len(words), self.table.shape[1]), np.float32)
+        """One row per word, from 0 to 1.  A word longer than ``LONGEST``
+        letters counts by its most alike piece."""
+        pieces, starts = [], []
+        for word in words:
+            starts.append(len(pieces))
+            pieces += [word[at:at + LONGEST] for at in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2)]
+        out = np.zeros((len(pieces), self.table.shape[1]), np.float32)
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
-        for length, group in groupby(order, key=lambda i: len(pieces[i])):
-            rows = list(group)
+        for _, group in groupby(order, key=lambda i: len(pieces[i])):
+            rows = np.array(list(group))
             for at in range(0, len(rows), BLOCK):
                 part = rows[at:at + BLOCK]
-                values = np.zeros((len(part), self.table.shape[1]), np.float32)
-                if length >= LETTERS:
-                    code = self.codes([pieces[i] for i in part]).T.copy()
-                    for i, j, k, weight in spans(length):
-                        values += np.float32(weight) * self.table[(code[i] * self.base + code[j]) * self.base + code[k]]
-                np.maximum.at(out, [owners[i] for i in part], values)
-        return np.minimum(out, 1.0) ** POWER
+                code = self.codes([pieces[i] for i in part]).T.copy()
+                # Few words come near any landmark: bounds for groups of them rule out the others.
+                near = np.flatnonzero(self.sums(code, self.most).max(axis=1) >= LEAST)
+                out[part[near]] = self.sums(code[:, near], self.table)
+        out = np.where(out < LEAST, 0, np.minimum(out, 1.0) ** POWER)
+        return np.maximum.reduceat(out, starts)
+
+    def sums(self, code: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Weighted sums of the table's rows over each word's subsequences."""
+        total = np.zeros((code.shape[1], *table.shape[1:]), np.float32)
+        for i, j, k, weight in spans(len(code)):
+            total += np.float32(weight) * table[(code[i] * self.base + code[j]) * self.base + code[k]]
+        return total
 
 
 def bounded(word: str) -> str:
