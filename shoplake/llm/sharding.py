@@ -22,6 +22,10 @@ from shoplake.llm.frames import row_hash, without
 
 # numpy draws exactly up to this total.
 EXACT_TOTAL = 10**9
+# Rows that a task should put in order, and the most cells and pieces there are:
+# they bound the matrix, which passes through the driver and to every task.
+TASK_ROWS = 50_000
+MOST_PARTS = 2048
 
 
 def piece_sizes(rows: int, shards: int, pieces: int) -> np.ndarray:
@@ -61,17 +65,26 @@ def communication_matrix(cells: list[int], pieces: np.ndarray, seed: int) -> np.
     return matrix
 
 
-def shard(docs: DataFrame, shards: int = 40, seed: int = 11, cells: int = 256,
-          pieces: int = 16) -> DataFrame:
+def parts_for(rows: int, least: int, most: int) -> int:
+    """Number of parts of about ``TASK_ROWS`` rows, within limits."""
+    return max(1, min(most, max(least, math.ceil(rows / TASK_ROWS))))
+
+
+def shard(docs: DataFrame, shards: int = 40, seed: int = 11, cells: int | None = None,
+          pieces: int | None = None) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0).
 
     Shard sizes differ by one row at most.  Any row counts, also one with
     nulls or an exact repetition; repetitions get slots of their own.  An
     empty table gives an empty result.  Columns of ``docs`` named ``shard`` or
-    ``slot`` are replaced.  ``cells`` times ``shards`` times ``pieces`` counts
-    pass through the driver, whatever the size of the table.
+    ``slot`` are replaced.  By default the numbers of cells, and of pieces per
+    shard, follow from the number of rows.
     """
     spark = docs.sparkSession
+    if cells is None or pieces is None:
+        total = docs.count()
+        cells = cells or parts_for(total, 256, MOST_PARTS)
+        pieces = pieces or parts_for(math.ceil(total / shards), 16, MOST_PARTS // shards)
     rows = without(docs, "shard", "slot", "_cell", "_order", "_piece", "_place", "_cuts")
     names = [F.col(f"`{c}`") for c in rows.columns]
     dealt = rows.select(*names, F.pmod(row_hash(rows, seed), F.lit(cells)).cast("int").alias("_cell"),

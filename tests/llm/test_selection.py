@@ -115,6 +115,11 @@ def test_communication_matrix_keeps_both_margins():
     assert abs(large - 500_000) < 5_000
 
 
+def test_parts_grow_with_the_table_up_to_a_limit():
+    assert [sharding.parts_for(n, 16, 51) for n in (0, 10**6, 2 * 10**6, 10**12)] == [16, 20, 40, 51]
+    assert sharding.parts_for(10**12, 16, 0) == 1
+
+
 def test_shards_of_few_or_no_rows(spark):
     docs = spark.createDataFrame([(1,), (1,), (2,)], "doc_id long")
     assert sorted(r["slot"] for r in sharding.shard(docs, shards=40).collect()) == [0, 0, 0]
@@ -157,10 +162,10 @@ def test_subsequence_likeness_matches_enumeration():
     from itertools import combinations
 
     def parts(word):
-        weights = Counter()
-        for places in combinations(range(len(word)), 3):
-            weights["".join(word[p] for p in places)] += toxicity.GAP ** (places[-1] - places[0] + 1)
-        return weights, np.sqrt(sum(toxicity.GAP ** (2 * (p[-1] - p[0] + 1)) for p in combinations(range(len(word)), 3)))
+        weights, places = Counter(), [p for p in combinations(range(len(word)), 3) if p[-1] - p[0] < toxicity.SPAN]
+        for place in places:
+            weights["".join(word[p] for p in place)] += toxicity.GAP ** (place[-1] - place[0] + 1)
+        return weights, np.sqrt(sum(toxicity.GAP ** (2 * (p[-1] - p[0] + 1)) for p in places))
 
     words, marks = ["<clown>", "<clxown>", "<cl0wn>", "<brown>", "ab"], ["<clown>", "<moron>"]
     found = toxicity.Subsequences(marks).likeness(words)
@@ -168,7 +173,8 @@ def test_subsequence_likeness_matches_enumeration():
         for j, mark in enumerate(marks):
             (a, na), (b, nb) = parts(word), parts(mark)
             alike = min(1.0, sum(a[k] * b[k] for k in a) / (na * nb))
-            assert found[i, j] == pytest.approx(alike ** toxicity.POWER, rel=1e-3, abs=1e-6)
+            expected = alike ** toxicity.POWER if alike >= toxicity.LEAST else 0
+            assert found[i, j] == pytest.approx(expected, rel=1e-3, abs=1e-6)
     assert found[4].tolist() == [0, 0] and found[1, 0] > 10 * found[3, 0]
 
 
