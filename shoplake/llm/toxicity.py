@@ -1,10 +1,11 @@
 """Toxicity classifier with a subsequence string kernel.
 
 Two words are alike to the degree that they share runs of three letters, also
-with gaps: a gap costs a constant factor per letter that it spans.  So a
-misspelt insult, or one with letters or signs put in, stays close to the
-insult itself.  A word is described by its likeness to a set of landmark words
-(the Nyström approximation of the kernel's feature space), a sentence by the
+with gaps: a gap costs a constant factor per letter that it spans.  Likeness to
+a landmark word is the part of the landmark's runs that a word holds; what else
+the word holds doesn't count against it.  So a misspelt insult, or one with
+letters or signs put in, stays close to the insult itself.  A word is described by its likeness to a set of landmark words
+(after the Nyström approximation of a kernel's feature space), a sentence by the
 sum over its words.
 
 A linear support vector machine learns from labelled sentences which
@@ -14,7 +15,6 @@ regression then turns a document's sentence scores into a probability.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,10 +34,8 @@ from shoplake.llm.frames import without
 
 LETTERS = 3  # length of the shared subsequences
 GAP = 0.7  # factor per letter that a subsequence spans
-SPAN = 5  # letters that it spans at most
-POWER = 8  # of the likeness
-LEAST = 0.4  # a smaller likeness is next to nothing at that power, and counts as none
-GROUPS = 12  # of landmarks that start alike
+HALF = 0.62  # likeness that counts half: most words with one or two letters put in lie above
+POWER = 12  # how steeply the value falls there
 LONGEST = 24  # longer words are cut into overlapping pieces of this size
 BLOCK = 4096  # words looked up at once
 KNOWN_WORDS = 1_000_000  # words whose values a task remembers
@@ -48,20 +46,22 @@ FEATURES = ("worst", "toxic_sum", "length", "one", "two", "three", "four", "shar
 
 @lru_cache(LONGEST + 1)
 def spans(length: int) -> tuple[tuple[int, int, int, float], ...]:
-    """Places of all subsequences of a word, with their weights.  The weights
-    of a word's subsequences have length 1, so a word without repetitions has
-    likeness 1 to itself."""
-    places = [(i, j, k, GAP ** (k - i + 1)) for i, j, k in combinations(range(length), LETTERS)
-              if k - i < SPAN]
-    norm = math.sqrt(sum(w * w for *_, w in places))
-    return tuple((i, j, k, w / norm) for i, j, k, w in places)
+    """Places of all subsequences of a word, with their weights."""
+    return tuple((i, j, k, GAP ** (k - i + 1)) for i, j, k in combinations(range(length), LETTERS))
+
+
+def valued(alike: np.ndarray) -> np.ndarray:
+    """What a likeness counts: nearly 1 for disguised landmarks, and next to
+    nothing for the mass of words that share a few letters with one."""
+    return (1 + HALF ** POWER) * alike ** POWER / (alike ** POWER + HALF ** POWER)
 
 
 class Subsequences:
     """Likeness of words to landmarks.
 
     It is a sum over a word's own subsequences of what the landmarks hold of
-    each.  That is looked up in a table with one row per subsequence of letters
+    each, scaled so that a landmark without repetitions has likeness 1 to
+    itself.  That is looked up in a table with one row per subsequence of letters
     that the landmarks use.
     """
 
@@ -71,10 +71,9 @@ class Subsequences:
         self.table = np.zeros((self.base ** LETTERS, len(landmarks)), np.float32)
         for column, mark in enumerate(landmarks):
             code = self.codes([mark])[0].tolist()
+            whole = sum(weight * weight for *_, weight in spans(len(mark)))
             for i, j, k, weight in spans(len(mark)):
-                self.table[(code[i] * self.base + code[j]) * self.base + code[k], column] += weight
-        groups = np.array_split(np.argsort(landmarks), min(GROUPS, len(landmarks)))
-        self.most = np.stack([self.table[:, g].max(axis=1) for g in groups], axis=1)
+                self.table[(code[i] * self.base + code[j]) * self.base + code[k], column] += weight / whole
 
     def codes(self, words: list[str]) -> np.ndarray:
         """Numbers of the letters of words of one length; 0 for letters that no
@@ -96,18 +95,14 @@ class Subsequences:
             rows = np.array(list(group))
             for at in range(0, len(rows), BLOCK):
                 part = rows[at:at + BLOCK]
-                code = self.codes([pieces[i] for i in part]).T.copy()
-                # Few words come near any landmark: bounds for groups of them rule out the others.
-                near = np.flatnonzero(self.sums(code, self.most).max(axis=1) >= LEAST)
-                out[part[near]] = self.sums(code[:, near], self.table)
-        out = np.where(out < LEAST, 0, np.minimum(out, 1.0) ** POWER)
-        return np.maximum.reduceat(out, starts)
-
-    def sums(self, code: np.ndarray, table: np.ndarray) -> np.ndarray:
+                out[part] = self.sums(self.codes([pieces[i] for i in part]).T.copy())
+        return np.maximum.reduceat(valued(np.minimum(out, 1.0)), starts)
+
+    def sums(self, code: np.ndarray) -> np.ndarray:
         """Weighted sums of the table's rows over each word's subsequences."""
-        total = np.zeros((code.shape[1], *table.shape[1:]), np.float32)
+        total = np.zeros((code.shape[1], self.table.shape[1]), np.float32)
         for i, j, k, weight in spans(len(code)):
-            total += np.float32(weight) * table[(code[i] * self.base + code[j]) * self.base + code[k]]
+            total += np.float32(weight) * self.table[(code[i] * self.base + code[j]) * self.base + code[k]]
         return total
 
 
@@ -203,7 +198,8 @@ def fit(labelled: DataFrame, landmarks: int = 64, penalty: float = 1e-4) -> Toxi
         return ToxicityModel(("<none>",), np.zeros(1), 0.0, (*[0.0] * len(FEATURES), float(np.log(share / (1 - share)))))
 
     # Coordinates in the space that the landmarks span.
-    strengths, axes = np.linalg.eigh(Subsequences(marks).likeness(marks).astype(float))
+    alike = Subsequences(marks).likeness(marks).astype(float)
+    strengths, axes = np.linalg.eigh((alike + alike.T) / 2)
     kept = strengths > 1e-3
     axes = axes[:, kept] / np.sqrt(strengths[kept])
 

@@ -162,22 +162,58 @@ def test_subsequence_likeness_matches_enumeration():
     from itertools import combinations
 
     def parts(word):
-        weights, places = Counter(), [p for p in combinations(range(len(word)), 3) if p[-1] - p[0] < toxicity.SPAN]
+        weights, places = Counter(), list(combinations(range(len(word)), 3))
         for place in places:
             weights["".join(word[p] for p in place)] += toxicity.GAP ** (place[-1] - place[0] + 1)
-        return weights, np.sqrt(sum(toxicity.GAP ** (2 * (p[-1] - p[0] + 1)) for p in places))
+        return weights, sum(toxicity.GAP ** (2 * (p[-1] - p[0] + 1)) for p in places)
 
     words, marks = ["<clown>", "<clxown>", "<cl0wn>", "<brown>", "ab"], ["<clown>", "<moron>"]
     found = toxicity.Subsequences(marks).likeness(words)
     for i, word in enumerate(words[:-1]):
         for j, mark in enumerate(marks):
-            (a, na), (b, nb) = parts(word), parts(mark)
-            alike = min(1.0, sum(a[k] * b[k] for k in a) / (na * nb))
-            expected = alike ** toxicity.POWER if alike >= toxicity.LEAST else 0
-            assert found[i, j] == pytest.approx(expected, rel=1e-3, abs=1e-6)
+            (a, _), (b, whole) = parts(word), parts(mark)
+            alike = min(1.0, sum(a[k] * b[k] for k in a) / whole)
+            assert found[i, j] == pytest.approx(toxicity.valued(alike), rel=1e-3, abs=1e-6)
     assert found[4].tolist() == [0, 0] and found[1, 0] > 10 * found[3, 0]
 
 
+def put_in(word, count, draw):
+    """``word`` with letters put in at random places between its own."""
+    for _ in range(count):
+        at = draw.randrange(1, len(word))
+        word = word[:at] + draw.choice("abcdefghijklmnopqrstuvwxyz") + word[at:]
+    return word
+
+
+def test_words_with_letters_put_in_keep_most_of_their_value():
+    # Ordinary examples of insults, disguised for the test.
+    draw, insults = random.Random(8), ["idiot", "clown", "moron", "loser", "stupid", "worthless"]
+    alike = toxicity.Subsequences([toxicity.bounded(w) for w in insults])
+    for count in (1, 2):
+        values = [alike.likeness([toxicity.bounded(put_in(w, count, draw)) for _ in range(50)])[:, i]
+                  for i, w in enumerate(insults)]
+        assert np.median(values) > 0.5
+
+
+def test_toxicity_finds_texts_whose_insults_all_have_letters_put_in(spark):
+    # Insults made up of ordinary examples, put into plain text for the test.
+    insults = ["clown", "moron", "loser", "stupid"]
+
+    def toxic(letters):
+        def change(words, draw):
+            for _ in range(3):
+                words[draw.randrange(len(words))] = put_in(draw.choice(insults), letters, draw)
+            return " ".join(words)
+        return change
+    rows = [(text, 1 - label) for text, label in labelled_texts(400, " ".join, toxic(0), 3)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label double"))
+    for letters in (1, 2):
+        held = [(text, 1 - label) for text, label in labelled_texts(200, " ".join, toxic(letters), 4 + letters)]
+        scored = toxicity.score(spark.createDataFrame(held, "text string, label double"), model).collect()
+        assert np.mean([r["score"] >= 0.5 for r in scored if r["label"] == 1]) > 0.8
+        assert np.mean([r["score"] < 0.5 for r in scored if r["label"] == 0]) > 0.95
+
+
 def test_toxicity_finds_insults_also_misspelt(spark):
     # Insults made up of ordinary examples, put into plain text for the test.
     insults = ["clown", "moron", "loser", "scum"]
