@@ -1,11 +1,12 @@
 """Remove passages that repeat anywhere in a corpus.
 
-A text is cut into sentences; a sentence of more than 16 words is cut into
-parts of that size, counted from its start.  From every sentence on, a run of at
-least three consecutive sentences and 12 words is hashed, and runs with equal
-hashes are joined over the whole corpus.  The first occurrence stays.  Sentences that are covered by any later
-occurrence are removed, so a passage of more than 50 words that starts and
-ends with a sentence is removed whole, whatever surrounds it.
+A text is cut into sentences, and a sentence of more than 16 words into parts.
+Where a part starts depends on the few words around that place only, so equal
+passages get equal parts wherever they lie in a sentence.  From every part on, a
+run of at least three consecutive parts and 12 words is hashed, and runs with
+equal hashes are joined over the whole corpus.  The first occurrence stays.
+Parts that are covered by any later occurrence are removed.  A passage that
+starts or ends within a long sentence keeps a few words there.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ from xxhash import xxh64_intdigest
 from shoplake import config
 from shoplake.llm.frames import row_hash, without
 
-# Up to 15 words that end neither a sentence nor a line, and one more.
-SENTENCE = re.compile(r"(?:\S++(?<![.!?])[^\S\n]++){0,15}\S++\s*+")
+# Words that end neither a sentence nor a line, and one more.
+SENTENCE = re.compile(r"(?:\S++(?<![.!?])[^\S\n]++)*\S++\s*+")
+WORD = re.compile(r"\S++\s*+")
+LONGEST = 16  # words of a sentence that stays whole
+WINDOW = 8  # of so many words in a row in a longer sentence, one starts a part
 RUN = 3
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -36,13 +40,35 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def cut_places(words: list[str]) -> list[int]:
+    """Words that start a part: those with the smallest hash among any
+    ``WINDOW`` words in a row."""
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    smallest = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(axis=1)
+    return np.unique(smallest + np.arange(len(smallest))).tolist()
+
+
+def parts_of(text: str) -> list[str]:
+    """Sentences and parts of long sentences, with the space after them."""
+    parts = []
+    for sentence in SENTENCE.findall(text):
+        words = sentence.split()
+        if len(words) <= LONGEST:
+            parts.append(sentence)
+            continue
+        spaced = WORD.findall(sentence)
+        places = [0, *(p for p in cut_places(words) if p), len(words)]
+        parts += ["".join(spaced[a:b]) for a, b in zip(places, places[1:])]
+    return parts
+
+
 def hash_runs(texts: list[str | None], min_words: int) -> tuple[np.ndarray, ...]:
     """Text, first sentence, length in sentences and hash of every run: the
     shortest from a sentence on that has ``RUN`` sentences and ``min_words``
     words."""
     text, place, words, hashes = [], [], [], []
     for i, content in enumerate(texts):
-        parts = [p.split() for p in SENTENCE.findall(content or "")]
+        parts = [p.split() for p in parts_of(content or "")]
         text += [i] * len(parts)
         place += range(len(parts))
         words += map(len, parts)
@@ -78,9 +104,9 @@ def runs_of(rows: DataFrame, min_words: int) -> DataFrame:
 def cut(text: str, runs: list[dict[str, int]]) -> str:
     """``text`` without the given runs of sentences."""
     gone = {r["place"] + k for r in runs for k in range(r["length"])}
-    spans = [m.span() for m in SENTENCE.finditer(text)]
-    head = text[:spans[0][0]]
-    return head + "".join(text[a:b] for i, (a, b) in enumerate(spans) if i not in gone)
+    parts = parts_of(text)
+    head = text[:len(text) - sum(map(len, parts))]
+    return head + "".join(part for i, part in enumerate(parts) if i not in gone)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 12) -> DataFrame:

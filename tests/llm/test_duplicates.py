@@ -178,6 +178,21 @@ def test_repeated_passages_stay_once(spark):
     assert spans.remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_passages_without_punctuation_are_found_at_any_offset(spark):
+    draw = random.Random(23)
+
+    def words(count):
+        return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
+    passage, before = words(60), [0, 1, 5, 16, 23, 40]
+    rows = [(i, " ".join(words(n) + passage + words(30))) for i, n in enumerate(before)]
+    found = {r["doc_id"]: r for r in spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0]["text"] == rows[0][1]
+    for i, n in enumerate(before[1:], 1):
+        left, own = found[i]["text"].split(), rows[i][1].split()
+        assert len(set(left) & set(passage)) < 30 and found[i]["repeats_of"] == [0]
+        assert set(own) - set(passage) <= set(left)
+
+
 def test_runs_of_short_sentences_are_long_enough():
     texts = ["A. B. C. D. E. F. G. H. I. J. K. L. M. N.", "A. B. C."]
     text, place, length, runs = spans.hash_runs(texts, 12)
