@@ -6,14 +6,16 @@ one row per document or vector with the operator's decision.
 
 from __future__ import annotations
 
+import os
 import secrets
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import (decontamination, mixing, neighbours, pseudonyms, quality, sharding, simhash, spans,
-                          toxicity)
+from shoplake.llm import (alignment, decontamination, mixing, neighbours, pseudonyms, quality, sharding, simhash, spans,
+                          toxicity, url_filter, whitening)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -106,3 +108,46 @@ def pseudonymized_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     return neighbours.nearest(read(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0, count=5)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str, components: int = 16) -> DataFrame:
+    """Every vector along the directions of most variance, one row for each,
+    with what the directions explain and how well the whitening worked.
+
+    Entries are counted in steps of 1/64, so that sums over them are exact.
+    """
+    steps = F.transform("embedding", lambda c: (F.floor(c.cast("double") * 64) + 1_000_000).cast("long"))
+    rows = read(spark, base_dir, "embeddings").where(whitening.finite(F.col("embedding")))
+    whitened, found = whitening.whiten(rows.select("vec_id", steps.alias("vector")), components)
+    if found is None:
+        found = whitening.Whitening(0, [], [], 0.0, None, 0.0)
+    squares = F.transform(whitening.off_mean(found.count, found.sums), lambda x: x.cast("decimal(19,0)") * x.cast("decimal(19,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
+    explained = F.lit([float(v / found.total) for v in found.variances]).cast("array<double>")
+    return (whitened.select("vec_id", deviation.cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(found.count).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, "at").alias("explained"), F.lit(found.error).alias("identity_error")))
+
+
+# Whole top-level domains and languages, and the exceptions among them.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page with its host, path and the rule that allows or blocks it."""
+    pages = read(spark, base_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_alignment(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence piece vocabulary line up
+    in every document.  ``tokenizers`` is the folder of the vocabulary files;
+    by default the one that ``TOKENIZER_DIR`` names."""
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    files = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_documents(docs, *files).withColumn("groups_sha256", digest).drop("text", "groups")
+    return alignment.rate_links(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
