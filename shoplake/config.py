@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for all time text, adaptive
 # execution for runtime join selection, skew splitting and partition
-# coalescing, and Arrow batches that stay small with long texts.
+# coalescing, Arrow batches that stay small with long texts, and stream state
+# that may exceed an executor's memory.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -41,10 +41,16 @@ def _text(value) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
+def _whole(text: str) -> str:
+    """Half a surrogate pair is no character: ``?`` takes its place, as in the
+    JVM's decoder."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def _image_text(img):
     if not isinstance(img, dict):
         return {}
-    return {k: str(v) if isinstance(v, str) else _text(v) for k, v in img.items() if v is not None}
+    return {_whole(k): _whole(v if isinstance(v, str) else _text(v)) for k, v in img.items() if v is not None}
 
 
 def decode_images(values: pd.Series) -> pd.DataFrame:

@@ -13,6 +13,9 @@ DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 DAY_KEY_FORMAT = "yyyyMMdd"
 
+# Epoch milliseconds of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,8 +33,12 @@ def parse_date(c) -> Column:
 
 
 def millis_to_ts(c) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a timestamp.
+
+    Clients now and then send nanoseconds or other nonsense.  A time outside
+    the years 1 to 9999 has no timestamp, day or window text: they are null,
+    and the log is counted with those that have none."""
+    return F.timestamp_millis(F.when(_col(c).between(*CALENDAR_MS), _col(c)))
 
 
 def ts_to_millis(c) -> Column:
@@ -45,25 +52,29 @@ def format_datetime(c) -> Column:
 
 def day_of_millis(c) -> Column:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.to_date(F.timestamp_millis(_col(c)))
+    return F.to_date(millis_to_ts(c))
 
 
 def window_start_millis(ts_ms, size_ms: int) -> Column:
     """Start of the epoch-aligned tumbling window holding ``ts_ms``."""
     ts = _col(ts_ms)
-    return ts - F.pmod(ts, F.lit(size_ms))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size_ms)))
 
 
 def window_end_millis(ts_ms, size_ms: int) -> Column:
-    return window_start_millis(ts_ms, size_ms) + F.lit(size_ms)
+    return millis_later(window_start_millis(ts_ms, size_ms), size_ms)
+
+
+def millis_later(ts_ms, delay_ms: int) -> Column:
+    """``delay_ms`` after ``ts_ms``; the largest number if that is beyond it."""
+    return F.when(_col(ts_ms).isNotNull(), F.coalesce(F.try_add(_col(ts_ms), F.lit(delay_ms)), F.lit((1 << 63) - 1)))
 
 
 def window_bounds(ts_ms, size_ms: int) -> tuple[Column, Column]:
     """``(stt, edt)`` as ``yyyy-MM-dd HH:mm:ss`` text for the tumbling window
     ``[stt, edt)`` of the given size holding ``ts_ms``."""
     start = window_start_millis(ts_ms, size_ms)
-    return (format_datetime(F.timestamp_millis(start)),
-            format_datetime(F.timestamp_millis(start + F.lit(size_ms))))
+    return format_datetime(millis_to_ts(start)), format_datetime(millis_to_ts(millis_later(start, size_ms)))
 
 
 def day_key(day) -> Column:

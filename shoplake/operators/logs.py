@@ -4,9 +4,9 @@ new-visitor flag, entry pages and search phrases.
 A line is a valid log when it parses as a JSON object whose ``common.mid`` is
 a JSON string and whose ``ts`` is a JSON integer (epoch milliseconds).  Each
 line is decoded once with the declared schema ``LOG_SCHEMA``; the fields
-whose JSON type decides validity (``common.mid``, ``ts``) and the free-form
-``start`` object are declared as variants so that their JSON types can be
-checked.  The decode sits in a generator, so filters on its output are not
+whose JSON type decides validity (``common.mid``, ``ts``) are declared as
+variants so that their JSON types can be checked.  The free-form ``start``
+object is kept as text, whatever it holds.  The decode sits in a generator, so filters on its output are not
 pushed below it and never decode a line twice.
 """
 
@@ -24,7 +24,7 @@ DISPLAY_STRUCT = ("struct<display_type:string,item:string,item_type:string,"
 # Declared schema of a log object.
 LOG_SCHEMA = (
     "struct<common: struct<mid: variant, uid: string, vc: string, ch: string, ar: string, "
-    "is_new: string>, ts: variant, start: variant, page: struct<page_id: string, "
+    "is_new: string>, ts: variant, start: string, page: struct<page_id: string, "
     "last_page_id: string, item: string, item_type: string, during_time: bigint>, "
     f"displays: array<{DISPLAY_STRUCT}>>")
 
@@ -48,12 +48,11 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     ts_type = F.expr("schema_of_variant(__j.ts)")
     valid = F.coalesce((mid_type == "STRING") & ts_type.isin(list(INTEGER_JSON_TYPES)),
                        F.lit(False))
-    start_type = F.expr("schema_of_variant(__j.start)")
-    start_is_empty_text = F.coalesce(
-        (start_type == "STRING") & (F.expr("variant_get(__j.start, '$', 'string')") == ""),
-        F.lit(False))
-    is_start = (F.col("__j.start").isNotNull() & ~F.expr("is_variant_null(__j.start)")
-                & ~start_is_empty_text)
+    start = F.col("__j.start")
+    is_start = F.coalesce(start != "", F.lit(False))
+    # objects come as their JSON text, but a text without its quotes
+    is_json = start.rlike(r"^[\[{]") | F.call_function("try_parse_json", start).isNotNull()
+    start = F.when(is_json, start).otherwise(F.to_json(start.cast("variant")))
     common = ["uid", "vc", "ch", "ar"]
     page = ["page_id", "last_page_id", "item", "item_type", "during_time"]
     return decoded.select(
@@ -63,7 +62,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
         F.col("__j.common.is_new").alias("is_new_raw"),
         F.expr("try_variant_get(__j.ts, '$', 'bigint')").alias("ts"),
         *[F.col("__j.page").getField(c).alias(c) for c in page],
-        F.to_json(F.col("__j.start")).alias("start"),
+        F.when(is_start, start).alias("start"),
         F.col("__j.displays").alias("displays"))
 
 

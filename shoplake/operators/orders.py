@@ -191,21 +191,21 @@ def enrich_order_wide(base: DataFrame, dims: DataFrame, as_of) -> DataFrame:
 
 def payment_wide_pairs(payments: DataFrame, order_wide: DataFrame,
                        lower_ms: int = -15 * 60 * 1000, upper_ms: int = 5000,
-                       truncate_to_day: bool = False) -> DataFrame:
+                       truncate_to_day: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
     """Join each payment to the order-wide rows of its order whose creation
     time lies from 15 minutes before to 5 seconds after the payment's
     (inclusive), optionally comparing both times cut to midnight.
 
     Payment columns are ``payment_id``, ``p_order_id``, ``p_user_id``,
     ``p_total_amount``, ``subject``, ``payment_type``,
-    ``payment_create_time``, ``callback_time`` and ``payment_ts``; the
-    order-wide columns keep their names.
+    ``payment_create_time``, ``callback_time`` and ``payment_ts``, and the
+    payments' columns ``more``; the order-wide columns keep their names.
     """
     p = payments.select(
         F.col("id").alias("payment_id"), F.col("order_id").alias("p_order_id"),
         F.col("user_id").alias("p_user_id"), F.col("total_amount").alias("p_total_amount"),
         "subject", "payment_type", F.col("create_time").alias("payment_create_time"),
-        "callback_time", "payment_ts",
+        "callback_time", "payment_ts", *more,
         (F.date_trunc("day", "payment_ts") if truncate_to_day else F.col("payment_ts"))
         .alias("__pt"))
     ow = order_wide.withColumn(
@@ -218,17 +218,19 @@ def payment_wide_pairs(payments: DataFrame, order_wide: DataFrame,
 
 
 def payment_wide(payments: DataFrame, order_wide: DataFrame, lower_ms: int = -15 * 60 * 1000,
-                 upper_ms: int = 5000, truncate_to_day: bool = False) -> DataFrame:
+                 upper_ms: int = 5000, truncate_to_day: bool = False, more: tuple[str, ...] = (),
+                 more_of_order: tuple[str, ...] = ()) -> DataFrame:
     """Payment-wide rows: the payment's order_id, user_id and total_amount
     replace the order's; the order's create_time becomes
-    ``order_create_time``.  Also keeps ``order_ts`` and ``payment_ts``."""
-    joined = payment_wide_pairs(payments, order_wide, lower_ms, upper_ms, truncate_to_day)
+    ``order_create_time``.  Also keeps ``order_ts`` and ``payment_ts``, the
+    columns ``more`` of the payments and ``more_of_order`` of the orders."""
+    joined = payment_wide_pairs(payments, order_wide, lower_ms, upper_ms, truncate_to_day, more)
     return joined.select(
         "payment_id", "detail_id", F.col("p_order_id").alias("order_id"),
         F.col("p_user_id").alias("user_id"), F.col("p_total_amount").alias("total_amount"),
         "subject", "payment_type", "payment_create_time", "callback_time",
         F.col("create_time").alias("order_create_time"),
-        *[c for c in PAYMENT_WIDE_COLUMNS[10:]], "order_ts", "payment_ts")
+        *[c for c in PAYMENT_WIDE_COLUMNS[10:]], "order_ts", "payment_ts", *more, *more_of_order)
 
 
 def fill_missing(left: DataFrame, right: DataFrame, key: list[str],

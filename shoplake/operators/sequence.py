@@ -35,7 +35,7 @@ def _agg(kind: str, c: Column) -> Column:
 
 
 def prior_aggregate(df: DataFrame, key: Column, tiebreak: Sequence[str], value: Column,
-                    kind: str, out: str, width: int, fanout: int = 1024) -> DataFrame:
+                    kind: str, out: str, width: int, fanout: int = 1024, by: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the ``kind`` ('max' or 'sum') of ``value`` over all rows
     strictly before each row in the order ``(key, *tiebreak)``.
 
@@ -46,36 +46,37 @@ def prior_aggregate(df: DataFrame, key: Column, tiebreak: Sequence[str], value:
     fine buckets of the same coarse bucket and over earlier coarse buckets.
     The coarse summary has one row per ``width * fanout`` key units, so its
     single ordered window stays small.  With no earlier rows, 'max' gives
-    null and 'sum' gives 0.
+    null and 'sum' gives 0.  With ``by``, whose columns must not be null, each
+    group has an order of its own.
     """
     base = (df.withColumn("__k", key.cast("long"))
               .withColumn("__val", value)
               .withColumn("__b1", bucket_of(F.col("__k"), width)))
-    in_bucket = (Window.partitionBy("__b1").orderBy("__k", *tiebreak)
+    in_bucket = (Window.partitionBy(*by, "__b1").orderBy("__k", *tiebreak)
                  .rowsBetween(Window.unboundedPreceding, -1))
     rows = base.withColumn("__p0", _agg(kind, F.col("__val")).over(in_bucket))
 
-    fine = (rows.groupBy("__b1").agg(_agg(kind, F.col("__val")).alias("__fv"))
+    fine = (rows.groupBy(*by, "__b1").agg(_agg(kind, F.col("__val")).alias("__fv"))
                 .withColumn("__b2", bucket_of(F.col("__b1"), fanout)))
     fine = fine.withColumn(
         "__p1", _agg(kind, F.col("__fv")).over(
-            Window.partitionBy("__b2").orderBy("__b1")
+            Window.partitionBy(*by, "__b2").orderBy("__b1")
             .rowsBetween(Window.unboundedPreceding, -1)))
-    coarse = fine.groupBy("__b2").agg(_agg(kind, F.col("__fv")).alias("__cv"))
+    coarse = fine.groupBy(*by, "__b2").agg(_agg(kind, F.col("__fv")).alias("__cv"))
     coarse = coarse.withColumn(
         "__p2", _agg(kind, F.col("__cv")).over(
-            Window.orderBy("__b2").rowsBetween(Window.unboundedPreceding, -1)))
-    fine_prefix = (fine.join(coarse.select("__b2", "__p2"), "__b2")
-                   .select("__b1", _combine(kind, F.col("__p1"), F.col("__p2")).alias("__pf")))
-    result = rows.join(fine_prefix, "__b1")
+            Window.partitionBy(*by).orderBy("__b2").rowsBetween(Window.unboundedPreceding, -1)))
+    fine_prefix = (fine.join(coarse.select(*by, "__b2", "__p2"), [*by, "__b2"])
+                   .select(*by, "__b1", _combine(kind, F.col("__p1"), F.col("__p2")).alias("__pf")))
+    result = rows.join(fine_prefix, [*by, "__b1"])
     return (result.withColumn(out, _combine(kind, F.col("__p0"), F.col("__pf")))
             .drop("__k", "__val", "__b1", "__p0", "__pf"))
 
 
 def prior_max(df: DataFrame, key: Column, tiebreak: Sequence[str], value: Column, out: str,
-              width: int, fanout: int = 1024) -> DataFrame:
+              width: int, fanout: int = 1024, by: Sequence[str] = ()) -> DataFrame:
     """Largest ``value`` among rows strictly before each row (null if none)."""
-    return prior_aggregate(df, key, tiebreak, value, "max", out, width, fanout)
+    return prior_aggregate(df, key, tiebreak, value, "max", out, width, fanout, by)
 
 
 def position(df: DataFrame, key: Column, tiebreak: Sequence[str], out: str,
@@ -124,10 +125,10 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def prior_max_strict(df: DataFrame, key: Column, value: Column, out: str, width: int,
-                     fanout: int = 1024) -> DataFrame:
+                     fanout: int = 1024, by: Sequence[str] = ()) -> DataFrame:
     """Largest ``value`` among rows whose ``key`` is strictly smaller (rows
     sharing a key arrived together and do not see each other)."""
     keyed = df.withColumn("__sk", key.cast("long")).withColumn("__sv", value)
-    per_key = keyed.groupBy("__sk").agg(F.max("__sv").alias("__kv"))
-    prefix = prior_max(per_key, F.col("__sk"), [], F.col("__kv"), out, width, fanout)
-    return keyed.join(prefix.select("__sk", out), "__sk").drop("__sk", "__sv")
+    per_key = keyed.groupBy(*by, "__sk").agg(F.max("__sv").alias("__kv"))
+    prefix = prior_max(per_key, F.col("__sk"), [], F.col("__kv"), out, width, fanout, by)
+    return keyed.join(prefix.select(*by, "__sk", out), [*by, "__sk"]).drop("__sk", "__sv")

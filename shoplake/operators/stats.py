@@ -9,7 +9,10 @@ summed, because a given order id only appears in one source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import now_millis, window_bounds, window_start_millis
@@ -60,17 +63,13 @@ PRODUCT_STATS_COLUMNS = [
 ]
 
 
-def product_measures(size_ms: int, *, displays=None, clicks=None, favors=None, carts=None,
-                     orders=None, payments=None, refunds=None, comments=None) -> DataFrame:
-    """All event sources as one union of ``(window, sku_id, kind, order_id)``
-    groups with their partial measures.  Every source has ``sku_id`` and an
-    event time ``ts`` (epoch ms); orders and payments carry ``order_id``,
-    ``sku_num`` and ``order_price``, refunds ``order_id`` and
-    ``refund_amount``, comments ``appraise``.
-
-    Grouping by the order id here makes the distinct order counts of the
-    next level plain counts, so the whole statistic needs two shuffles,
-    both after partial aggregation."""
+def product_events(*, displays=None, clicks=None, favors=None, carts=None, orders=None, payments=None,
+                   refunds=None, comments=None, more: tuple[str, ...] = ()) -> DataFrame:
+    """All event sources in one shape: ``sku_id, ts, kind, order_id, units,
+    amount, good`` and the sources' columns ``more``.  Every source has
+    ``sku_id`` and an event time ``ts`` (epoch ms); orders and payments carry
+    ``order_id``, ``sku_num`` and ``order_price``, refunds ``order_id`` and
+    ``refund_amount``, comments ``appraise``."""
     zero = F.lit(None).cast("long")
     money = F.lit(None).cast("decimal(16,2)")
 
@@ -79,7 +78,7 @@ def product_measures(size_ms: int, *, displays=None, clicks=None, favors=None, c
             return None
         return df.select("sku_id", "ts", F.lit(kind).alias("kind"), order_id.alias("order_id"),
                          units.cast("long").alias("units"), amount.alias("amount"),
-                         good.cast("long").alias("good"))
+                         good.cast("long").alias("good"), *more)
     good = F.when(F.col("appraise") == "1201", 1).otherwise(0)
     parts = [rows(displays, "display"), rows(clicks, "click"), rows(favors, "favor"),
              rows(carts, "cart"),
@@ -87,11 +86,17 @@ def product_measures(size_ms: int, *, displays=None, clicks=None, favors=None, c
              rows(payments, "payment", amount=F.col("order_price"), order_id=F.col("order_id")),
              rows(refunds, "refund", amount=F.col("refund_amount"), order_id=F.col("order_id")),
              rows(comments, "comment", good=good)]
-    parts = [p for p in parts if p is not None]
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-    events = _with_window(events.where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()),
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None])
+
+
+def product_measures(size_ms: int, **sources) -> DataFrame:
+    """The ``product_events`` of the sources as groups ``(window, sku_id, kind,
+    order_id)`` with their partial measures.
+
+    Grouping by the order id here makes the distinct order counts of the
+    next level plain counts, so the whole statistic needs two shuffles,
+    both after partial aggregation."""
+    events = _with_window(product_events(**sources).where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()),
                           "ts", size_ms)
     return events.groupBy("__w", "sku_id", "kind", "order_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("units").alias("units"),
@@ -105,22 +110,34 @@ _ORDER_KINDS = {"order_ct": "order", "paid_order_ct": "payment", "refund_order_c
 _AMOUNT_KINDS = {"order_amount": "order", "payment_amount": "payment", "refund_amount": "refund"}
 
 
+def product_totals(number: Column, orders: Callable[[Column], Column]) -> list[Column]:
+    """The measures of a window and SKU.  ``number`` says how many events a row
+    stands for, and ``orders`` counts the different orders of a column."""
+    def of(kind: str, column: Column) -> Column:
+        return F.when(F.col("kind") == kind, column)
+
+    def total(column: Column, kind: str, typ: str) -> Column:
+        return F.coalesce(F.sum(of(kind, column)), F.lit(0)).cast(typ)
+    return [*[total(number, kind, "long").alias(name) for name, kind in _COUNT_KINDS.items()],
+            *[orders(of(kind, F.col("order_id"))).cast("long").alias(name) for name, kind in _ORDER_KINDS.items()],
+            total(F.col("units"), "order", "long").alias("order_sku_num"),
+            total(F.col("good"), "comment", "long").alias("good_comment_ct"),
+            *[total(F.col("amount"), kind, AMOUNT).alias(name) for name, kind in _AMOUNT_KINDS.items()],
+            F.min("ts").alias("ts")]
+
+
 def product_stats(measures: DataFrame, size_ms: int, skus: DataFrame, spus: DataFrame,
                   brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Sum the measures per (window, sku_id), then add SKU, SPU, brand and
-    category attributes: the lookups run on the aggregated rows, which are
-    far fewer than the events."""
-    kind = F.col("kind")
-
-    def total(col, k, typ):
-        return F.coalesce(F.sum(F.when(kind == k, F.col(col))), F.lit(0)).cast(typ)
-    aggs = [total("n", k, "long").alias(c) for c, k in _COUNT_KINDS.items()]
-    aggs += [F.count(F.when((kind == k) & F.col("order_id").isNotNull(), 1)).alias(c)
-             for c, k in _ORDER_KINDS.items()]
-    aggs += [total("units", "order", "long").alias("order_sku_num"),
-             total("good", "comment", "long").alias("good_comment_ct")]
-    aggs += [total("amount", k, AMOUNT).alias(c) for c, k in _AMOUNT_KINDS.items()]
-    agg = measures.groupBy("__w", "sku_id").agg(*aggs, F.min("ts").alias("ts"))
+    category attributes."""
+    agg = measures.groupBy("__w", "sku_id").agg(*product_totals(F.col("n"), F.count))
+    return with_product_attributes(agg, size_ms, skus, spus, brands, categories)
+
+
+def with_product_attributes(agg: DataFrame, size_ms: int, skus: DataFrame, spus: DataFrame,
+                            brands: DataFrame, categories: DataFrame) -> DataFrame:
+    """Look up the attributes of aggregated rows (window start ``__w``,
+    ``sku_id`` and totals), which are far fewer than the events."""
     sku = skus.select(F.col("id").alias("sku_id"), "sku_name", F.col("price").alias("sku_price"),
                       "spu_id", "tm_id", "category3_id")
     df = agg.join(sku, "sku_id", "left")

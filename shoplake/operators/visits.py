@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.times import day_of_millis
+from shoplake.functions.times import day_of_millis, millis_later
 from shoplake.operators.logs import is_entry
 from shoplake.operators.sequence import first_by, with_next
 
@@ -18,11 +18,12 @@ NEXT_PAGE_BUCKET_MS = 60 * 60 * 1000
 
 def daily_visits(pages: DataFrame) -> DataFrame:
     """Each device's earliest entry page (by ts, then line_id) of each UTC
-    calendar day.  One grouped minimum per (mid, day)."""
+    calendar day.  One grouped minimum per (mid, day).  Pages without the
+    repaired flag ``is_new`` give visits without it."""
     entries = pages.where(is_entry()).withColumn("visit_date", day_of_millis("ts"))
     first = first_by(entries, ["mid", "visit_date"], ["ts", "line_id"],
-                     ["vc", "ch", "ar", "is_new"])
-    return first.select(*VISIT_COLUMNS)
+                     [c for c in ("vc", "ch", "ar", "is_new") if c in pages.columns])
+    return first.select(*[c for c in VISIT_COLUMNS if c in first.columns])
 
 
 def classify_bounces(pages: DataFrame, timeout_ms: int = 10_000,
@@ -37,7 +38,7 @@ def classify_bounces(pages: DataFrame, timeout_ms: int = 10_000,
     """
     marked = pages.withColumn("entry", is_entry())
     nxt = with_next(marked, ["mid"], "ts", ["line_id"], ["entry"], bucket_ms)
-    gap_ok = F.col("next_ts") < F.col("ts") + F.lit(timeout_ms)
+    gap_ok = F.col("next_ts") < millis_later("ts", timeout_ms)
     next_entry = F.col("next_exists") & F.col("next_entry") & gap_ok
     timed_out = ~F.col("next_exists") | ~gap_ok
     bounce = F.col("entry") & (next_entry | timed_out)

@@ -149,9 +149,24 @@ class Layers:
         return self._once("repaired_logs", lambda: log_ops.repair_new_flag(
             log_ops.valid_logs(self.parsed_logs())))
 
+    def valid_logs(self) -> DataFrame:
+        """Valid logs as they were sent, stored once."""
+        if "repaired_logs" in self._done:
+            return self._done["repaired_logs"]
+        return self._once("valid_logs", lambda: log_ops.valid_logs(self.parsed_logs()))
+
     def pages(self) -> DataFrame:
+        """Page logs without the repaired flag, which takes a join to make."""
+        return log_ops.page_logs(self.valid_logs())
+
+    def flagged_pages(self) -> DataFrame:
         return log_ops.page_logs(self.repaired_logs())
 
+    def page_steps(self, *more: str) -> DataFrame:
+        """The columns by which the pages of a visit are put in order, and
+        ``more``.  Stored, since each page meets its device's next one."""
+        return config.stored(self.pages().select("line_id", "mid", "ts", "last_page_id", *more), "page-steps")
+
     def search_terms(self) -> DataFrame:
         """Search phrases, stored once: few rows, which splitting reads more
         than once.  They don't need the repaired flag."""

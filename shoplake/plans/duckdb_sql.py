@@ -659,7 +659,7 @@ SELECT p.line_id, mid, uid, vc, ch, ar, is_new_arrival AS is_new, page_id, last_
 FROM arrival p WHERE NOT is_start"""
 
 STREAM_DAILY_VISITS_SQL = _with(_LOGS, _ARRIVAL) + """
-SELECT mid, visit_date, line_id, ts, vc, ch, ar, is_new FROM s_visits"""
+SELECT mid, visit_date, line_id, ts, vc, ch, ar, is_new_arrival AS is_new FROM s_visits"""
 
 STREAM_BOUNCES_SQL = _with(_LOGS, _ARRIVAL) + "SELECT line_id, mid, ts, reason FROM s_bounces"
 
@@ -719,7 +719,7 @@ STREAM_ORDER_WIDE_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER
 SELECT detail_id, order_id, sku_id, user_id, province_id, split_total_amount, create_time, sku_name, tm_name,
        province_name FROM sow"""
 
-STREAM_PAYMENT_WIDE_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS) + """,
+_STREAM_PAYMENTS = r"""
 sp AS (SELECT change_id AS pos, TRY_CAST(m['id'] AS BIGINT) AS id FROM ins WHERE table_name = 'payment_info'),
 pseq AS (
   SELECT sp.pos, 'p' AS kind, epoch_ms(y.t) AS tm, y.id AS pid, NULL::BIGINT AS did FROM pay y JOIN sp ON sp.id = y.id
@@ -730,12 +730,18 @@ pmarks AS (
             max(CASE WHEN kind = 'w' THEN tm END) OVER (ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
   FROM pseq
 ),
-plate AS (SELECT * FROM pmarks WHERE pm IS NOT NULL AND wm IS NOT NULL AND tm < least(pm, wm) - 1)
+plate AS (SELECT * FROM pmarks WHERE pm IS NOT NULL AND wm IS NOT NULL AND tm < least(pm, wm) - 1),
+spw AS (
+  SELECT * FROM pw
+  WHERE payment_id NOT IN (SELECT pid FROM plate WHERE pid IS NOT NULL)
+    AND detail_id IN (SELECT detail_id FROM sow)
+    AND detail_id NOT IN (SELECT did FROM plate WHERE did IS NOT NULL)
+)"""
+
+STREAM_PAYMENT_WIDE_SQL = _with(
+    _ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS, _STREAM_PAYMENTS) + """
 SELECT payment_id, detail_id, order_id, user_id, total_amount, payment_create_time, order_create_time, order_price
-FROM pw
-WHERE payment_id NOT IN (SELECT pid FROM plate WHERE pid IS NOT NULL)
-  AND detail_id IN (SELECT detail_id FROM sow)
-  AND detail_id NOT IN (SELECT did FROM plate WHERE did IS NOT NULL)"""
+FROM spw"""
 
 STREAM_PROVINCE_STATS_SQL = _with(_ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS) + f""",
 pr AS (
@@ -752,6 +758,36 @@ SELECT {_fmt('ws')} AS stt, {_fmt('ws + 10000')} AS edt, province_id,
        epoch_ms(now())::BIGINT AS ts
 FROM w GROUP BY ws, province_id"""
 
+STREAM_LOSS_REPORT_SQL = _with(_LOGS, _ARRIVAL, _ENVELOPES, _RULES, _ROUTED, _DIMS, _FACTS, _ORDER_WIDE, _STREAM_ORDERS,
+                               _STREAM_PAYMENTS) + f""",
+events AS (
+  SELECT table_name AS input, change_id AS pos, epoch_ms(try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S')) AS tm
+  FROM ins WHERE table_name IN ('favor_info', 'cart_info', 'comment_info', 'order_refund_info')
+  UNION ALL SELECT 'order_wide', arrival, epoch_ms(order_t) FROM sow
+  UNION ALL SELECT 'payment_wide', greatest(sp.pos, sow.arrival), epoch_ms(try_strptime(payment_create_time, '%Y-%m-%d %H:%M:%S'))
+  FROM spw JOIN sp ON sp.id = spw.payment_id JOIN sow ON sow.detail_id = spw.detail_id
+),
+prior AS (
+  SELECT *, max(tm) OVER (PARTITION BY input ORDER BY pos RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM events
+),
+judged AS (
+  SELECT 'stream_daily_visits' AS job, 'page_log' AS input, ts AS tm, ts < prior_valid - 11000 AS late FROM arr_pages
+  UNION ALL SELECT 'stream_bounces', 'page_log', ts, ts < prior_page - 1000 FROM arr_pages
+  UNION ALL SELECT 'stream_visitor_stats', 'page_log', ts, {_win('ts', 10000)} + 10000 <= prior_page - 11000 FROM arr_pages
+  UNION ALL SELECT 'stream_keyword_stats', 'page_log', ts, {_win('ts', 10000)} + 10000 <= prior_page - 1000 FROM arr_pages
+  UNION ALL SELECT 'stream_product_stats', 'page_log', ts, {_win('ts', 100000)} + 100000 <= prior_page - 2000 FROM arr_pages
+  UNION ALL SELECT 'stream_order_wide', CASE kind WHEN 'o' THEN 'order_info' ELSE 'order_detail' END, tm,
+                   om IS NOT NULL AND lm IS NOT NULL AND tm < least(om, lm) - 1 FROM marks
+  UNION ALL SELECT 'stream_payment_wide', CASE kind WHEN 'p' THEN 'payment_info' ELSE 'order_wide' END, tm,
+                   pm IS NOT NULL AND wm IS NOT NULL AND tm < least(pm, wm) - 1 FROM pmarks
+  UNION ALL SELECT 'stream_province_stats', 'order_wide', tm, {_win('tm', 10000)} + 10000 <= prior - 1000
+            FROM prior WHERE input = 'order_wide'
+  UNION ALL SELECT 'stream_product_stats', input, tm, {_win('tm', 100000)} + 100000 <= prior - 2000 FROM prior
+)
+SELECT job, input, CAST(epoch_ms(tm) AS DATE) AS day, count(*) AS rows_read, count(*) FILTER (late) AS rows_late
+FROM judged WHERE tm IS NOT NULL GROUP BY ALL"""
+
+
 
 def statements() -> dict[str, str]:
     """All statements keyed by query name."""

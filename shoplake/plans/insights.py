@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.functions.times import now_millis
+from shoplake.functions.times import day_of_millis, now_millis
 from shoplake.operators import dimensions as dim_ops
 from shoplake.operators import keywords as kw
 from shoplake.operators import logs as log_ops
@@ -66,7 +66,7 @@ def sku_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
     order = F.col("order_id").isNotNull().cast("int")
     steps = {"displays": total("display", F.col("n")), "detail_views": total("click", F.col("n")),
              "carts": total("cart", F.col("n")), "orders": total("order", order), "payments": total("payment", order)}
-    rows = (events.groupBy("sku_id", F.to_date(F.timestamp_millis("__w")).alias("day"))
+    rows = (events.groupBy("sku_id", day_of_millis("__w").alias("day"))
             .agg(*[value.alias(name) for name, value in steps.items()])
             .where(" + ".join(steps) + " > 0"))
     names = list(steps)

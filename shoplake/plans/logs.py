@@ -74,13 +74,13 @@ def search_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_visits(spark: SparkSession, base: str) -> DataFrame:
     """Each device's first visit-starting page view of each UTC day."""
-    return visits.daily_visits(common.Layers(spark, base, store=False).pages())
+    return visits.daily_visits(common.Layers(spark, base, store=False).flagged_pages())
 
 
 def bounces(spark: SparkSession, base: str, timeout_ms: int = 10_000) -> DataFrame:
     """Bounced visits: entries followed by another entry or by silence."""
-    return visits.bounces(common.Layers(spark, base, store=False).pages(), timeout_ms).select("line_id", "mid", "ts",
-                                                                         "reason")
+    steps = common.Layers(spark, base, store=False).page_steps()
+    return visits.bounces(steps, timeout_ms).select("line_id", "mid", "ts", "reason")
 
 
 def token_count(spark: SparkSession, base: str) -> DataFrame:

@@ -77,14 +77,14 @@ def payment_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
                                     for i, name in enumerate(["p50", "p90", "p99"])])
 
 
-def _classified_pages(spark: SparkSession, base: str) -> DataFrame:
-    pages = common.Layers(spark, base, store=False).pages()
-    return visits.classify_bounces(pages, stat_plans.BOUNCE_TIMEOUT_MS)
+def _classified_pages(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    steps = common.Layers(spark, base, store=False).page_steps(*more)
+    return visits.classify_bounces(steps, stat_plans.BOUNCE_TIMEOUT_MS)
 
 
 def bounce_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily share of visit-starting pages that bounced, per channel."""
-    entries = _classified_pages(spark, base).where(F.col("entry"))
+    entries = _classified_pages(spark, base, "ch").where(F.col("entry"))
     agg = entries.groupBy(day_of_millis("ts").alias("day"), "ch").agg(
         F.count(F.lit(1)).alias("entries"), F.count(F.when(F.col("bounce"), 1)).alias("bounces"))
     return agg.withColumn("bounce_rate", (F.col("bounces") / F.col("entries")).cast("double"))
@@ -139,7 +139,7 @@ def new_visitor_share(spark: SparkSession, base: str) -> DataFrame:
 def device_activity_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per device and day: page views, visits, bounces, dwell time, first
     and last activity."""
-    pages = _classified_pages(spark, base)
+    pages = _classified_pages(spark, base, "during_time")
     return pages.groupBy("mid", day_of_millis("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("page_views"),
         F.count(F.when(F.col("entry"), 1)).alias("entries"),

@@ -23,7 +23,7 @@ BOUNCE_TIMEOUT_MS = 10_000
 def visitor_stats(spark: SparkSession, base: str, size_ms: int = VISITOR_WINDOW_MS,
                   timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Visitor statistics per tumbling window and (vc, ch, ar, is_new)."""
-    pages = common.Layers(spark, base).pages()
+    pages = common.Layers(spark, base).flagged_pages()
     return stats.visitor_stats(pages, visits.daily_visits(pages),
                                visits.bounces(pages, timeout_ms), size_ms)
 

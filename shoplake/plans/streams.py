@@ -13,6 +13,7 @@ a job goes on with what has arrived since.  Without it, each call starts anew.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake import config
 from shoplake.operators import logs as log_ops
@@ -20,6 +21,7 @@ from shoplake.operators import visits
 from shoplake.sources import tables
 from shoplake.operators import orders as order_ops
 from shoplake.plans.common import AS_OF
+from shoplake.streaming import live, products
 from shoplake.streaming.changes import ChangeStreamJob
 from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
@@ -65,13 +67,16 @@ def stream_keyword_stats(spark: SparkSession, base: str, folder: str | None = No
     return job.output("keyword_stats")
 
 
-def _change_job(spark: SparkSession, base: str, folder: str | None, with_orders: bool = True) -> ChangeStreamJob:
+def _change_records(spark: SparkSession, base: str) -> DataFrame:
+    """Both change logs as one stream."""
+    return table_stream(spark, base, tables.DB_CHANGES).unionByName(table_stream(spark, base, tables.CATALOG_CHANGES))
+
+
+def _change_job(spark: SparkSession, base: str, folder: str | None, **parts: bool) -> ChangeStreamJob:
     config.prepare(spark)
     job = ChangeStreamJob(spark, folder or config.new_run_dir(spark, "stream"), base, AS_OF,
-                          with_orders=with_orders)
-    source = (table_stream(spark, base, tables.DB_CHANGES)
-              .unionByName(table_stream(spark, base, tables.CATALOG_CHANGES)))
-    job.run_to_end(source)
+                          **parts)
+    job.run_to_end(_change_records(spark, base))
     return job
 
 
@@ -113,49 +118,34 @@ def stream_province_stats(spark: SparkSession, base: str, folder: str | None = N
     return job.output("province_stats")
 
 
-def stream_product_stats(spark: SparkSession, base: str, folder: str | None = None, size_ms: int = 100_000) -> DataFrame:
-    """Streaming product statistics over 100-second windows: the log stream
-    supplies displays and detail-page clicks, the change stream supplies
-    favourites, carts, comments and refunds (its envelopes) and the
-    order-wide and payment-wide rows; the seven sources are pre-aggregated
-    per window and SKU and enriched from the change stream's latest
-    dimension snapshot."""
-    from pyspark.sql import functions as F
-
-    from shoplake.operators import stats as stat_ops
-    from shoplake.operators.dimensions import dimension_view
-    from shoplake.operators.orders import DIMENSIONS, typed_image
-    from shoplake.sources.changes import insert_images
-
-    logs = _log_job(spark, base, folder and f"{folder}/logs", outputs=())
-    changes = _change_job(spark, base, folder and f"{folder}/changes")
-    pages, shown = logs.output("page"), logs.output("display")
-    sku = log_ops.sku_item().alias("sku_id")
-    displays = shown.where(F.col("item_type") == "sku_id").select(sku, "ts")
-    clicks = pages.where((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")) \
-        .select(sku, "ts")
-    env = changes.envelopes.read().drop("batch_id")
-
-    def events(table, fields):
-        typed = typed_image(insert_images(env, table), {**fields, "create_time": "string"})
-        return typed.withColumn("ts", F.unix_millis(F.try_to_timestamp(
-            F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss"))))
-    orders = changes.output("order_wide").select(
-        "sku_id", "sku_num", "order_price", "order_id", F.unix_millis("order_ts").alias("ts"))
-    payments = changes.output("payment_wide").select(
-        "sku_id", "order_price", "order_id",
-        F.unix_millis(F.try_to_timestamp("payment_create_time", F.lit("yyyy-MM-dd HH:mm:ss")))
-        .alias("ts"))
-    measures = stat_ops.product_measures(
-        size_ms, displays=displays, clicks=clicks,
-        favors=events("favor_info", {"sku_id": "bigint"}),
-        carts=events("cart_info", {"sku_id": "bigint"}),
-        orders=orders, payments=payments,
-        refunds=events("order_refund_info", {"sku_id": "bigint", "order_id": "bigint",
-                                             "refund_amount": "decimal(16,2)"}),
-        comments=events("comment_info", {"sku_id": "bigint", "appraise": "string"}))
-    dims = changes.current_dimensions()
-    view = {t: dimension_view(dims, t, DIMENSIONS[t]) for t in
-            ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3")}
-    return stat_ops.product_stats(measures, size_ms, view["dim_sku_info"], view["dim_spu_info"],
-                                  view["dim_base_trademark"], view["dim_base_category3"])
+def _product_jobs(spark: SparkSession, base: str, folder: str | None) -> tuple[LogStreamJob, ChangeStreamJob]:
+    """The two jobs that write the events of products."""
+    return (_log_job(spark, base, folder and f"{folder}/logs", outputs=(products.EVENTS,)),
+            _change_job(spark, base, folder and f"{folder}/changes", with_products=True))
+
+
+def stream_product_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Streaming product statistics over 100-second windows, 2-second delay:
+    displays and clicks from the log stream, everything else from the change
+    stream."""
+    logs, changes = _product_jobs(spark, base, folder)
+    root = f"{folder}/products" if folder else config.new_run_dir(spark, "stream")
+    job = products.ProductStatsJob(spark, root, logs, changes)
+    job.start().awaitTermination()
+    return job.output()
+
+
+def stream_loss_report(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Rows that each streaming job has read and left out as late, per input
+    and day of their event time."""
+    lost = [job.output("losses") for job in _product_jobs(spark, base, folder)]
+    return (lost[0].unionByName(lost[1]).groupBy("job", "input", "day")
+            .agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_late").alias("rows_late")))
+
+
+def live_brand_sales(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Current order lines and amount per brand and order status, kept right
+    through inserts, updates and deletes."""
+    job = live.BrandSalesJob(spark, folder or config.new_run_dir(spark, "stream"))
+    job.start(_change_records(spark, base)).awaitTermination()
+    return job.output()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
+from shoplake.functions.times import day_of_millis
 from shoplake.operators import logs as log_ops
 from shoplake.operators import orders as order_ops
 from shoplake.operators import routing, visits
@@ -29,7 +30,7 @@ LISTING = "table_name string, day date, row_count long, path string"
 def _layers(layers: common.Layers) -> dict[str, DataFrame]:
     """Every layer with its ``day``; dimensions first.  Routed changes and
     dimensions carry the name of their table, the others are one table each."""
-    pages, wide = layers.pages(), layers.order_wide()
+    pages, wide = layers.flagged_pages(), layers.order_wide()
     daily, jumps = visits.daily_visits(pages), visits.bounces(pages, stats.BOUNCE_TIMEOUT_MS)
     captured = (tables.change_tables(layers.spark, layers.base).select("change_id", "captured_at")
                 .dropDuplicates(["change_id"]))
@@ -51,7 +52,7 @@ def _layers(layers: common.Layers) -> dict[str, DataFrame]:
                             .withColumn("day", F.lit(None).cast("date")),
         "topics": routing.fact_changes(layers.routed()).withColumnRenamed("sink_table", "table_name")
                          .join(captured, "change_id").withColumn("day", F.to_date("captured_at")).drop("captured_at"),
-        **{name: df.withColumn("day", F.to_date(F.timestamp_millis("ts"))) for name, df in by_event.items()},
+        **{name: df.withColumn("day", day_of_millis("ts")) for name, df in by_event.items()},
         "dwm_order_wide": wide.select(*order_ops.ORDER_WIDE_COLUMNS, F.to_date("order_ts").alias("day")),
         "dwm_payment_wide": layers.payment_wide().withColumn("day", F.to_date("payment_ts"))
                                   .select(*order_ops.PAYMENT_WIDE_COLUMNS, "day"),

@@ -101,6 +101,12 @@ class BatchTable:
         df = self.read()
         return None if df is None else df.where(F.col("batch_id") < int(batch_id))
 
+    def last(self, batch_id: int) -> DataFrame | None:
+        """The latest batch before ``batch_id``, read alone."""
+        schema = self._schema()
+        earlier = [b for b in self.batches() if b < batch_id] if schema else []
+        return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={earlier[-1]}") if earlier else None
+
 
 def final_batch(table: BatchTable) -> int:
     """Id under which the groups still open are written when input ends after
@@ -113,8 +119,6 @@ def final_batch(table: BatchTable) -> int:
 def last_value(table: BatchTable, batch_id: int, columns: list[str]) -> dict:
     """Columns of the latest single-row state written before ``batch_id``
     (empty dict when there is none)."""
-    prev = table.before(batch_id)
-    if prev is None:
-        return {}
-    row = prev.orderBy(F.col("batch_id").desc()).select(*columns).first()
+    prev = table.last(batch_id)
+    row = None if prev is None else prev.select(*columns).first()
     return {} if row is None else row.asDict()

@@ -12,12 +12,14 @@ arrive at the later change of their order and line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.functions.times import window_end_millis
+from shoplake.functions.times import parse_datetime, window_end_millis
 from shoplake.operators import dimensions as dim_ops
 from shoplake.operators import orders as order_ops
 from shoplake.operators import routing, stats
@@ -25,6 +27,8 @@ from shoplake.operators.sequence import prior_max_strict
 from shoplake.sources import tables
 from shoplake.sources.changes import insert_images, normalize_changes
 from shoplake.sources.batches import FINAL_BATCH, BatchTable, final_batch, last_value
+from shoplake.streaming import products
+from shoplake.streaming.sources import losses
 
 POSITION_BUCKET = 4096
 ORDER_LINE_MS = 5_000
@@ -44,6 +48,10 @@ def _day(ts_col: str) -> Column:
     return F.floor(F.unix_millis(F.col(ts_col)) / F.lit(DAY_MS)).cast("long")
 
 
+def _ms_of_text(col: str) -> Column:
+    return F.unix_millis(parse_datetime(col))
+
+
 def _watermark(a: Column, b: Column, delay_ms: int) -> Column:
     """min(a, b) - delay, undefined (null) until both are defined."""
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b) - F.lit(delay_ms))
@@ -65,9 +73,10 @@ class ChangeStreamJob:
 
     def __init__(self, spark: SparkSession, root: str, rules_base: str, as_of,
                  province_size_ms: int = 10_000, province_delay_ms: int = 1_000,
-                 dim_buckets: int = 64, with_orders: bool = True):
+                 dim_buckets: int = 64, with_orders: bool = True, with_products: bool = False):
         """``with_orders`` off leaves out the order and payment joins and the
-        province statistics."""
+        province statistics; ``with_products`` adds the events that the product
+        statistics count."""
         self.spark = config.prepare(spark)
         self.root = root
         self.rules_base = rules_base
@@ -83,10 +92,12 @@ class ChangeStreamJob:
         self.manifest = BatchTable(spark, root, "state/dim_manifest")
         self.dim_buckets = dim_buckets
         self.with_orders = with_orders
+        self.with_products = with_products
+        self.product_clock = BatchTable(spark, root, "state/product_clock")
         self.envelopes = BatchTable(spark, root, "envelopes")
         self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
-                    ("facts", "unrouted", "order_wide", "payment_wide", "province_stats")}
+                    ("facts", "unrouted", "order_wide", "payment_wide", "province_stats", "losses", products.EVENTS)}
         self.rules = BatchTable(spark, root, "state/rules")
         self.dimension_tables = BatchTable(spark, root, "dimension_tables")
 
@@ -216,7 +227,10 @@ class ChangeStreamJob:
         om = F.greatest(F.col("__om"), F.lit(prev.get("order_max")).cast("long"))
         lm = F.greatest(F.col("__lm"), F.lit(prev.get("line_max")).cast("long"))
         seq = self._keep(seq.withColumn("wm", _watermark(om, lm, TINY_DELAY_MS)))
-        late = seq.where(F.col("wm").isNotNull() & (F.col("t") < F.col("wm"))).select("pos")
+        late = F.coalesce(F.col("t") < F.col("wm"), F.lit(False))
+        source = F.when(F.col("kind") == "o", "order_info").otherwise("order_detail")
+        self._lost = [losses(seq, "stream_order_wide", source, F.col("t"), late)]
+        late = seq.where(late).select("pos")
         new_orders = orders.join(late, "pos", "left_anti")
         new_lines = lines.join(late, "pos", "left_anti")
         self.orders.write(b, new_orders.withColumn("day", _day("order_ts")), partition_by=["day"])
@@ -249,6 +263,9 @@ class ChangeStreamJob:
         self.out["order_wide"].write(b, wide)
 
         self._payments(env, b, prev, order_max, line_max)
+        if self.with_products:
+            self._product_events(env, b)
+        self.out["losses"].write(b, reduce(DataFrame.unionByName, self._lost))
 
     def _payments(self, env: DataFrame, b: int, prev: dict, order_max, line_max) -> None:
         pays = order_ops.payments_from_images(insert_images(env, "payment_info")) \
@@ -265,6 +282,8 @@ class ChangeStreamJob:
         wmx = F.greatest(F.col("__wm"), F.lit(prev.get("wide_max")).cast("long"))
         seq = self._keep(seq.withColumn("wm", _watermark(pm, wmx, TINY_DELAY_MS))
                          .withColumn("late", F.coalesce(F.col("t") < F.col("wm"), F.lit(False))))
+        source = F.when(F.col("kind") == "p", "payment_info").otherwise("order_wide")
+        self._lost.append(losses(seq, "stream_payment_wide", source, F.col("t"), F.col("late")))
         late_pays = seq.where((F.col("kind") == "p") & F.col("late")).select("pos")
         ok_pays = pays.join(late_pays, "pos", "left_anti")
         self.payments.write(b, ok_pays.withColumn("day", _day("payment_ts")), partition_by=["day"])
@@ -292,8 +311,10 @@ class ChangeStreamJob:
         old_p = recent(all_p.where(F.col("batch_id") < b), "payment_ts").drop("batch_id", "day")
         cur_w = all_w.where(F.col("batch_id") == b).drop("batch_id", "day")
         any_w = recent(all_w.where(F.col("batch_id") <= b), "order_ts").drop("batch_id", "day")
-        joined = (order_ops.payment_wide(cur_p, any_w).unionByName(order_ops.payment_wide(old_p, cur_w)))
-        self.out["payment_wide"].write(b, joined.select(*order_ops.PAYMENT_WIDE_COLUMNS))
+        both = {"more": ("pos",), "more_of_order": ("arrival",)}
+        joined = order_ops.payment_wide(cur_p, any_w, **both).unionByName(order_ops.payment_wide(old_p, cur_w, **both))
+        self.out["payment_wide"].write(b, joined.select(*order_ops.PAYMENT_WIDE_COLUMNS, "payment_ts",
+                                                        F.greatest("pos", "arrival").alias("arrival")))
 
         self.clock.write(b, self.spark.createDataFrame(
             [(order_max, line_max, pay_max, wide_max, _max(prev.get("wide_pos"), maxima["wp"]))],
@@ -313,9 +334,10 @@ class ChangeStreamJob:
             rows = prior_max_strict(rows, F.col("arrival"), F.col("__t"), "__prior", POSITION_BUCKET)
             prior = F.greatest(F.col("__prior"), F.lit(prev.get("wide_max")).cast("long"))
             end = window_end_millis(F.col("__t"), size)
-            ok = rows.where(F.col("__t").isNotNull()
-                            & F.coalesce(end > prior - F.lit(delay), F.lit(True)))
-            self.province_rows.write(b, ok.drop("__prior"))
+            in_time = F.coalesce(end > prior - F.lit(delay), F.lit(True))
+            rows = self._keep(rows.withColumn("in_time", in_time))
+            self._lost.append(losses(rows, "stream_province_stats", F.lit("order_wide"), F.col("__t"), ~F.col("in_time")))
+            self.province_rows.write(b, rows.where(F.col("__t").isNotNull() & F.col("in_time")).drop("__prior", "in_time"))
         accepted = self.province_rows.read()
         lo = None if prev.get("wide_max") is None else prev["wide_max"] - delay
         up = None if final else (None if wide_max is None else wide_max - delay)
@@ -327,6 +349,37 @@ class ChangeStreamJob:
             closing = closing.where(end <= F.lit(up))
         self.out["province_stats"].write(b, stats.province_stats(closing, size))
 
+    def _product_events(self, env: DataFrame, b: int) -> None:
+        """What happened to products in this batch, less what is late: each
+        input is judged by the order in which its own rows arrived."""
+        def images(table: str, fields: dict[str, str]) -> DataFrame:
+            typed = order_ops.typed_image(insert_images(env, table), {**fields, "create_time": "string"})
+            return typed.withColumn("ts", _ms_of_text("create_time")).withColumn("pos", F.col("change_id")) \
+                .withColumn("input", F.lit(table))
+
+        def joined(name: str, ts: str) -> DataFrame:
+            rows = self.out[name].read().where(F.col("batch_id") == b)
+            return rows.withColumn("ts", _ms(ts)).withColumn("pos", F.col("arrival")).withColumn("input", F.lit(name))
+        events = stats.product_events(
+            favors=images("favor_info", {"sku_id": "bigint"}), carts=images("cart_info", {"sku_id": "bigint"}),
+            comments=images("comment_info", {"sku_id": "bigint", "appraise": "string"}),
+            refunds=images("order_refund_info", {"sku_id": "bigint", "order_id": "bigint", "refund_amount": "decimal(16,2)"}),
+            orders=joined("order_wide", "order_ts"), payments=joined("payment_wide", "payment_ts"), more=("pos", "input"))
+        before = self.product_clock.last(b)
+        latest = {r["input"]: r["latest"] for r in before.collect()} if before is not None else {}  # a row for each input
+        marked = prior_max_strict(self._keep(events), F.col("pos"), F.col("ts"), "__prior", POSITION_BUCKET, by=["input"])
+        earlier = reduce(lambda rest, one: F.when(F.col("input") == one[0], F.lit(one[1])).otherwise(rest), latest.items(),
+                         F.lit(None).cast("long"))
+        horizon = F.greatest(F.col("__prior"), earlier) - products.DELAY_MS
+        late = F.coalesce(window_end_millis("ts", products.SIZE_MS) <= horizon, F.lit(False))
+        marked = self._keep(marked.withColumn("late", late))
+        self._lost.append(losses(marked, "stream_product_stats", F.col("input"), F.col("ts"), F.col("late")))
+        self.out[products.EVENTS].write(b, products.events(marked.where(~F.col("late"))), partition_by=["input"])
+        seen = marked.groupBy("input").agg(F.max("ts").alias("latest"))
+        if before is not None:
+            seen = seen.unionByName(before.select("input", "latest")).groupBy("input").agg(F.max("latest").alias("latest"))
+        self.product_clock.write(b, seen)
+
     def flush(self) -> None:
         self._cached = []
         prev = last_value(self.clock, FINAL_BATCH, ["wide_max"])

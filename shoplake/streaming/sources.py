@@ -1,11 +1,13 @@
-"""Streaming sources over raw tables."""
+"""Streaming sources over raw tables, and counts of what streams leave out."""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplake.functions.times import day_of_millis
 from shoplake.sources.batches import files
 
 
@@ -26,3 +28,11 @@ def table_stream(spark: SparkSession, base: str, name: str,
     if system.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
+
+
+def losses(rows: DataFrame, job: str, source: Column, ts: Column, late: Column) -> DataFrame:
+    """Per day, how many rows of ``source`` a job has read and how many of them
+    came too late for it.  Rows without an event time have no day."""
+    counted = rows.where(day_of_millis(ts).isNotNull()).groupBy(source.alias("input"), day_of_millis(ts).alias("day"))
+    return counted.agg(F.count("*").alias("rows_read"), F.count_if(late).alias("rows_late")).select(
+        F.lit(job).alias("job"), "input", "day", "rows_read", "rows_late")

@@ -173,12 +173,86 @@ def test_stream_called_again_goes_on_in_its_folder(spark, tmp_path):
 
 
 def test_streams_report_late_rows(spark, tmp_path):
-    # arrivals at event times 30, 18.5, 1 and 29.5 seconds: one is late for every job, one only for short delays
+    # arrivals at event times 30, 18.5, 1 and 29.5 seconds: one is late for every short window, one only for short delays
     write_logs(spark, str(tmp_path), [log_line("m", at(t), page_id="home") for t in (30, 18.5, 1, 29.5)])
     job = LogStreamJob(spark, str(tmp_path / "job"), outputs=())
     rows = spark.read.parquet(f"{tmp_path}/log_lines.parquet")
     job.process(rows.where("line_id <= 2"), 0)
     job.process(rows.where("line_id > 2"), 1)
     job.process(rows.where("line_id > 2"), 1)  # a replay does not count twice
-    found = job.output("late").groupBy("day").sum().collect()
-    assert [tuple(r)[1:] for r in found] == [(4, 2, 2, 1, 2)]
+    found = job.output("losses").groupBy("job", "input").sum("rows_read", "rows_late").collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == {
+        "stream_daily_visits": ("page_log", 4, 2), "stream_bounces": ("page_log", 4, 2),
+        "stream_visitor_stats": ("page_log", 4, 1), "stream_keyword_stats": ("page_log", 4, 2),
+        "stream_product_stats": ("page_log", 4, 0)}
+
+
+def test_daily_visits_have_the_flag_of_the_page_output(spark, tmp_path):
+    # the second page arrives last but happened first: in order of arrival the first one is new, in event order it isn't
+    write_logs(spark, str(tmp_path), [log_line("m", at(86_400), page_id="home", is_new="1"),
+                                      log_line("m", at(86_395), page_id="home", is_new="1")])
+    from shoplake.plans import logs, streams
+    flags = {r.visit_date.day: r.is_new for r in streams.stream_daily_visits(spark, str(tmp_path)).collect()}
+    assert flags == {2: "0", 3: "1"}
+    assert {r.visit_date.day: r.is_new for r in logs.daily_visits(spark, str(tmp_path)).collect()} == {2: "1", 3: "0"}
+
+
+def _changes_of_products():
+    """Orders, payments and other changes of SKU 7 in three parts, by arrival."""
+    def order(i, seconds):
+        return {"id": i, "user_id": 3, "province_id": 1, "order_status": "1001", "total_amount": "5.00", "create_time": text_time(seconds)}
+
+    def line(i, seconds):
+        return {"id": i * 10, "order_id": i, "sku_id": 7, "sku_num": 2, "order_price": "2.50", "split_total_amount": "5.00",
+                "create_time": text_time(seconds)}
+
+    def at_time(i, seconds, **more):
+        return {"id": i, "sku_id": 7, "create_time": text_time(seconds), **more}
+    part_1 = [("sku_info", {"id": 7, "sku_name": "ring", "tm_id": 1}), ("order_info", order(1, 10)), ("order_detail", line(1, 11)),
+              ("favor_info", at_time(1, 20)), ("cart_info", at_time(1, 30)), ("comment_info", at_time(1, 40, appraise="1201")),
+              ("order_refund_info", at_time(1, 50, order_id=1, refund_amount="1.25")),
+              ("payment_info", {"id": 5, "order_id": 1, "user_id": 3, "total_amount": "5.00", "create_time": text_time(60)})]
+    part_2 = [("order_info", order(2, 310)), ("order_detail", line(2, 311)), ("favor_info", at_time(2, 310)),
+              ("favor_info", at_time(3, 90)),  # its window ended 210 s before the favourite that came before it: late
+              ("cart_info", at_time(2, 60)),  # no cart has come since, so this one is in time
+              ("cart_info", at_time(3, 310)), ("comment_info", at_time(2, 320, appraise="1203")),
+              ("order_refund_info", at_time(2, 350, order_id=2, refund_amount="2.00")),
+              ("payment_info", {"id": 6, "order_id": 2, "user_id": 3, "total_amount": "5.00", "create_time": text_time(320)})]
+    part_3 = [("favor_info", at_time(4, 330))]
+    rows, number = [], 0
+    for part in (part_1, part_2, part_3):
+        rows.append([change(number := number + 1, table, "c", after=image) for table, image in part])
+    return rows
+
+
+def test_product_windows_close_one_by_one(spark, tmp_path):
+    from shoplake.streaming import products
+    parts = _changes_of_products()
+    base = str(tmp_path)
+    write_rules(spark, base, ORDER_RULES)
+    write_logs(spark, base, [log_line("m", at(t), page_id="good_detail", item="7", item_type="sku_id") for t in (5, 15, 312, 20, 320)])
+    lines = spark.read.parquet(f"{base}/log_lines.parquet")
+
+    def run(folder, log_parts, change_parts):
+        logs = LogStreamJob(spark, f"{folder}/logs", outputs=(products.EVENTS,))
+        changes = ChangeStreamJob(spark, f"{folder}/changes", base, "2026-03-09", with_products=True)
+        closed = []
+        for b, (condition, rows) in enumerate(zip(log_parts, change_parts)):
+            logs.process(lines.where(condition), b)
+            changes.process(spark.createDataFrame(rows, "change_id long, topic string, value string, captured_at timestamp"), b)
+            job = products.ProductStatsJob(spark, f"{folder}/products", logs, changes)  # a new process each time
+            job.start().awaitTermination()
+            closed.append(sorted(r.stt[-8:] for r in job.closed.read().collect()))
+        return closed, sorted(tuple(r) for r in job.output().collect())
+
+    closed, found = run(f"{base}/three", ["line_id <= 2", "line_id in (3, 4)", "line_id = 5"], parts)
+    assert closed == [[], ["00:00:00"], ["00:00:00"]]
+    once, same = run(f"{base}/one", ["true"], [[row for part in parts for row in part]])
+    assert once == [["00:00:00"]] and same == found
+    names = products.stats.PRODUCT_STATS_COLUMNS
+    rows = [dict(zip(names, row)) for row in found]
+    measures = ["click_ct", "favor_ct", "cart_ct", "order_sku_num", "order_ct", "paid_order_ct", "refund_order_ct", "comment_ct",
+                "good_comment_ct"]
+    assert [(r["stt"][-8:], r["sku_name"], *[r[m] for m in measures]) for r in rows] == [
+        ("00:00:00", "ring", 2, 1, 2, 2, 1, 1, 1, 1, 1), ("00:05:00", "ring", 2, 2, 1, 2, 1, 1, 1, 1, 0)]
+    assert [float(r["order_amount"] + r["payment_amount"] + r["refund_amount"]) for r in rows] == [6.25, 7.0]
