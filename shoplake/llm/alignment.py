@@ -13,30 +13,35 @@ last one of its group.
 
 from __future__ import annotations
 
-import hashlib
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from shoplake import config
 from shoplake.llm.frames import without
-
-# Texts are encoded in parts of about so many characters, and so many
-# characters are aligned at once: both bound the memory of a task.
-PART = 100_000
-AT_ONCE = 400_000
-# No token of either side reaches over the start of a word after a word.
-PLACE = re.compile(r"(?<=[^\W\d_])(?= [^\W\d_])")
+from shoplake.llm.token_counts import WORDS
+
+# So many characters are aligned at once, which bounds the memory of a task.
+AT_ONCE = 1_000_000
+# A text is cut before each space after a word.  No token of either side
+# reaches over such a place, and none depends on what is beyond it.
+PLACE = re.compile(r"(?<=\S)(?= )")
+# Most words come again and again, so a worker remembers them: so many, of up to
+# so many characters.
+REMEMBERED, LONGEST = 200_000, 50
 # Pairs that every task holds in memory, the most frequent ones.
 FREQUENT = 500_000
 
@@ -47,7 +52,7 @@ ALIGNED = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_link
 @dataclass(frozen=True)
 class Side:
     """A tokenizer's encoder and the bytes of each of its tokens."""
-    encode: object  # texts that begin with a space -> lists of ids
+    encode: Callable[[str], list[int]]  # for texts that begin with a space
     tokens: list[bytes]
     sizes: np.ndarray
 
@@ -60,21 +65,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(2)
 def byte_level(vocabulary: bytes) -> Side:
     """A byte-level tokenizer from its JSON file."""
-    tokenizer, letters = Tokenizer.from_str(vocabulary.decode()), byte_letters()
-    tokenizer.encode_special_tokens = True
-    special = {i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
-    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-    tokens = [b"" if i in special else bytes(letters[c] for c in name) for i, name in enumerate(names)]
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
-    return Side(encode, tokens, np.array([len(t) for t in tokens]))
+    model, letters = json.loads(vocabulary)["model"], byte_letters()
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary are not in the order of its merges")
+    ranks = {bytes(letters[c] for c in name): i for name, i in model["vocab"].items() if set(name) <= letters.keys()}
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
+    encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return Side(encoding.encode_ordinary, tokens, np.array([len(t) for t in tokens]))
 
 
-@lru_cache(2)
 def pieces(model: bytes) -> Side:
     """A sentence piece model that puts a space before a text by itself."""
     processor = SentencePieceProcessor(model_proto=model)
@@ -83,28 +87,23 @@ def pieces(model: bytes) -> Side:
         name = processor.id_to_piece(i)
         return bytes([int(name[3:5], 16)]) if processor.is_byte(i) else name.replace("▁", " ").encode()
     tokens = [token(i) for i in range(processor.get_piece_size())]
-    return Side(lambda texts: processor.encode([t[1:] for t in texts], num_threads=1), tokens,
-                np.array([len(t) for t in tokens]))
-
+    space = [processor.piece_to_id("▁")]
+    return Side(lambda text: processor.encode(text[1:]) or space, tokens, np.array([len(t) for t in tokens]))
 
-def parts(text: str) -> list[str]:
-    """A long text in parts that both sides encode as they do the whole."""
-    cut, start = [], 0
-    while len(text) - start > PART and (place := PLACE.search(text, start + PART)):
-        cut.append(text[start:place.start()])
-        start = place.start()
-    return [*cut, text[start:]]
 
+def encoded(side: Side, words: list[str]) -> list[list[int] | None]:
+    """Ids of the tokens of each word, or None if their bytes aren't the word's.
 
-def encoded(side: Side, text: str) -> np.ndarray | None:
-    """Ids of the tokens of a text, or None if their bytes aren't the text's."""
-    out = []
-    for part in parts(text):
-        ids = side.encode([part])[0]
-        if b"".join(map(side.tokens.__getitem__, ids)) != part.encode():
-            return None
-        out.append(np.array(ids, np.int32))
-    return np.concatenate(out)
+    Words are encoded as one text, which takes far less time than one by one.
+    If that text doesn't come back whole, its halves are tried."""
+    text = "".join(words)
+    ids, whole = side.encode(text) if words else [], text.encode()
+    if b"".join([side.tokens[i] for i in ids]) == whole:
+        ends = np.searchsorted(np.cumsum(side.sizes[ids]), np.cumsum([len(w.encode()) for w in words])) + 1 if words else []
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+    if len(words) == 1:
+        return [None]
+    return encoded(side, words[:len(words) // 2]) + encoded(side, words[len(words) // 2:])
 
 
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -121,52 +120,92 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         to = farther
 
 
-def written(ids: np.ndarray, side: np.ndarray, group: np.ndarray) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2``.  Tokens come by group, A first."""
+def written(ids: np.ndarray, side: np.ndarray, group: np.ndarray) -> list[str]:
+    """Each token with the sign before it in a text like ``a1,a2|b1;a3|b2``.
+    Tokens come by group, A first."""
     new_group = np.diff(group, prepend=-1) != 0
     marks = np.where(new_group, ";", np.where(np.diff(side, prepend=0) > 0, "|", ","))
-    return "".join([m + str(i) for m, i in zip(marks.tolist(), ids.tolist())])[1:]
+    return [mark + str(i) for mark, i in zip(marks.tolist(), ids.tolist())]
+
+
+class Part(NamedTuple):
+    """A stretch of text, aligned."""
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str
+    links: np.ndarray  # a pair of ids as one number
 
 
-def align(a: list[np.ndarray], b: list[np.ndarray], sizes_a: np.ndarray, sizes_b: np.ndarray) -> list[tuple]:
-    """The values of ``ALIGNED`` for each of several texts, given by the ids of
-    both sides."""
-    ids_a, ids_b = np.concatenate(a), np.concatenate(b)
+def align(a: list[list[int]], b: list[list[int]], sizes_a: np.ndarray, sizes_b: np.ndarray) -> list[Part]:
+    """Align several stretches of text, given by the ids of both sides."""
+    ids_a, ids_b = (np.array([*chain.from_iterable(ids)], np.int32) for ids in (a, b))
     ends_a, ends_b = np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b])
     last = last_of_group(ends_a, ends_b)
     side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
     order = np.lexsort((side, last))  # stable, so tokens of a side stay in order
-    ids, side, last = np.concatenate([ids_a, ids_b])[order], side[order], last[order]
+    tokens = written(np.concatenate([ids_a, ids_b])[order], side[order], last[order])
     # every stretch between two neighbouring ends is a link of its own
     ends = np.union1d(ends_a, ends_b)
     links = ids_a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | ids_b[np.searchsorted(ends_b, ends)]
-    out, token, link, done_a = [], 0, 0, 0
-    for one_a, one_b in zip(a, b):
-        tokens, done_a = slice(token, token + len(one_a) + len(one_b)), done_a + len(one_a)
-        upto = int(np.searchsorted(ends, ends_a[done_a - 1], "right"))
-        pairs, times = np.unique(links[link:upto], return_counts=True)
-        groups = int((np.diff(last[tokens], prepend=-1) != 0).sum())
-        out.append((len(one_a), len(one_b), groups, upto - link, written(ids[tokens], side[tokens], last[tokens]),
-                    (pairs >> 32, pairs & 0xFFFFFFFF, times)))
-        token, link = tokens.stop, upto
+    token_ends = np.cumsum([len(x) + len(y) for x, y in zip(a, b)])
+    link_ends = np.searchsorted(ends, ends_a[np.cumsum([len(x) for x in a]) - 1], "right")
+    out, token, link = [], 0, 0
+    for one_a, one_b, token_end, link_end in zip(a, b, token_ends.tolist(), link_ends.tolist()):
+        groups = "".join(tokens[token:token_end])[1:]
+        out.append(Part(len(one_a), len(one_b), groups.count(";") + 1, groups, links[link:link_end]))
+        token, link = token_end, link_end
     return out
 
 
-def aligned_texts(texts: list[str | None], side_a: Side, side_b: Side) -> list[pa.Array]:
-    """The columns of ``ALIGNED`` for a list of texts."""
-    found, rows = [], []
-    for row, text in enumerate(texts):
-        if text and (a := encoded(side_a, " " + text)) is not None and (b := encoded(side_b, " " + text)) is not None:
-            rows.append(row)
-            found.append((a, b))
-    values = [(0, 0, 0, 0, "", ((), (), ()))] * len(texts)
-    for row, value in zip(rows, align(*map(list, zip(*found)), side_a.sizes, side_b.sizes) if found else ()):
-        values[row] = value
-    *plain, links = map(list, zip(*values))
-    ends = np.cumsum([0, *(len(times) for _, _, times in links)])
-    flat = [pa.array(np.concatenate([np.asarray(part, np.int32) for part in parts_]), pa.int32()) for parts_ in zip(*links)]
-    pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, ["a", "b", "times"]))
-    return [pa.array(column, kind) for column, kind in zip(plain, ALIGNED.values())] + [pairs]
+class Aligner:
+    """Aligns texts word by word, each different word once."""
+
+    def __init__(self, side_a: Side, side_b: Side):
+        self.side_a, self.side_b = side_a, side_b
+        self.known: dict[str, Part | None] = {}
+
+    def learn(self, words: set[str]) -> dict[str, Part | None]:
+        """The given words, aligned; None for those that a tokenizer doesn't
+        give back byte by byte."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        new = [word for word in words if word not in self.known]
+        # what ends in white space can end a text only, so nothing may follow it
+        last, new = [w for w in new if w[-1].isspace()], [w for w in new if not w[-1].isspace()]
+        ids = [*zip(*(encoded(side, new) + [encoded(side, [w])[0] for w in last] for side in (self.side_a, self.side_b)))]
+        new += last
+        whole = [pair for pair in ids if pair[0] is not None and pair[1] is not None]
+        parts = iter(align(*map(list, zip(*whole)), self.side_a.sizes, self.side_b.sizes) if whole else ())
+        found = {word: next(parts) if a is not None and b is not None else None for word, (a, b) in zip(new, ids)}
+        self.known |= {word: part for word, part in found.items() if len(word) <= LONGEST}
+        return found
+
+    def columns(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` for a list of texts."""
+        cut = [PLACE.split(" " + text) if text else [] for text in texts]
+        found = self.learn(set(chain.from_iterable(cut)))
+        rows = []
+        for words in cut:
+            parts = [self.known[word] if word in self.known else found[word] for word in words]
+            if not parts or None in parts:
+                rows.append((0, 0, 0, 0, "", ((), (), ())))
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*parts)
+            links = np.concatenate(links)
+            pairs, times = np.unique(links, return_counts=True)
+            rows.append((sum(n_a), sum(n_b), sum(n_groups), len(links), ";".join(groups), (pairs >> 32, pairs & 0xFFFFFFFF, times)))
+        *plain, links = map(list, zip(*rows))
+        ends = np.cumsum([0, *(len(times) for _, _, times in links)])
+        flat = [pa.array(np.concatenate([np.asarray(part, np.int32) for part in parts]), pa.int32()) for parts in zip(*links)]
+        pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, ["a", "b", "times"]))
+        return [pa.array(column, kind) for column, kind in zip(plain, ALIGNED.values())] + [pairs]
+
+
+@lru_cache(1)
+def aligner(byte_vocabulary: bytes, piece_model: bytes) -> Aligner:
+    """A worker's aligner, which later tasks find with all that it knows."""
+    return Aligner(byte_level(byte_vocabulary), pieces(piece_model))
 
 
 def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes) -> DataFrame:
@@ -184,7 +223,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes)
     rows = without(docs, *ALIGNED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = byte_level(byte_vocabulary), pieces(piece_model)
+        align_texts = aligner(byte_vocabulary, piece_model).columns
         for batch in batches:
             texts, start = batch.column("text"), 0
             while start < len(texts):
@@ -192,7 +231,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes)
                 while end < len(texts) and chars < AT_ONCE:
                     some.append(texts[end].as_py())
                     end, chars = end + 1, chars + len(some[-1] or "")
-                columns = batch.slice(start, end - start).columns + aligned_texts(some, *sides)
+                columns = batch.slice(start, end - start).columns + align_texts(some)
                 yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *ALIGNED])
                 start = end
 

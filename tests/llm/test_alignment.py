@@ -1,11 +1,13 @@
 """Aligned tokens against a walk along both token sequences."""
 
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from shoplake.llm import alignment
 
@@ -19,9 +21,16 @@ def files():
     return [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
+def test_ids_are_those_of_the_vocabulary_file(files):
+    tokenizer, side = Tokenizer.from_str(files[0].decode()), alignment.byte_level(files[0])
+    tokenizer.encode_special_tokens = True
+    for text in filter(None, TEXTS):
+        assert side.encode(" " + text) == tokenizer.encode(" " + text, add_special_tokens=False).ids
+
+
 def walked(text, a, b):
     """Groups and links of one text, token by token."""
-    ids_a, ids_b = a.encode([" " + text])[0], b.encode([" " + text])[0]
+    ids_a, ids_b = a.encode(" " + text), b.encode(" " + text)
     if any(b"".join(side.tokens[i] for i in ids) != (" " + text).encode() for side, ids in ((a, ids_a), (b, ids_b))):
         return 0, 0, "", []
     ends_a, ends_b = np.cumsum(a.sizes[ids_a]).tolist(), np.cumsum(b.sizes[ids_b]).tolist()
@@ -52,11 +61,13 @@ def test_groups_and_counts_are_those_of_a_walk(spark, files, frequent):
     assert all(r.n_groups == (r.groups.count(";") + 1 if r.groups else 0) for r in found)
 
 
-def test_long_texts_are_cut_where_both_sides_agree(files):
-    text = " " + "so they said: it's 5 o'clock, " * 9000
-    assert len(alignment.parts(text)) > 2 and "".join(alignment.parts(text)) == text
+def test_words_are_encoded_as_in_the_whole_text(files):
+    draw = random.Random(8)
+    signs = ["word", "it's", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "12", "...", "é", "北京", "-", "\r\n", "\u200b", "A"]
+    texts = [" " + "".join(draw.choices(signs, k=60)) for _ in range(400)]
     for side in (alignment.byte_level(files[0]), alignment.pieces(files[1])):
-        assert alignment.encoded(side, text).tolist() == side.encode([text])[0]
+        for text in texts:
+            assert [i for word in alignment.PLACE.split(text) for i in side.encode(word)] == side.encode(text)
 
 
 def test_empty_table(spark, files):
