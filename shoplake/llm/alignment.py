@@ -18,11 +18,10 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +38,6 @@ AT_ONCE = 1_000_000
 # A text is cut before each space after a word.  No token of either side
 # reaches over such a place, and none depends on what is beyond it.
 PLACE = re.compile(r"(?<=\S)(?= )")
-# Most words come again and again, so a worker remembers them: so many, of up to
-# so many characters.
-REMEMBERED, LONGEST = 200_000, 50
 # Pairs that every task holds in memory, the most frequent ones.
 FREQUENT = 500_000
 
@@ -91,19 +87,23 @@ def pieces(model: bytes) -> Side:
     return Side(lambda text: processor.encode(text[1:]) or space, tokens, np.array([len(t) for t in tokens]))
 
 
-def encoded(side: Side, words: list[str]) -> list[list[int] | None]:
-    """Ids of the tokens of each word, or None if their bytes aren't the word's.
+def encoded(side: Side, words: list[str]) -> tuple[list[int], list[int]]:
+    """Ids of the tokens of all words in a row, and how many each word has: none
+    if their bytes aren't the word's.
 
     Words are encoded as one text, which takes far less time than one by one.
     If that text doesn't come back whole, its halves are tried."""
+    if not words:
+        return [], []
     text = "".join(words)
-    ids, whole = side.encode(text) if words else [], text.encode()
-    if b"".join([side.tokens[i] for i in ids]) == whole:
-        ends = np.searchsorted(np.cumsum(side.sizes[ids]), np.cumsum([len(w.encode()) for w in words])) + 1 if words else []
-        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+    ids = side.encode(text)
+    if b"".join([side.tokens[i] for i in ids]) == text.encode():
+        ends = np.searchsorted(np.cumsum(side.sizes[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
+        return ids, np.diff(ends, prepend=0).tolist()
     if len(words) == 1:
-        return [None]
-    return encoded(side, words[:len(words) // 2]) + encoded(side, words[len(words) // 2:])
+        return [], [0]
+    halves = encoded(side, words[:len(words) // 2]), encoded(side, words[len(words) // 2:])
+    return halves[0][0] + halves[1][0], halves[0][1] + halves[1][1]
 
 
 def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
@@ -120,92 +120,83 @@ def last_of_group(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         to = farther
 
 
-def written(ids: np.ndarray, side: np.ndarray, group: np.ndarray) -> list[str]:
-    """Each token with the sign before it in a text like ``a1,a2|b1;a3|b2``.
-    Tokens come by group, A first."""
-    new_group = np.diff(group, prepend=-1) != 0
-    marks = np.where(new_group, ";", np.where(np.diff(side, prepend=0) > 0, "|", ","))
-    return [mark + str(i) for mark, i in zip(marks.tolist(), ids.tolist())]
+def joined(texts: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Runs of texts, put together."""
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, texts), "")
 
 
-class Part(NamedTuple):
-    """A stretch of text, aligned."""
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: np.ndarray  # a pair of ids as one number
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each of several runs of numbers."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.cumsum(sizes)], prepend=0)
 
 
-def align(a: list[list[int]], b: list[list[int]], sizes_a: np.ndarray, sizes_b: np.ndarray) -> list[Part]:
-    """Align several stretches of text, given by the ids of both sides."""
-    ids_a, ids_b = (np.array([*chain.from_iterable(ids)], np.int32) for ids in (a, b))
-    ends_a, ends_b = np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b])
+def align_words(words: list[str], side_a: Side, side_b: Side) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For each word the numbers of tokens of A and B, groups and links; its
+    groups as text, ``;a1,a2|b1;a3|b2``; and the links of all words in a row,
+    each pair of ids as one number."""
+    (ids_a, n_a), (ids_b, n_b) = ((np.array(ids, np.int32), np.array(n)) for ids, n in (
+        encoded(side, words) for side in (side_a, side_b)))
+    whole = (n_a > 0) & (n_b > 0)
+    ids_a, ids_b = ids_a[np.repeat(whole, n_a)], ids_b[np.repeat(whole, n_b)]
+    n_a, n_b = n_a * whole, n_b * whole
+    ends_a, ends_b = np.cumsum(side_a.sizes[ids_a]), np.cumsum(side_b.sizes[ids_b])
     last = last_of_group(ends_a, ends_b)
-    side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
-    order = np.lexsort((side, last))  # stable, so tokens of a side stay in order
-    tokens = written(np.concatenate([ids_a, ids_b])[order], side[order], last[order])
+
+    order = np.argsort(last, kind="stable")  # by group; the tokens of A come first, and those of a side stay in order
+    ids, group, of_b = np.concatenate([ids_a, ids_b])[order], last[order], order >= len(ids_a)
+    signs = np.where(np.diff(group, prepend=-1) != 0, 0, np.where(np.diff(of_b, prepend=False) & of_b, 1, 2))
+    tokens = pc.binary_join_element_wise(pa.array([";", "|", ","]).take(pa.array(signs)), pa.array(ids).cast(pa.string()), "")
+
     # every stretch between two neighbouring ends is a link of its own
-    ends = np.union1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    ends = ends[np.diff(ends, prepend=0) > 0]
     links = ids_a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | ids_b[np.searchsorted(ends_b, ends)]
-    token_ends = np.cumsum([len(x) + len(y) for x, y in zip(a, b)])
-    link_ends = np.searchsorted(ends, ends_a[np.cumsum([len(x) for x in a]) - 1], "right")
-    out, token, link = [], 0, 0
-    for one_a, one_b, token_end, link_end in zip(a, b, token_ends.tolist(), link_ends.tolist()):
-        groups = "".join(tokens[token:token_end])[1:]
-        out.append(Part(len(one_a), len(one_b), groups.count(";") + 1, groups, links[link:link_end]))
-        token, link = token_end, link_end
-    return out
-
-
-class Aligner:
-    """Aligns texts word by word, each different word once."""
-
-    def __init__(self, side_a: Side, side_b: Side):
-        self.side_a, self.side_b = side_a, side_b
-        self.known: dict[str, Part | None] = {}
-
-    def learn(self, words: set[str]) -> dict[str, Part | None]:
-        """The given words, aligned; None for those that a tokenizer doesn't
-        give back byte by byte."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [word for word in words if word not in self.known]
-        # what ends in white space can end a text only, so nothing may follow it
-        last, new = [w for w in new if w[-1].isspace()], [w for w in new if not w[-1].isspace()]
-        ids = [*zip(*(encoded(side, new) + [encoded(side, [w])[0] for w in last] for side in (self.side_a, self.side_b)))]
-        new += last
-        whole = [pair for pair in ids if pair[0] is not None and pair[1] is not None]
-        parts = iter(align(*map(list, zip(*whole)), self.side_a.sizes, self.side_b.sizes) if whole else ())
-        found = {word: next(parts) if a is not None and b is not None else None for word, (a, b) in zip(new, ids)}
-        self.known |= {word: part for word, part in found.items() if len(word) <= LONGEST}
-        return found
-
-    def columns(self, texts: list[str | None]) -> list[pa.Array]:
-        """The columns of ``ALIGNED`` for a list of texts."""
-        cut = [PLACE.split(" " + text) if text else [] for text in texts]
-        found = self.learn(set(chain.from_iterable(cut)))
-        rows = []
-        for words in cut:
-            parts = [self.known[word] if word in self.known else found[word] for word in words]
-            if not parts or None in parts:
-                rows.append((0, 0, 0, 0, "", ((), (), ())))
-                continue
-            n_a, n_b, n_groups, groups, links = zip(*parts)
-            links = np.concatenate(links)
-            pairs, times = np.unique(links, return_counts=True)
-            rows.append((sum(n_a), sum(n_b), sum(n_groups), len(links), ";".join(groups), (pairs >> 32, pairs & 0xFFFFFFFF, times)))
-        *plain, links = map(list, zip(*rows))
-        ends = np.cumsum([0, *(len(times) for _, _, times in links)])
-        flat = [pa.array(np.concatenate([np.asarray(part, np.int32) for part in parts]), pa.int32()) for parts in zip(*links)]
-        pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, ["a", "b", "times"]))
-        return [pa.array(column, kind) for column, kind in zip(plain, ALIGNED.values())] + [pairs]
+    word_ends = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
+    n_links = np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0)
+    n_groups = sums(last[:len(ids_a)] == np.arange(len(ids_a)), n_a)
+    return np.stack([n_a, n_b, n_groups, n_links]), joined(tokens, n_a + n_b), links
+
+
+def align_texts(texts: list[str | None], side_a: Side, side_b: Side) -> list[pa.Array]:
+    """The columns of ``ALIGNED`` for a list of texts.  Each different word is
+    encoded and aligned once."""
+    places: dict[str, int] = {}
+    cut = [PLACE.split(" " + text) if text else [] for text in texts]
+    at = np.array([places.setdefault(word, len(places)) for words in cut for word in words], np.int64)
+    sizes = np.array([len(words) for words in cut])
+    # what ends in white space ends a text, so it must not be encoded with anything after it
+    last = {words[-1] for words in cut if words and words[-1][-1].isspace()}
+    apart = np.zeros(len(places), bool)
+    apart[[places[word] for word in last]] = True
+    parts = [align_words([w for w in places if w not in last], side_a, side_b)] if len(places) > len(last) else []
+    parts += [align_words([word], side_a, side_b) for word in places if word in last]
+    if not parts:
+        parts = [(np.zeros((4, 0), np.int64), pa.array([], pa.string()), np.zeros(0, np.int64))]
+    counts, groups, links = (np.concatenate([p[0] for p in parts], axis=1), pa.concat_arrays([p[1] for p in parts]),
+                             np.concatenate([p[2] for p in parts]))
+    at = np.where(apart, len(places) - len(last) + np.cumsum(apart), np.cumsum(~apart))[at] - 1
+
+    whole = sums(counts[0][at] == 0, sizes) == 0
+    totals = [sums(count[at], sizes) * whole for count in counts]
+    kept = np.repeat(whole, sizes)
+    at, sizes = at[kept], sizes * whole
+    n_links = counts[3][at]
+    first = (np.cumsum(counts[3]) - counts[3])[at]
+    links = links[np.repeat(first - (np.cumsum(n_links) - n_links), n_links) + np.arange(n_links.sum())]
+    pairs = [np.unique(part, return_counts=True) for part in np.split(links, np.cumsum(totals[3])[:-1])]
+    ends = pa.array(np.cumsum([0, *(len(times) for _, times in pairs)]), pa.int32())
+    pair, times = (np.concatenate(column) for column in zip(*pairs))
+    linked = pa.StructArray.from_arrays([pa.array(column, pa.int32()) for column in (pair >> 32, pair & 0xFFFFFFFF, times)],
+                                        ["a", "b", "times"])
+    return [*(pa.array(total, pa.int64()) for total in totals),
+            pc.utf8_slice_codeunits(joined(groups.take(pa.array(at)), sizes), 1), pa.ListArray.from_arrays(ends, linked)]
 
 
 @lru_cache(1)
-def aligner(byte_vocabulary: bytes, piece_model: bytes) -> Aligner:
-    """A worker's aligner, which later tasks find with all that it knows."""
-    return Aligner(byte_level(byte_vocabulary), pieces(piece_model))
+def tokenizers(byte_vocabulary: bytes, piece_model: bytes) -> tuple[Side, Side]:
+    """Both sides, read once by each worker."""
+    return byte_level(byte_vocabulary), pieces(piece_model)
 
 
 def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes) -> DataFrame:
@@ -223,7 +214,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes)
     rows = without(docs, *ALIGNED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align_texts = aligner(byte_vocabulary, piece_model).columns
+        sides = tokenizers(byte_vocabulary, piece_model)
         for batch in batches:
             texts, start = batch.column("text"), 0
             while start < len(texts):
@@ -231,7 +222,7 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes)
                 while end < len(texts) and chars < AT_ONCE:
                     some.append(texts[end].as_py())
                     end, chars = end + 1, chars + len(some[-1] or "")
-                columns = batch.slice(start, end - start).columns + align_texts(some)
+                columns = batch.slice(start, end - start).columns + align_texts(some, *sides)
                 yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *ALIGNED])
                 start = end
 
