@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 def bucket_of(value: Column, width: int) -> Column:
     """Exact floor division of a long by ``width`` (also for negatives)."""
     w = F.lit(int(width))
-    return ((value - F.pmod(value, w)) / w).cast("long")
+    return F.call_function("div", value, w) - F.when(value % w < 0, 1).otherwise(0)
 
 
 def _combine(kind: str, *cols: Column) -> Column:

@@ -15,6 +15,7 @@ from shoplake.operators import visits
 from shoplake.plans import common, stats
 from shoplake.sources import tables
 from shoplake.sources.changes import normalize_changes
+from shoplake.sources.sinks import write_stats
 
 DAY_MS = 86_400_000
 
@@ -107,9 +108,10 @@ def row_history(spark: SparkSession, base: str) -> DataFrame:
                     F.col("after").alias("row")))
 
 
-def product_keyword_stats(spark: SparkSession, base: str) -> DataFrame:
+def product_keyword_stats(spark: SparkSession, base: str, folder: str | None = None, batch: int = 0) -> DataFrame:
     """Per window and keyword, how often products with the keyword in their
-    name were clicked, put in carts and ordered."""
+    name were clicked, put in carts and ordered.  The rows are appended to the
+    table ``keyword_stats`` below ``folder``, by day."""
     layers = common.Layers(spark, base)
     rows = config.stored(stats.product_stats_of(layers).where("sku_name is not null and click_ct + cart_ct + order_ct > 0")
                          .select("stt", "edt", "sku_name", "click_ct", "cart_ct", "order_ct"), "product-windows")
@@ -117,7 +119,10 @@ def product_keyword_stats(spark: SparkSession, base: str) -> DataFrame:
     words = kw.keyword_counts(names, "sku_name", layers.words(), ["sku_name"])
     sources = F.explode(F.array(*[F.struct(F.lit(s).alias("source"), F.col(f"{s}_ct").alias("ct"))
                                   for s in ("click", "cart", "order")])).alias("measure")
-    return (rows.join(words.select("sku_name", F.col("word").alias("keyword")), "sku_name")
-            .select("stt", "edt", "keyword", sources).groupBy("stt", "edt", "keyword", "measure.source")
-            .agg(F.sum("measure.ct").cast("long").alias("ct")).where("ct > 0")
-            .select("stt", "edt", "keyword", "ct", "source", now_millis().alias("ts")))
+    found = (rows.join(words.select("sku_name", F.col("word").alias("keyword")), "sku_name")
+             .select("stt", "edt", "keyword", sources).groupBy("stt", "edt", "keyword", "measure.source")
+             .agg(F.sum("measure.ct").cast("long").alias("ct")).where("ct > 0")
+             .select("stt", "edt", "keyword", "ct", "source", now_millis().alias("ts")))
+    table = f"{folder or config.new_run_dir(spark, 'statistics')}/keyword_stats"
+    write_stats(found, table, batch)
+    return spark.read.schema(found.schema).parquet(f"{table}/batch_id={batch}")

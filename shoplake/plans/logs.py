@@ -12,6 +12,7 @@ from shoplake.operators import logs as log_ops
 from shoplake.operators import visits
 from shoplake.operators.sequence import prior_max
 from shoplake.plans import common
+from shoplake.sources import sinks
 
 # Arrival order is cut into one-second buckets (in microseconds) grouped by
 # the hour for the prefix maximum behind per-line watermarks.
@@ -19,10 +20,14 @@ ARRIVAL_BUCKET_US = 1_000_000
 ARRIVAL_FANOUT = 3600
 
 
-def archive_logs(spark: SparkSession, base: str) -> DataFrame:
-    """Collector job: every received line, unchanged, with its UTC arrival
-    date (the partition of the daily archive files)."""
+def archive_logs(spark: SparkSession, base: str, folder: str | None = None, batch: int = 0) -> DataFrame:
+    """Collector job: keep every received line, unchanged, in text files by UTC
+    arrival date (``archive`` below ``folder``), and forward it to the raw log
+    topic (``ods_base_log``).  A batch that is there already adds nothing."""
     lines = common.Layers(spark, base).lines()
+    folder = folder or config.new_run_dir(spark, "logs")
+    sinks.write_archive(lines, f"{folder}/archive", batch)
+    sinks.write_lines(lines, f"{folder}/ods_base_log", batch)
     return lines.select("line_id", F.to_date("received_at").alias("ingest_date"), "line")
 
 
@@ -97,7 +102,7 @@ def with_arrival_watermark(logs: DataFrame, delay_ms: int, out: str = "watermark
     largest ts of earlier arrivals minus ``delay_ms``; null for the first."""
     marked = prior_max(logs, F.unix_micros("received_at"), ["line_id"], F.col("ts"), "__prior",
                        ARRIVAL_BUCKET_US, ARRIVAL_FANOUT)
-    return marked.withColumn(out, F.col("__prior") - F.lit(delay_ms)).drop("__prior")
+    return marked.withColumn(out, F.try_subtract(F.col("__prior"), F.lit(delay_ms))).drop("__prior")
 
 
 def late_log_rows(spark: SparkSession, base: str, delay_ms: int = 11_000,

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-
-MOST_WORDS = 1_000_000
-FIND_RUNS = regex.compile(r"\p{Han}+|(?:(?!\p{Han})[\p{L}\p{Nd}])+").findall
-IS_HAN = regex.compile(r"\p{Han}").match
+from shoplake.operators import keywords as kw
 
 
 def topic_view(messages: DataFrame, name: str, schema: str, event_time: str) -> DataFrame:
@@ -26,36 +22,33 @@ def topic_view(messages: DataFrame, name: str, schema: str, event_time: str) ->
     return view
 
 
-def split_words(text: str | None, words: frozenset[str]) -> list[str]:
-    """Every word of a phrase, as ``explode_keywords`` finds them: runs of
-    letters or digits in lower case, and all dictionary words in Han runs."""
-    found = []
-    sizes = sorted({len(w) for w in words})
-    for run in FIND_RUNS(text or ""):
-        if not IS_HAN(run):
-            found.append(run.lower())
-            continue
-        inside = [run[i:i + n] for i in range(len(run)) for n in sizes if i + n <= len(run) and run[i:i + n] in words]
-        found += inside or [run]
-    return found
-
-
 def register_split_words(spark: SparkSession, dictionary: DataFrame, name: str = "split_words") -> None:
     """Offer the keyword splitter as a SQL table function: ``SELECT * FROM
     topic, LATERAL split_words(phrase)`` gives one row per ``word``.
 
-    The dictionary (column ``word``) goes to every task, so it may hold a
-    million words at most; join with ``explode_keywords`` beyond that.
+    The function is a query itself: runs of letters or digits in lower case,
+    and each part of a Han run that the dictionary (column ``word``) holds, or
+    the whole run if there is none.  Spark joins the phrases with the
+    dictionary, which may have any size.
     """
     config.prepare(spark)
-    rows = dictionary.where(F.length("word") > 0).select("word").distinct().limit(MOST_WORDS + 1).collect()
-    if len(rows) > MOST_WORDS:
-        raise ValueError(f"the dictionary has more than {MOST_WORDS} words")
-    words = frozenset(r["word"] for r in rows)
-
-    class SplitWords:
-        def eval(self, text: str):
-            for word in split_words(text, words):
-                yield (word,)
-
-    spark.udtf.register(name, F.udtf(SplitWords, returnType="word string"))
+    words = kw.dictionary_words(dictionary)
+    words.createOrReplaceTempView(f"{name}_words")
+    sizes = words.agg(F.min("__len").alias("least"), F.max("__len").alias("most")).first()
+    least, most = sizes["least"] or 1, sizes["most"] or 0
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS TABLE(word STRING) RETURN
+        SELECT explode(if(size(known) = 0, array(run), known)) FROM (
+          SELECT run, collect_list(words.word) AS known FROM (
+            SELECT place, run, explode(if(han, {_parts(least, most)}, array(lower(run)))) AS part FROM (
+              SELECT place, if(run RLIKE r'{kw.HAN_RUN}', run, lower(run)) AS run, run RLIKE r'{kw.HAN_RUN}' AS han
+              FROM (SELECT posexplode(regexp_extract_all(text, r'{kw.RUN_PATTERN}', 1)) AS (place, run)))
+          ) LEFT JOIN {name}_words AS words ON words.word = part GROUP BY place, run)""")
+
+
+def _parts(least: int, most: int) -> str:
+    """SQL for all parts of ``run`` that are as long as a dictionary word; the
+    run itself if it is too short for any."""
+    starts = f"sequence(1, greatest(length(run) - {least} + 1, 1))"
+    return (f"flatten(transform({starts}, i -> transform(sequence({least}, greatest(least({most}, length(run) - i + 1), {least})), "
+            f"n -> substring(run, i, n))))")

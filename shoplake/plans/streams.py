@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shoplake import config
 from shoplake.operators import logs as log_ops
-from shoplake.operators import visits
 from shoplake.sources import tables
 from shoplake.operators import orders as order_ops
 from shoplake.plans.common import AS_OF
@@ -25,6 +24,7 @@ from shoplake.streaming import live, products
 from shoplake.streaming.changes import ChangeStreamJob
 from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
+from shoplake.streaming.visits import VisitsJob
 
 
 def _log_job(spark: SparkSession, base: str, folder: str | None, outputs, with_words: bool = False):
@@ -42,16 +42,21 @@ def stream_clean_logs(spark: SparkSession, base: str, folder: str | None = None)
     return job.output("page").select(*log_ops.PAGE_COLUMNS)
 
 
+def _visits(spark: SparkSession, base: str, folder: str | None, name: str) -> DataFrame:
+    logs = _log_job(spark, base, folder and f"{folder}/logs", outputs=())
+    job = VisitsJob(spark, f"{folder}/visits" if folder else config.new_run_dir(spark, "stream"), logs)
+    job.start(name).awaitTermination()
+    return job.output(name)
+
+
 def stream_daily_visits(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming daily unique visitors with an 11-second event-time delay."""
-    job = _log_job(spark, base, folder, outputs=("visits",))
-    return job.output("visits").select(*visits.VISIT_COLUMNS)
+    return _visits(spark, base, folder, "visits")
 
 
 def stream_bounces(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Streaming bounce detection with a 1-second delay and 10-second timeout."""
-    job = _log_job(spark, base, folder, outputs=("bounces",))
-    return job.output("bounces").select("line_id", "mid", "ts", "reason")
+    return _visits(spark, base, folder, "bounces")
 
 
 def stream_visitor_stats(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

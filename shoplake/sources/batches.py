@@ -56,7 +56,7 @@ class BatchTable:
         self.path = f"{root}/{name}"
 
     def write(self, batch_id: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        if self._schema() is None:
+        if self.schema() is None:
             fields = [f for f in df.schema.fields if f.name not in partition_by]
             fields += [df.schema[name] for name in partition_by]
             system, place = files(self.spark, f"{self.path}/_schema")
@@ -67,7 +67,7 @@ class BatchTable:
                 out.close()
         write_batch(df, self.path, batch_id, partition_by=partition_by)
 
-    def _schema(self) -> T.StructType | None:
+    def schema(self) -> T.StructType | None:
         path = f"{self.path}/_schema"
         if not exists(self.spark, path):
             return None
@@ -83,7 +83,7 @@ class BatchTable:
         """All batches written so far with their ``batch_id``, or None before
         the first write.  Of several endings (see ``final_batch``), only the
         last one counts."""
-        schema = self._schema()
+        schema = self.schema()
         if schema is None:
             return None
         rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])) \
@@ -103,7 +103,7 @@ class BatchTable:
 
     def last(self, batch_id: int) -> DataFrame | None:
         """The latest batch before ``batch_id``, read alone."""
-        schema = self._schema()
+        schema = self.schema()
         earlier = [b for b in self.batches() if b < batch_id] if schema else []
         return self.spark.read.schema(schema).parquet(f"{self.path}/batch_id={earlier[-1]}") if earlier else None
 

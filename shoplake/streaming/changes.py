@@ -27,6 +27,7 @@ from shoplake.operators.sequence import prior_max_strict
 from shoplake.sources import tables
 from shoplake.sources.changes import insert_images, normalize_changes
 from shoplake.sources.batches import FINAL_BATCH, BatchTable, final_batch, last_value
+from shoplake.sources.sinks import create_dimension_tables
 from shoplake.streaming import products
 from shoplake.streaming.sources import losses
 
@@ -73,10 +74,12 @@ class ChangeStreamJob:
 
     def __init__(self, spark: SparkSession, root: str, rules_base: str, as_of,
                  province_size_ms: int = 10_000, province_delay_ms: int = 1_000,
-                 dim_buckets: int = 64, with_orders: bool = True, with_products: bool = False):
+                 dim_buckets: int = 64, with_orders: bool = True, with_products: bool = False,
+                 database: str | None = None):
         """``with_orders`` off leaves out the order and payment joins and the
         province statistics; ``with_products`` adds the events that the product
-        statistics count."""
+        statistics count.  In ``database``, a table is created for every
+        dimension that routing needs."""
         self.spark = config.prepare(spark)
         self.root = root
         self.rules_base = rules_base
@@ -93,6 +96,7 @@ class ChangeStreamJob:
         self.dim_buckets = dim_buckets
         self.with_orders = with_orders
         self.with_products = with_products
+        self.database = database
         self.product_clock = BatchTable(spark, root, "state/product_clock")
         self.envelopes = BatchTable(spark, root, "envelopes")
         self.province_rows = BatchTable(spark, root, "state/province_rows")
@@ -168,6 +172,8 @@ class ChangeStreamJob:
         if known is not None:
             schemas = schemas.join(known.select("dim_table"), "dim_table", "left_anti")
         self.dimension_tables.write(b, schemas)
+        if self.database:
+            create_dimension_tables(schemas, self.database)
 
     # --- micro-batch ---------------------------------------------------------
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import day_of_millis
-from shoplake.sources.batches import files
+from shoplake.sources.batches import BatchTable, exists, files
 
 
 def table_stream(spark: SparkSession, base: str, name: str,
@@ -30,6 +30,24 @@ def table_stream(spark: SparkSession, base: str, name: str,
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
+def topic_stream(spark: SparkSession, path: str, schema: str, after: int = -1) -> DataFrame:
+    """Read a topic folder of JSON lines as a stream of typed rows.
+
+    ``after`` names the last batch to skip: -1 starts from the beginning, and
+    ``latest_batch`` from what is written from now on.  A query that goes on
+    from its checkpoint must name the same batch again.
+    """
+    lines = spark.readStream.schema("value string, batch_id long").text(path)
+    rows = lines.where(F.col("batch_id") > after).select(F.from_json("value", f"struct<{schema}>").alias("row"))
+    return rows.select("row.*")
+
+
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """The last batch of a topic so far; -1 if there is none."""
+    root, name = posixpath.split(path.rstrip("/"))
+    return max(BatchTable(spark, root, name).batches(), default=-1) if exists(spark, path) else -1
+
+
 def losses(rows: DataFrame, job: str, source: Column, ts: Column, late: Column) -> DataFrame:
     """Per day, how many rows of ``source`` a job has read and how many of them
     came too late for it.  Rows without an event time have no day."""

@@ -5,9 +5,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from shoplake.plans import changes, logs
 from shoplake.sources import jdbc, sinks
 from shoplake.sources.delimited import read_delimited
-from tests.builders import EPOCH
+from shoplake.streaming.sources import latest_batch, topic_stream
+from tests.builders import EPOCH, ORDER_RULES, change, write_changes, write_logs, write_rules
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -45,6 +47,52 @@ def test_routed_facts_and_topic_round_trip(spark, tmp_path):
     assert sorted(tuple(r) for r in rows) == [(1, "insert"), (2, "insert")]
 
 
+def test_topics_are_read_as_streams(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "n long, text string")
+    topic = str(tmp_path / "topic")
+    assert latest_batch(spark, topic) == -1
+    sinks.write_topic(rows, topic, 0)
+    now = latest_batch(spark, topic)
+
+    def read(after, name):
+        stream = topic_stream(spark, topic, "n long, text string", after)
+        stream.writeStream.option("checkpointLocation", f"{tmp_path}/{name}-state").trigger(availableNow=True) \
+            .start(f"{tmp_path}/{name}").awaitTermination()
+        return sorted(tuple(r) for r in spark.read.schema(rows.schema).parquet(f"{tmp_path}/{name}").collect())
+    assert read(-1, "all") == [(1, "a"), (2, None)] and read(now, "new") == []
+    sinks.write_topic(rows.where("n = 2"), topic, 1)
+    assert read(-1, "all") == [(1, "a"), (2, None), (2, None)] and read(now, "new") == [(2, None)]
+
+
+def test_jobs_write_what_they_return(spark, tables_dir, tmp_path):
+    write_rules(spark, tables_dir, ORDER_RULES)
+    write_changes(spark, tables_dir, [change(1, "order_info", "c", after={"id": 1, "extra": 2}), change(2, "sku_info", "r", after={"id": 3}),
+                                      change(3, "coupon_use", "c", after={"id": 4})])
+    out = str(tmp_path / "out")
+    envelopes = changes.normalize_changes(spark, tables_dir, out)
+    assert envelopes.count() == spark.read.parquet(f"{out}/ods_base_db").count() == 3
+    assert [r.data for r in changes.route_changes(spark, tables_dir, out).collect()] == [{"id": "1"}]
+    assert [tuple(r) for r in spark.read.text(f"{out}/topics").select("sink_table", "value").collect()] == [("dwd_order_info", '{"id":"1"}')]
+    assert [r.change_id for r in spark.read.parquet(f"{out}/unrouted").collect()] == [3]
+    assert [r.dim_table for r in spark.read.parquet(f"{out}/dimensions").collect()] == ["dim_sku_info"]
+    write_logs(spark, tables_dir, ["  a line ", "{}"])
+    for _ in range(2):  # the second time adds nothing
+        assert logs.archive_logs(spark, tables_dir, out).count() == 2
+    for name in ("archive", "ods_base_log"):
+        assert sorted(r.value for r in spark.read.text(f"{out}/{name}").collect()) == ["  a line ", "{}"]
+
+
+def test_dimension_tables_are_created_once(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE made_for_test LOCATION '{tmp_path}/db'")
+    schema = "dim_table string, columns array<string>, pk string, extend string"
+    sinks.create_dimension_tables(spark.createDataFrame([("dim_a", ["id", "a name"], "id", "SALT = 'x'")], schema), "made_for_test")
+    sinks.create_dimension_tables(spark.createDataFrame([("dim_a", ["other"], "other", "")], schema), "made_for_test")
+    assert spark.table("made_for_test.dim_a").dtypes == [("id", "string"), ("a name", "string")]
+    properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES made_for_test.dim_a").collect()}
+    assert properties["key"] == "id" and properties["suffix"] == "SALT = 'x'"
+    spark.sql("DROP DATABASE made_for_test CASCADE")
+
+
 def test_stats_table_keeps_all_batches_of_a_day(spark, tmp_path):
     df = spark.createDataFrame([("2026-03-02 00:00:00", 1, 9), ("2026-03-03 10:00:00", 2, 9)],
                                "stt string, ct long, scratch long")

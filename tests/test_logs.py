@@ -159,3 +159,25 @@ def test_a_busy_device_is_spread_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_odd_times_and_repeated_keys_stop_nothing(spark, tables_dir):
+    write_logs(spark, tables_dir, [log_line("m", 9_000_000_000_000_000_000, page_id="home"), log_line("m", (1 << 63) - 1, page_id="home"),
+                                   log_line("m", -(1 << 63), page_id="home"), log_line("m", at(1), page_id="home"),
+                                   log_line("m", at(2), start={"a": 1}).replace('"a": 1', '"a": 1, "a": 2'),
+                                   log_line("m", at(3), start="text")])
+    visits = logs.daily_visits(spark, tables_dir).collect()
+    assert sorted((str(r.visit_date), r.line_id) for r in visits) == [("2026-03-02", 4), ("None", 3)]
+    assert {r.day: r.devices for r in reports.approx_daily_uv(spark, tables_dir).collect()}.keys() == {visits[0].visit_date, visits[1].visit_date}
+    assert _ids(logs.bounces(spark, tables_dir)) == [1, 2, 3, 4]
+    assert sum(r.pv_ct for r in stats.visitor_stats(spark, tables_dir).collect()) == 4
+    starts = {r.line_id: r.start for r in logs.start_logs(spark, tables_dir).collect()}
+    assert starts.keys() == {5, 6} and starts[6] == '"text"' and starts[5].startswith('{"a":1')
+    logs.late_log_rows(spark, tables_dir).collect()
+
+
+def test_plain_page_jobs_read_the_logs_once(spark, tables_dir):
+    write_logs(spark, tables_dir, [log_line("m", at(1), page_id="home")])
+    for job in (logs.entry_pages, logs.search_terms, logs.display_logs):
+        plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -12,6 +12,7 @@ from shoplake.plans import duckdb_sql
 from shoplake.streaming.changes import ChangeStreamJob
 from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
+from shoplake.streaming.visits import VisitsJob
 from tests import crosscheck
 from tests.builders import (ORDER_RULES, at, change, log_line, text_time, write_changes, write_logs, write_rules,
                             write_words)
@@ -67,9 +68,12 @@ def test_log_streams_over_three_batches_with_replay(spark, data_root, tmp_path):
     assert job.output("visitor_stats").count() == before
     con = _duck(base)
     sql = duckdb_sql.statements()
+    pending = VisitsJob(spark, config.new_run_dir(spark, "test-visits"), job)
+    for name in ("visits", "bounces"):
+        pending.start(name).awaitTermination()
     checks = {"stream_clean_logs": job.output("page"),
-              "stream_daily_visits": job.output("visits"),
-              "stream_bounces": job.output("bounces"),
+              "stream_daily_visits": pending.output("visits"),
+              "stream_bounces": pending.output("bounces"),
               "stream_visitor_stats": job.output("visitor_stats"),
               "stream_keyword_stats": job.output("keyword_stats")}
     for name, df in checks.items():
@@ -126,13 +130,11 @@ def test_first_batch_without_pages_then_stop_and_resume(spark, tmp_path):
     assert _pages_of(job) == []
     job.process(rows.where("line_id in (3, 4)"), 1)
     job.flush()  # the input ends here for now
-    assert {r.mid for r in job.output("visits").collect()} == {"m", "n"}
     resumed = LogStreamJob(spark, folder, words=words)  # a new process goes on in the same folder
     resumed.process(rows.where("line_id = 5"), 2)
     resumed.process(rows.where("line_id = 5"), 2)  # replayed after a restart
     resumed.flush()
     assert _pages_of(resumed) == [3, 4, 5]
-    assert {r.mid: r.ts for r in resumed.output("visits").collect()} == {"m": at(2), "n": at(40)}
     assert sorted((r.keyword, r.ct) for r in resumed.output("keyword_stats").collect()) == [("red", 1), ("ring", 1)]
     stats = resumed.output("visitor_stats").collect()
     assert sum(r.pv_ct for r in stats) == 3 and sum(r.uv_ct for r in stats) == 2
@@ -256,3 +258,28 @@ def test_product_windows_close_one_by_one(spark, tmp_path):
     assert [(r["stt"][-8:], r["sku_name"], *[r[m] for m in measures]) for r in rows] == [
         ("00:00:00", "ring", 2, 1, 2, 2, 1, 1, 1, 1, 1), ("00:05:00", "ring", 2, 2, 1, 2, 1, 1, 1, 1, 0)]
     assert [float(r["order_amount"] + r["payment_amount"] + r["refund_amount"]) for r in rows] == [6.25, 7.0]
+
+
+def test_visits_and_bounces_are_decided_as_time_passes(spark, tmp_path):
+    day = 86_400
+    pages = [  # seconds, previous page, device
+        (10, None, "m"), (15, "home", "m"),  # read on in time
+        (30, None, "m"), (33, None, "m"),  # the next page starts another visit
+        (33.5, "home", "n"), (33.2, None, "n"),  # arrives after its next page, half a second late
+        (100, None, "m"),  # silence, as it turns out
+        (1, None, "m"),  # far too late for both
+        (day + 5, None, "m"), (day + 50, "home", "n")]
+    write_logs(spark, str(tmp_path), [log_line(mid, at(t), page_id="home", last_page_id=last) for t, last, mid in pages])
+    rows = spark.read.parquet(f"{tmp_path}/log_lines.parquet")
+    logs, decided = LogStreamJob(spark, f"{tmp_path}/logs", outputs=()), []
+    for number, part in enumerate(["line_id <= 4", "line_id between 5 and 8", "line_id > 8"]):
+        logs.process(rows.where(part), number)
+        job = VisitsJob(spark, f"{tmp_path}/visits", logs)  # a new process each time
+        for name in ("visits", "bounces"):
+            job.start(name).awaitTermination()
+        decided.append([sorted(r.line_id for r in job.out[name].read().collect()) for name in ("visits", "bounces")])
+    assert decided == [[[], []], [[], [3, 4]], [[1, 6], [3, 4, 7, 9]]]
+    assert sorted((r.mid, r.visit_date.day, r.line_id) for r in job.output("visits").collect()) == [
+        ("m", 2, 1), ("m", 3, 9), ("n", 2, 6)]
+    assert sorted((r.line_id, r.reason) for r in job.output("bounces").collect()) == [
+        (3, "next_entry"), (4, "timeout"), (7, "timeout"), (9, "timeout")]
