@@ -2,7 +2,11 @@
 
 A passage matches a benchmark item if the item can be turned into it with
 edits (a word replaced, added or left out) to at most a fifth of the item's
-words.  Words are compared without case and punctuation.
+words.  Words are compared without case and punctuation; in scripts without
+spaces, each character counts as a word.
+
+Short items occur in ordinary prose by chance, so they match whole lines and
+whole sentences only, word for word.
 
 Candidates come from the CGK embedding: a random walk reads a word sequence
 and, at each step, repeats or moves on as a random function of the step and
@@ -34,7 +38,16 @@ SAMPLED = 3  # places of the embedding that a key holds
 PAIR_BITS = 22
 WORDS_AT_ONCE = 2_000_000
 ITEMS_AT_ONCE = 5_000
-find_words = re.compile(r"\w+").findall
+# Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003134f"
+has_unspaced = re.compile(f"[{UNSPACED}]").search
+spaced_words = re.compile(r"\w+").findall
+all_words = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+").findall
+LINES, SENTENCES = re.compile(r"[\r\n]+"), re.compile(r"[\r\n.!?\u3002\uff01\uff1f]+")
+
+
+def find_words(text: str) -> list[str]:
+    return all_words(text) if has_unspaced(text) else spaced_words(text)
 
 
 @dataclass(frozen=True)
@@ -81,6 +94,7 @@ class Passages:
     pairs: np.ndarray  # whether a hashed word pair occurs in an item
     classes: tuple[SizeClass, ...]
     edits: float
+    short: dict[tuple[str, ...], list[int]]  # places in ids of the items with these words
 
 
 def pair_hash(words: np.ndarray) -> np.ndarray:
@@ -128,11 +142,15 @@ def size_class(words: list[np.ndarray], items: np.ndarray, edits: float, recall:
 
 def prepare(ids: list, texts: list[str], edits: float = 0.2, recall: float = 0.99,
             min_words: int = 8, seed: int = 17) -> Passages:
-    """Prepare benchmark items.  Null items and items of fewer than
-    ``min_words`` words, which ordinary prose contains by chance, are left
-    out."""
+    """Prepare benchmark items.  Items of fewer than ``min_words`` words match
+    whole lines and sentences; null items and those without any word match
+    nothing."""
     split = [(i, find_words(t.casefold())) for i, t in zip(ids, texts) if t]
+    few = [(i, w) for i, w in split if 0 < len(w) < min_words]
     split = [(i, w) for i, w in split if len(w) >= min_words]
+    short: dict[tuple[str, ...], list[int]] = {}
+    for place, (_, w) in enumerate(few, len(split)):
+        short.setdefault(tuple(w), []).append(place)
     vocabulary = {w: n for n, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
     words = [np.array([vocabulary[w] for w in ws], np.int32) for _, ws in split]
     pairs = np.zeros(1 << PAIR_BITS, bool)
@@ -143,8 +161,8 @@ def prepare(ids: list, texts: list[str], edits: float = 0.2, recall: float = 0.9
         top = int(sizes[rest].min() * 1.25)
         members = np.flatnonzero(rest & (sizes <= top))
         classes.append((top, size_class(words, members, edits, recall, rng)))
-    return Passages(np.array([i for i, _ in split], dtype=object), tuple(words), vocabulary, pairs,
-                    tuple(c for _, c in classes), edits)
+    return Passages(np.array([i for i, _ in split + few], dtype=object), tuple(words), vocabulary, pairs,
+                    tuple(c for _, c in classes), edits, short)
 
 
 def fewest_edits(item: np.ndarray, words: np.ndarray) -> int:
@@ -169,7 +187,7 @@ def fewest_edits(item: np.ndarray, words: np.ndarray) -> int:
 
 def search(passages: Passages, texts: list[str | None]) -> list[tuple[int, int, int]]:
     """``(text, item, edits)`` for every item found in a text, by position."""
-    found, start = [], 0
+    found, start = short_items(passages, texts) if passages.short else [], 0
     while start < len(texts) and passages.words:
         parts, total, end = [], 0, start
         while end < len(texts) and total < WORDS_AT_ONCE:
@@ -181,6 +199,15 @@ def search(passages: Passages, texts: list[str | None]) -> list[tuple[int, int,
     return found
 
 
+def short_items(passages: Passages, texts: list[str | None]) -> list[tuple[int, int, int]]:
+    """Short items that are a whole line or sentence of a text."""
+    found = set()
+    for at, text in enumerate(texts):
+        for part in {*LINES.split(text or ""), *SENTENCES.split(text or "")}:
+            found |= {(at, item, 0) for item in passages.short.get(tuple(find_words(part.casefold())), ())}
+    return sorted(found)
+
+
 def search_words(passages: Passages, texts: list[np.ndarray]) -> list[tuple[int, int, int]]:
     words, starts = laid_out(texts, 1)
     known = passages.pairs[pair_hash(words)]
@@ -222,8 +249,9 @@ def prepared_blocks(benchmark: DataFrame, **options) -> Iterator[Passages]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``(doc_id, item_id, edits)`` for each benchmark item in a document.
 
-    Documents without benchmark text, also null and empty ones, give no row.
-    Each block of the benchmark is held against all documents.
+    Documents without benchmark text, also null and empty ones, give no row;
+    repeated rows give theirs each.  Each block of the benchmark is held against
+    all documents.
     """
     def run(passages: Passages):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +272,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item.  Rows
-    with a null or empty text stay."""
+    with a null or empty text stay, and so do all copies of a clean row."""
     def clean(passages: Passages):
         @F.pandas_udf("boolean")
         def without_items(texts: pd.Series) -> pd.Series:

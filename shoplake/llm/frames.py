@@ -16,6 +16,12 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
+def packed(df: DataFrame, name: str, *needed: str) -> DataFrame:
+    """The columns ``needed`` and all of ``df`` as the struct ``name``, so that
+    working columns can't clash with any of its columns."""
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(name), *needed)
+
+
 def row_hash(df: DataFrame, seed: int) -> Column:
     """A 64-bit hash of the whole row: equal rows agree, whatever task reads
     them, and another seed gives an unrelated order."""

@@ -83,6 +83,7 @@ def plan_mix(measured: DataFrame, weights=(5, 2, 1), share: float = 1.5,
     A document is taken if more than half of it fits into what the documents
     before it leave, so a source misses its target by half a document at most.
     """
+    measured = measured.select("source", *MEASURES)
     totals = config.stored(measured.groupBy("source", "_range").agg(F.sum("_size").alias("_words")),
                            "mix-ranges")
     targets = source_targets(totals.groupBy("source").agg(F.sum("_words").alias("source_size")),
@@ -116,15 +117,15 @@ def plan_mix(measured: DataFrame, weights=(5, 2, 1), share: float = 1.5,
 def take(measured: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``copies``, the times that the mix takes a document, and the sizes
     and target of its source."""
-    plan = plan.withColumnRenamed("source", "_source")
+    names = without(measured, "copies", *OUTPUTS, *MEASURES).columns
+    rows = measured.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), "source", *MEASURES)
     more = ((F.col("_range") < F.col("_open_range"))
             | ((F.col("_range") == F.col("_open_range")) & (F.col("_key") <= F.col("_last"))))
-    return (without(measured, "copies", *OUTPUTS)
-            .join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", (F.col("epochs") + F.coalesce(more, F.lit(False)).cast("int")).cast("int"))
-            .withColumn("size", F.col("_size"))
-            .withColumn("taken", F.col("_size") * F.col("copies"))
-            .drop("_source", "epochs", "_open_range", "_last", *MEASURES))
+    copies = (F.col("epochs") + F.coalesce(more, F.lit(False)).cast("int")).cast("int")
+    return (rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", copies)
+            .select("_row.*", "source_size", "target", "copies", F.col("_size").alias("size"),
+                    (F.col("_size") * F.col("copies")).alias("taken")))
 
 
 def mix(docs: DataFrame, quality: Column | None = None, weights=(5, 2, 1), share: float = 1.5,

@@ -30,6 +30,8 @@ AXES = 4  # projected dimensions of a curve
 BITS = 6  # per axis
 BLOCK_ROWS = 20_000
 LEAST_BLOCKS = 64
+# Scores that differ by less come from rounding; smaller ids go first among them.
+TIE = 1e-12
 
 
 def hilbert(points: np.ndarray, bits: int) -> np.ndarray:
@@ -131,6 +133,10 @@ def best_in_blocks(keep: int):
                     found = np.concatenate([scores[rows], queries[0][rows] @ vectors[~asked].T], axis=1)
                     owners = np.concatenate([ids[rows], np.broadcast_to(own[~asked], (len(found), (~asked).sum()))], axis=1)
                     best = np.argpartition(-found, keep - 1, axis=1)[:, :keep]
+                    least = np.take_along_axis(found, best, 1).min(axis=1, keepdims=True) - TIE
+                    for tied in np.flatnonzero((found >= least).sum(axis=1) > keep):
+                        close = np.round(found[tied] / TIE)
+                        best[tied] = np.lexsort((owners[tied], -close))[:keep]
                     scores[rows] = np.take_along_axis(found, best, 1)
                     ids[rows] = np.take_along_axis(owners, best, 1)
         yield from results()
@@ -196,7 +202,7 @@ def nearest(vectors: DataFrame, asks: Column, count: int = 5, curves: int = 20,
     near = (dealt.repartition("block").sortWithinPartitions("block", F.col("asks").desc())
             .mapInArrow(best_in_blocks(keep), "query long, vec_id long, near double")
             .groupBy("query", "vec_id").agg(F.max("near").alias("near")))
-    best = Window.partitionBy("query").orderBy(F.col("near").desc(), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.round(F.col("near") / TIE).desc(), "vec_id")
     near = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= keep).drop("n", "near")
     scored = (near.join(index.select(F.col("id").alias("vec_id"), F.col("vector").alias("found")), "vec_id")
               .join(questions.select(F.col("id").alias("query"), "vector"), "query")

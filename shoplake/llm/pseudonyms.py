@@ -29,6 +29,9 @@ from shoplake.llm.frames import without
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Small and capital letters of the Greek and Cyrillic alphabets, and Latin ones with accents.
+OTHERS = tuple("".join(chr(c) for c in range(*span) if chr(c).isalpha()) for span in
+               ((0x3b1, 0x3ca), (0x391, 0x3aa), (0x430, 0x450), (0x410, 0x430), (0xdf, 0x100), (0xc0, 0xdf)))
 HEX = "0123456789abcdef"
 suspicious = re.compile(r"[0-9@]").search
 
@@ -98,13 +101,29 @@ def iban_check(country: str, account: str) -> str:
     return f"{98 - int(value) % 97:02d}"
 
 
-def iban(text: str, key: bytes, step: int) -> str | None:
+def is_iban(text: str) -> bool:
     plain = text.replace(" ", "")
-    if not 15 <= len(plain) <= 34 or iban_check(plain[:2], plain[4:]) != plain[2:4]:
-        return None
-    account = move_letters(plain[4:], key, "iban" + plain[:2], step)
-    rest = iter(plain[:2] + iban_check(plain[:2], account) + account)
-    return "".join(c if c == " " else next(rest) for c in text)
+    return 15 <= len(plain) <= 34 and iban_check(plain[:2], plain[4:]) == plain[2:4]
+
+
+def iban(text: str, key: bytes, step: int) -> str | None:
+    """Words in capitals that follow the number may look like a part of it.  A
+    pseudonym with which they would pass the check is moved on, so that the
+    number is told from what follows in the same way again."""
+    number, after = text, ""
+    while not is_iban(number):
+        if " " not in number:
+            return None
+        number = number.rsplit(" ", 1)[0]
+        after = text[len(number):]
+    while True:
+        plain = number.replace(" ", "")
+        account = move_letters(plain[4:], key, "iban" + plain[:2], step)
+        rest = iter(plain[:2] + iban_check(plain[:2], account) + account)
+        number = "".join(c if c == " " else next(rest) for c in number)
+        words = after.split(" ")
+        if not any(is_iban(number + " ".join(words[:n])) for n in range(2, len(words) + 1)):
+            return number + after
 
 
 def social(text: str, key: bytes, step: int) -> str | None:
@@ -135,15 +154,17 @@ def address(text: str, key: bytes, step: int) -> str | None:
 
 
 def email(text: str, key: bytes, step: int) -> str | None:
-    """The domain stays.  Other letters than A-Z count as signs and stay."""
+    """The domain stays, and so do signs and letters of unlisted alphabets; a
+    name of nothing else is not changed and not reported."""
     name, domain = text.rsplit("@", 1)
-    return f"{move_letters(name, key, 'email', step)}@{domain}"
+    new = move_letters(name, key, "email", step, (DIGITS, LOWER, UPPER, *OTHERS))
+    return f"{new}@{domain}" if new != name else None
 
 
 def day(text: str, key: bytes, step: int) -> str | None:
-    """Formats 2001-12-31, 31.12.2001 and 12/31/2001."""
+    """Formats 2001-12-31, 2001/12/31, 31.12.2001 and 12/31/2001."""
     fields = re.split(r"[-./]", text)
-    order = (0, 1, 2) if "-" in text else (2, 1, 0) if "." in text else (2, 0, 1)
+    order = (0, 1, 2) if text[4] in "-/" else (2, 1, 0) if "." in text else (2, 0, 1)
     try:
         value = date(*(int(fields[i]) for i in order)).toordinal()
     except ValueError:
@@ -151,7 +172,7 @@ def day(text: str, key: bytes, step: int) -> str | None:
     if not FIRST_DAY <= value <= LAST_DAY:
         return None
     new = date.fromordinal(FIRST_DAY + moved(value - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", step))
-    return new.strftime({"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}[text[4] if "-" in text else text[2]])
+    return new.strftime(f"%Y{text[4]}%m{text[4]}%d" if text[4] in "-/" else {".": "%d.%m.%Y", "/": "%m/%d/%Y"}[text[2]])
 
 
 def secret(text: str, key: bytes, step: int) -> str | None:
@@ -173,10 +194,11 @@ KINDS = {
     "iban": Kind(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
     "card": Kind(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)", card),
     "phone": Kind(r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-                  r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)", phone),
+                  r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+                  r"|(?<!\d)(?<!\d )\d{3} \d{3} \d{4}(?! ?\d)", phone),
     "ip": Kind(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", address),
     "social": Kind(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social),
-    "date": Kind(r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", day),
+    "date": Kind(r"(?<![\d./-])(?:\d{4}([-/])\d{2}\1\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])", day),
 }
 
 

@@ -22,8 +22,9 @@ from shoplake.llm.frames import row_hash, without
 
 # numpy draws exactly up to this total.
 EXACT_TOTAL = 10**9
-# Rows that a task should put in order, and the most cells and pieces there are:
-# they bound the matrix, which passes through the driver and to every task.
+# Rows that a task should put in order, and the most cells and pieces there are.
+# The latter bound the matrix, which passes through the driver and to every task;
+# in larger tables, each cell and piece is put in order by several tasks.
 TASK_ROWS = 50_000
 MOST_PARTS = 2048
 
@@ -37,16 +38,25 @@ def piece_sizes(rows: int, shards: int, pieces: int) -> np.ndarray:
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """How many of ``draws`` rows taken without replacement are good.  Beyond
-    the range of numpy's exact sampler, the normal limit replaces it."""
+    """How many of ``draws`` rows taken without replacement are good.
+
+    Beyond the range of numpy's sampler, the distribution is inverted.  The
+    chances follow from their ratios, starting at the likeliest number; those
+    left out at both ends are too small for a double to tell from zero.
+    """
     total = good + bad
     if draws == 0 or good == 0:
         return 0
     if total < EXACT_TOTAL:
         return int(rng.hypergeometric(good, bad, draws))
-    mean = draws * good / total
-    spread = math.sqrt(mean * (bad / total) * ((total - draws) / (total - 1)))
-    return int(min(max(round(rng.normal(mean, spread)), draws - bad, 0), good, draws))
+    likeliest = (draws + 1) * (good + 1) // (total + 2)
+    reach = 40 + int(12 * math.sqrt(draws * (good / total) * (bad / total) * ((total - draws) / (total - 1))))
+    low, high = max(0, draws - bad, likeliest - reach), min(good, draws, likeliest + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = np.log(good - k) + np.log(draws - k) - np.log(k + 1) - np.log(bad - draws + k + 1)
+    chances = np.concatenate([[0.0], np.cumsum(ratios)])
+    chances = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(chances, rng.random() * chances[-1], "right"))
 
 
 def communication_matrix(cells: list[int], pieces: np.ndarray, seed: int) -> np.ndarray:
@@ -70,8 +80,24 @@ def parts_for(rows: int, least: int, most: int) -> int:
     return max(1, min(most, max(least, math.ceil(rows / TASK_ROWS))))
 
 
+def numbered(rows: DataFrame, group: str, order: str, parts: int) -> DataFrame:
+    """Add ``_place``, the place of each row in its ``group`` by the hash
+    ``order``, from 1.  Each group is cut into ``parts`` ranges of the hash,
+    which are numbered by a task each."""
+    part = F.floor((F.shiftright(order, 11) + (1 << 52)) / float(1 << 53) * parts).cast("int")
+    rows = rows.withColumn("_part", part if parts > 1 else F.lit(0))
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order))
+    if parts == 1:
+        return rows.withColumn("_place", place).drop("_part")
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (rows.groupBy(group, "_part").count()
+             .select(group, "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_ahead")))
+    return (rows.withColumn("_place", place).join(ahead, [group, "_part"])
+            .withColumn("_place", F.col("_place") + F.col("_ahead")).drop("_part", "_ahead"))
+
+
 def shard(docs: DataFrame, shards: int = 40, seed: int = 11, cells: int | None = None,
-          pieces: int | None = None) -> DataFrame:
+          pieces: int | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0).
 
     Shard sizes differ by one row at most.  Any row counts, also one with
@@ -80,15 +106,13 @@ def shard(docs: DataFrame, shards: int = 40, seed: int = 11, cells: int | None =
     ``slot`` are replaced.  By default the numbers of cells, and of pieces per
     shard, follow from the number of rows.
     """
-    spark = docs.sparkSession
-    if cells is None or pieces is None:
-        total = docs.count()
-        cells = cells or parts_for(total, 256, MOST_PARTS)
-        pieces = pieces or parts_for(math.ceil(total / shards), 16, MOST_PARTS // shards)
-    rows = without(docs, "shard", "slot", "_cell", "_order", "_piece", "_place", "_cuts")
-    names = [F.col(f"`{c}`") for c in rows.columns]
-    dealt = rows.select(*names, F.pmod(row_hash(rows, seed), F.lit(cells)).cast("int").alias("_cell"),
-                        row_hash(rows, seed + 1).alias("_order"))
+    spark, plain = docs.sparkSession, without(docs, "shard", "slot")
+    rows = plain.select(F.struct(*[F.col(f"`{c}`") for c in plain.columns]).alias("row"),
+                        *[row_hash(plain, seed + i).alias(name) for i, name in enumerate(("_cell", "_order", "_again"))])
+    total = plain.count() if cells is None or pieces is None else None
+    cells = cells or parts_for(total, 256, MOST_PARTS)
+    pieces = pieces or parts_for(math.ceil(total / shards), 16, MOST_PARTS // shards)
+    dealt = rows.withColumn("_cell", F.pmod("_cell", F.lit(cells)).cast("int"))
     counts = {r["_cell"]: r["count"] for r in dealt.groupBy("_cell").count().collect()}
     sizes = piece_sizes(sum(counts.values()), shards, pieces)
     matrix = communication_matrix([counts.get(i, 0) for i in range(cells)], sizes, seed)
@@ -97,12 +121,9 @@ def shard(docs: DataFrame, shards: int = 40, seed: int = 11, cells: int | None =
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).reshape(shards, pieces)
     starts = F.array(*[F.lit(int(n)) for n in (starts - starts[:, :1]).ravel()])
 
-    place = F.row_number().over(Window.partitionBy("_cell").orderBy("_order"))
-    sent = (dealt.withColumn("_place", place)
+    sent = (numbered(dealt, "_cell", "_order", math.ceil(max(counts.values(), default=1) / (4 * task_rows)))
             .join(F.broadcast(cuts), "_cell")
-            .withColumn("_piece", F.size(F.filter("_cuts", lambda cut: cut < F.col("_place")))))
-    again = row_hash(rows, seed + 2)
-    slot = F.row_number().over(Window.partitionBy("_piece").orderBy(again)) - 1
-    return (sent.select(*names, "_piece")
-            .withColumn("slot", F.element_at(starts, F.col("_piece") + 1) + slot)
-            .select(*names, F.floor(F.col("_piece") / pieces).cast("int").alias("shard"), "slot"))
+            .select("row", "_again", F.size(F.filter("_cuts", lambda cut: cut < F.col("_place"))).alias("_piece")))
+    slots = numbered(sent, "_piece", "_again", math.ceil(max(sizes.max(), 1) / (4 * task_rows)))
+    return slots.select("row.*", F.floor(F.col("_piece") / pieces).cast("int").alias("shard"),
+                        (F.element_at(starts, F.col("_piece") + 1) + F.col("_place") - 1).alias("slot"))

@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from shoplake import config
 from shoplake.llm.components import connected_components
-from shoplake.llm.frames import row_hash, without
+from shoplake.llm.frames import packed, row_hash
 
 MAX_BITS = 4
 BLOCKS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -220,7 +220,7 @@ def deduplicate(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) ->
     """One document of each group of near duplicates: the one with the
     smallest id.  All columns are kept; exact repetitions of a row count as
     one document."""
-    rows = without(docs, "_row").withColumn("_row", row_hash(docs, 5))
+    rows = packed(docs, "_doc", "doc_id", "text", row_hash(docs, 5).alias("_row"))
     marked = config.stored(rows.select("doc_id", "_row", fingerprints(F.col("text"), shingle).alias("fp")), "simhash")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
     per_print = marked.groupBy("fp").agg(first)
@@ -229,4 +229,4 @@ def deduplicate(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) ->
             .select(F.col("first.doc_id").alias("_id"), F.col("first._row").alias("_kept")))
     kept = config.stored(kept, "simhash-kept")
     return (rows.join(kept, (F.col("_row") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["doc_id", "_row"]).drop("_row"))
+            .dropDuplicates(["doc_id", "_row"]).select("_doc.*"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shoplake import config
-from shoplake.llm.frames import row_hash, without
+from shoplake.llm.frames import packed, row_hash, without
 
 # Words that end neither a sentence nor a line, and one more.
 SENTENCE = re.compile(r"(?:\S++(?<![.!?])[^\S\n]++)*\S++\s*+")
@@ -118,9 +118,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 12) -> DataFrame:
     repetitions of a row count as one document and are treated alike.  Runs of
     fewer than ``min_words`` words repeat by chance and are left alone.
     """
-    rows = without(docs, "repeats_of", "_row")
-    names = [F.col(f"`{c}`") for c in rows.columns if c != "text"]
-    rows = rows.withColumn("_row", row_hash(rows, 23))
+    plain = without(docs, "repeats_of")
+    names = [F.col("_doc").getField(c).alias(c) for c in plain.columns if c != "text"]
+    rows = packed(plain, "_doc", "doc_id", "text", row_hash(plain, 23).alias("_row"))
     runs = config.stored(runs_of(rows, min_words), "sentence-runs")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "place"))
     repeated = config.stored(runs.groupBy("run").agg(F.count("*").alias("times"), first.alias("first"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.llm import components, decontamination, neighbours, simhash, spans
+from shoplake.llm import components, decontamination, mixing, neighbours, sharding, simhash, spans
 
 VOCABULARY = [f"{a}{b}{c}" for a in ("br", "st", "fl", "m") for b in "aeiou" for c in ("nd", "rk", "st", "ll", "m")]
 
@@ -160,6 +160,17 @@ def test_decontamination_keeps_all_clean_rows(leaks):
     assert decontamination.find_leaks(docs, items.limit(0)).collect() == []
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "".join(chr(0x4e00 + i * 7 % 900) for i in range(140))  # no real text
+    items = spark.createDataFrame([(1, "Name the capital."), (2, chinese), (3, None), (4, "?"), (5, "Two. Parts here")], "item_id long, text string")
+    texts = ["first\nNAME the capital\nlast", "So: name the capital. Thanks", "It is hard. Name the capital! Now", "x" + chinese[:70] + "y" + chinese[70:] + "z",
+             "two parts here", None, "", "?", "a\nTwo. Parts here"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    assert sorted(map(tuple, found)) == sorted([(0, 1, 0), (2, 1, 0), (3, 2, 1), (4, 5, 0), (8, 5, 0)] * 2)
+    assert sorted({r.doc_id for r in decontamination.decontaminate(docs, items).collect()}) == [1, 5, 6, 7]
+
+
 def test_repeated_passages_stay_once(spark):
     draw = random.Random(17)
     passage = prose(draw, 60).rsplit(".", 1)[0] + "."
@@ -232,3 +243,22 @@ def test_nearest_vectors_against_brute_force(spark):
     few = neighbours.nearest(table.where("vec_id < 3"), F.lit(True)).collect()
     assert len(few) == 6
     assert neighbours.nearest(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_close_ties_go_to_the_smallest_ids(spark):
+    base = np.random.default_rng(1).normal(size=8)
+    rows = [(i, (base * 2.0 ** (i % 40 - 20)).tolist()) for i in range(400)] + [(1000 + i, (base * (i + 3)).tolist()) for i in range(400)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 399, count=5)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [0, 1, 2, 3, 4]
+
+
+def test_own_columns_keep_their_names_and_values(spark):
+    names = ["_row", "_kept", "_runs", "_first", "_piece", "_source", "s_words", "score"]
+    docs = spark.createDataFrame([(i, f"text number {i} of a few", "web") for i in range(6)], "doc_id long, text string, source string") \
+        .select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    measured = mixing.measure(docs, F.lit(1.0))
+    results = [simhash.deduplicate(docs), spans.remove_repeats(docs), sharding.shard(docs, 2), mixing.mix(docs, max_epochs=1.0, share=1.0),
+               mixing.take(measured, mixing.plan_mix(measured))]
+    for result in results:
+        rows = result.select("doc_id", *names).distinct().collect()
+        assert len(rows) == 6 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)

@@ -115,6 +115,21 @@ def test_communication_matrix_keeps_both_margins():
     assert abs(large - 500_000) < 5_000
 
 
+def test_large_draws_follow_the_distribution(monkeypatch):
+    rng = np.random.default_rng(4)
+    wanted = rng.hypergeometric(30, 70, 20, 20_000)
+    monkeypatch.setattr(sharding, "EXACT_TOTAL", 0)
+    drawn = np.array([sharding.hypergeometric(rng, 30, 70, 20) for _ in range(20_000)])
+    assert np.abs(np.bincount(drawn, minlength=21) - np.bincount(wanted, minlength=21)).max() < 350
+    assert sharding.hypergeometric(rng, 5, 0, 3) == 3 and sharding.hypergeometric(rng, 4, 3, 7) == 4
+
+
+def test_large_cells_and_pieces_are_ordered_in_parts(spark):
+    docs = spark.range(4000).withColumnRenamed("id", "doc_id")
+    whole, cut = (sharding.shard(docs, 3, cells=4, pieces=2, task_rows=rows) for rows in (50_000, 20))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, cut.collect()))
+
+
 def test_parts_grow_with_the_table_up_to_a_limit():
     assert [sharding.parts_for(n, 16, 51) for n in (0, 10**6, 2 * 10**6, 10**12)] == [16, 20, 40, 51]
     assert sharding.parts_for(10**12, 16, 0) == 1

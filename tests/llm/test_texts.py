@@ -13,12 +13,12 @@ from shoplake.llm import pseudonyms, token_counts
 KEY = b"only used in this test"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+    "iban": ["BE68539007547034", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
     "social": ["123-45-6789", "665-01-0001", "667-99-9999", "899-99-9999"],
-    "phone": ["+1 (212) 555-7713", "+49 30 1234 567", "(212) 555-0100"],
+    "phone": ["+1 (212) 555-7713", "+49 30 1234 567", "(212) 555-0100", "415 555 2671"],
     "ip": ["10.20.30.40", "255.255.255.255"],
-    "email": ["Ann.Example+7@mail.example.com"],
-    "date": ["1980-02-29", "31.12.1999", "12/31/1999"],
+    "email": ["Ann.Example+7@mail.example.com", "иван.петров@example.com"],
+    "date": ["1980-02-29", "1980/03/05", "31.12.1999", "12/31/1999"],
 }
 OTHERS = ["4111111111111112", "1234567890123", "000-12-3456", "300.1.2.3", "1.2.3", "2001-02-30", "31.13.1999",
           "GB83 WEST 1234 5698 7654 32", "226668020056", "at@sign", "4.0."]
@@ -30,12 +30,21 @@ def test_pseudonyms_keep_the_format_and_can_be_restored(kind, value):
     text, found = change(f"See {value}, please.")
     new = text[4:-9]
     assert found == [kind] and new != value
-    assert re.sub(r"\d+", "9", re.sub(r"[A-Za-z]", "a", new)) == re.sub(r"\d+", "9", re.sub(r"[A-Za-z]", "a", value))
+    assert re.sub(r"\d+", "9", re.sub(r"[^\W\d_]", "a", new)) == re.sub(r"\d+", "9", re.sub(r"[^\W\d_]", "a", value))
     assert change(text)[1] == [kind]
     assert restore(text)[0] == f"See {value}, please."
     assert pseudonyms.replacer(b"another key for tests")(f"See {value}, please.")[0] != text
 
 
+@pytest.mark.parametrize("after", [" EUR", " 12 EUR", " A1B2 C3"])
+def test_words_after_an_account_number_are_no_part_of_it(after):
+    for last in range(40):  # some of them pass the check together with what follows
+        account = f"53900754{last:04d}"
+        value = f"BE{pseudonyms.iban_check('BE', account)}{account}{after}"
+        text, found = pseudonyms.replacer(KEY)(value)
+        assert found == ["iban"] and text != value and pseudonyms.replacer(KEY, -1)(text)[0] == value
+
+
 @pytest.mark.parametrize("value", OTHERS)
 def test_values_that_fail_their_check_stay(value):
     assert pseudonyms.replacer(KEY)(f"See {value}, please.") == (f"See {value}, please.", [])
