@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.llm import decontamination, mixing, quality, queries, sharding, simhash
+from shoplake.llm import decontamination, frames, mixing, quality, queries, sharding, simhash
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is 0.3 or more."""
     model = queries.fit_quality(docs, queries.read(spark, sf_dir, "labels"))
-    return quality.score(docs, model).where(F.col("score") >= 0.3).select(docs.columns)
+    return quality.score(frames.packed(docs, "document", "text"), model).where(F.col("score") >= 0.3).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
