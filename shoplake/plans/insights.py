@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake import config
-from shoplake.functions.times import day_of_millis, now_millis
+from shoplake.functions.times import day_of_millis, now_millis, parse_datetime
 from shoplake.operators import dimensions as dim_ops
 from shoplake.operators import keywords as kw
 from shoplake.operators import logs as log_ops
@@ -92,13 +92,13 @@ def bought_together(spark: SparkSession, base: str) -> DataFrame:
     return pairs.select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
 
 
-def row_history(spark: SparkSession, base: str) -> DataFrame:
-    """Every version of every row of the source tables, with the time it was
-    valid."""
+def row_history(spark: SparkSession, base: str, *names: str) -> DataFrame:
+    """Every version of every row of the source tables, or of the tables
+    ``names`` only, with the time it was valid."""
     config.prepare(spark)
     raw = (tables.read_table(spark, base, name) for name in (tables.DB_CHANGES, tables.CATALOG_CHANGES))
     first, second = (t.select("change_id", "topic", "value", "captured_at") for t in raw)
-    changes = (normalize_changes(first.unionByName(second), common.SHOP_DATABASES, more=["captured_at"])
+    changes = (normalize_changes(first.unionByName(second), common.SHOP_DATABASES, names or None, more=["captured_at"])
                .withColumn("id", dim_ops.change_key()).where(F.col("id").isNotNull()))
     order = Window.partitionBy("table_name", "id").orderBy("change_id")
     kept = F.when(F.col("type") != "delete", 1)
@@ -126,3 +126,58 @@ def product_keyword_stats(spark: SparkSession, base: str, folder: str | None = N
     table = f"{folder or config.new_run_dir(spark, 'statistics')}/keyword_stats"
     write_stats(found, table, batch)
     return spark.read.schema(found.schema).parquet(f"{table}/batch_id={batch}")
+
+
+def price_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines whose price differs from the catalog price in force when
+    they were ordered.  A SKU that had no price then differs from any."""
+    image, money = F.col("img"), "decimal(16,2)"
+    lines = common.Layers(spark, base, store=False).inserts("order_detail").select(
+        F.col("change_id").alias("line"), image["id"].try_cast("bigint").alias("detail_id"), image["sku_id"].alias("sku"),
+        parse_datetime(image["create_time"]).alias("create_time"), image["order_price"].try_cast(money).alias("order_price"),
+        image["sku_num"].try_cast("bigint").alias("sku_num")).where("create_time IS NOT NULL AND order_price IS NOT NULL")
+    prices = row_history(spark, base, "sku_info").select(
+        "id", "version", "valid_from", "valid_to", F.col("row")["price"].try_cast(money).alias("price"))
+    in_force = ((F.col("sku") == F.col("id")) & (F.col("valid_from") <= F.col("create_time"))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("create_time"))))
+    newest = F.max_by("price", F.when(F.col("version").isNotNull(), F.col("version"))).alias("catalog_price")
+    found = lines.join(prices, in_force, "left").groupBy(*lines.columns).agg(newest)
+    return found.where(~F.col("order_price").eqNullSafe(F.col("catalog_price"))).select(
+        "detail_id", F.col("sku").try_cast("bigint").alias("sku_id"), "create_time", "order_price", "catalog_price",
+        ((F.col("order_price") - F.col("catalog_price")) * F.col("sku_num")).cast("decimal(26,2)").alias("overcharged"))
+
+
+def channel_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, buyers and amount per day and channel.  An order counts for the
+    channel of its buyer's last log before it, however long ago that was; orders
+    without one have no channel."""
+    layers = common.Layers(spark, base, store=False)
+    logs = config.stored(log_ops.valid_logs(layers.parsed_logs()).where("uid IS NOT NULL")
+                         .select(F.col("uid").alias("mid"), "ts", "line_id", "ch"), "user-logs")
+    orders = config.stored(layers.orders().where("order_ts IS NOT NULL").select("change_id", "user_id", "total_amount", "order_ts"), "orders")
+    none = F.lit(None).cast("long")
+    # an order comes after all logs of the same millisecond
+    places = orders.where("user_id IS NOT NULL").select(
+        F.col("user_id").cast("string").alias("mid"), F.unix_millis("order_ts").alias("ts"),
+        F.lit((1 << 63) - 1).alias("line_id"), F.col("change_id").alias("order"))
+    steps = logs.select("mid", "ts", "line_id", none.alias("order")).unionByName(places)
+    last = visits.with_last_mark(steps, F.col("order").isNull()).where("order IS NOT NULL").select("order", F.col("mark.line_id").alias("line_id"))
+    channels = last.join(logs.select("line_id", "ch"), "line_id").select(F.col("order").alias("change_id"), "ch")
+    return (orders.join(channels, "change_id", "left").groupBy(F.to_date("order_ts").alias("day"), "ch")
+            .agg(F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"),
+                 F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(26,2)").alias("amount")))
+
+
+def recommend_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """For every buyer the ``n`` SKUs that were most often ordered together
+    with what they bought, without those that they have."""
+    owned = config.stored(common.Layers(spark, base, store=False).order_facts().where("user_id IS NOT NULL AND sku_id IS NOT NULL")
+                          .select("user_id", "sku_id").distinct(), "owned")
+    pairs = config.stored(bought_together(spark, base).select("sku_a", "sku_b", "orders_both"), "pairs")
+    both_ways = pairs.union(pairs.select("sku_b", "sku_a", "orders_both")).toDF("owns", "sku_id", "orders_both")
+    scores = (owned.withColumnRenamed("sku_id", "owns").join(both_ways, "owns")
+              .groupBy("user_id", "sku_id").agg(F.sum("orders_both").alias("score"))
+              .join(owned, ["user_id", "sku_id"], "left_anti"))
+    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "sku_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "sku_id", "score"))

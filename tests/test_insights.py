@@ -11,6 +11,7 @@ from tests.builders import (BASE_MS, ORDER_RULES, at, change, log_line, text_tim
 
 DAY = 86_400
 FIRST = dt.date(2026, 3, 2)
+FIRST_MIDNIGHT = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def rows(df, *columns):
@@ -123,3 +124,48 @@ def test_backfill_replaces_only_its_days(spark, shop, tmp_path):
     gmv = stats.daily_gmv(spark, shop, 20260302).first()["gmv"]
     stored = warehouse.stored_table(spark, folder, "product_stats").where(f"day = '{FIRST}'")
     assert gmv == sum(r["order_amount"] for r in stored.collect())
+
+
+def test_order_lines_are_held_against_the_price_of_their_time(spark, tables_dir):
+    def sku(change_id, op, seconds, price=None):
+        image = {"id": 7, "price": price}
+        number, topic, value, _ = change(change_id, "sku_info", op, **{"before" if op == "d" else "after": image})
+        return number, topic, value, FIRST_MIDNIGHT + dt.timedelta(seconds=seconds)
+
+    def line(i, seconds, price, number=2, item=7):
+        return change(i, "order_detail", "c", after={"id": i, "sku_id": item, "order_price": price, "sku_num": number,
+                                                     "create_time": seconds if seconds is None else text_time(seconds)})
+    lines = [line(1, 5, "1.00"), line(2, 10, "2.0"), line(3, 19, "2.50"), line(4, 20, "2.50"), line(5, 20, "3.00", None), line(6, 35, "3.00"),
+             line(7, None, "9.00"), line(8, 20, None), line(9, 20, "1.00", item=8)]
+    write_changes(spark, tables_dir, lines, [sku(20, "r", 10, "2.00"), sku(21, "u", 20, "2.50"), sku(22, "d", 30)])
+    found = rows(insights.price_audit(spark, tables_dir), "detail_id", "catalog_price", "overcharged")
+    assert [(i, *[None if v is None else float(v) for v in more]) for i, *more in found] == [
+        (1, None, None), (3, 2.0, 1.0), (5, 2.5, None), (6, None, None), (9, None, None)]
+
+
+def test_orders_count_for_the_last_channel_of_their_buyer(spark, tables_dir):
+    write_logs(spark, tables_dir, [log_line("m", at(t), page_id="home", ch=ch, uid=uid) for t, ch, uid in [
+        (10, "web", "3"), (20, "app", "3"), (20, "shop", "3"), (30, "web", "3"), (5, None, "4"), (DAY + 9, "web", "4"), (1, "app", "03")]]
+        + [log_line("m", at(1), page_id="home", ch="app")])
+    orders_ = [(1, 3, 20, "5.00"), (2, 3, 29, "1.00"), (3, 3, DAY, "2.00"), (4, 4, 9, "3.00"), (5, 5, 50, None), (6, None, 50, "4.00"), (7, 3, 9, "6.00"),
+               (8, 3, None, "7.00")]
+    write_changes(spark, tables_dir, [change(i, "order_info", "c", after={
+        "id": i, "user_id": user, "total_amount": amount, "create_time": seconds if seconds is None else text_time(seconds)})
+        for i, user, seconds, amount in orders_])
+    found = {(r.day.day, r.ch): (r.orders, r.buyers, float(r.amount)) for r in insights.channel_sales(spark, tables_dir).collect()}
+    assert found == {(2, "shop"): (2, 1, 6.0), (3, "web"): (1, 1, 2.0), (2, None): (4, 3, 13.0)}
+
+
+def test_recommendations_are_what_others_ordered_along(spark, tables_dir):
+    baskets = {1: (1, [1, 2]), 2: (2, [1, 2, 3]), 3: (3, [1, 3]), 4: (1, [1]), 5: (None, [2, 4]), 6: (4, [5])}  # order: buyer, SKUs
+    records = []
+    for order, (user, skus) in baskets.items():
+        records.append(change(len(records) + 1, "order_info", "c", after={"id": order, "user_id": user, "create_time": text_time(60)}))
+        records += [change(len(records) + 1 + i, "order_detail", "c", after={"id": order * 10 + i, "order_id": order, "sku_id": sku,
+                                                                            "create_time": text_time(60)}) for i, sku in enumerate(skus)]
+    write_changes(spark, tables_dir, records)
+    write_rules(spark, tables_dir, ORDER_RULES)
+    # together: 1 and 2 twice, 1 and 3 twice, 2 and 3 once, 2 and 4 once
+    wanted = [(1, 1, 3, 3), (1, 2, 4, 1), (2, 1, 4, 1), (3, 1, 2, 3)]
+    assert rows(insights.recommend_products(spark, tables_dir), "user_id", "rank", "sku_id", "score") == wanted
+    assert rows(insights.recommend_products(spark, tables_dir, n=1), "user_id", "sku_id") == [(1, 3), (2, 4), (3, 2)]
