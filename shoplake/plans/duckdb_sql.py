@@ -619,6 +619,42 @@ a AS (
 SELECT a.sku_id, a.create_date, s.sku_name, a.units, a.amount, a.orders FROM a LEFT JOIN d_sku s ON s.id = a.sku_id"""
 
 
+CHANNEL_SALES_SQL = _with(_LOGS, _ENVELOPES, _FACTS) + """,
+placed AS (
+  SELECT change_id, m['user_id'] AS buyer, try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S') AS t,
+         TRY_CAST(m['total_amount'] AS DECIMAL(16,2)) AS amount
+  FROM ins WHERE table_name = 'order_info'
+),
+came AS (
+  SELECT change_id, ch FROM placed JOIN repaired r ON r.uid = buyer AND r.ts <= epoch_ms(t)
+  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY r.ts DESC, r.line_id DESC) = 1
+)
+SELECT CAST(t AS DATE) AS day, ch, count(*) AS orders, count(DISTINCT buyer) AS buyers,
+       coalesce(sum(amount), 0)::DECIMAL(26,2) AS amount
+FROM placed LEFT JOIN came USING (change_id) WHERE t IS NOT NULL GROUP BY 1, 2"""
+
+PRICE_AUDIT_SQL = _with(_ENVELOPES, _FACTS) + """,
+sold AS (
+  SELECT change_id, m, try_strptime(m['create_time'], '%Y-%m-%d %H:%M:%S') AS t,
+         TRY_CAST(m['order_price'] AS DECIMAL(16,2)) AS price
+  FROM ins WHERE table_name = 'order_detail'
+),
+priced AS (
+  SELECT e.change_id, coalesce(e.after['id'], e.before['id']) AS id, e.type, TRY_CAST(e.after['price'] AS DECIMAL(16,2)) AS price,
+         CAST(c.captured_at AS TIMESTAMP) AS since
+  FROM env_maps e JOIN (SELECT DISTINCT change_id, captured_at FROM db_changes UNION SELECT change_id, captured_at FROM catalog_changes) c
+    USING (change_id) WHERE e.table_name = 'sku_info'
+),
+valued AS (
+  SELECT sold.*, p.price AS catalog, p.type FROM sold LEFT JOIN priced p ON p.id = m['sku_id'] AND p.since <= t
+  QUALIFY row_number() OVER (PARTITION BY sold.change_id ORDER BY p.change_id DESC NULLS LAST) = 1
+),
+found AS (SELECT *, CASE WHEN type <> 'delete' THEN catalog END AS in_force FROM valued WHERE t IS NOT NULL AND price IS NOT NULL)
+SELECT TRY_CAST(m['id'] AS BIGINT) AS detail_id, TRY_CAST(m['sku_id'] AS BIGINT) AS sku_id, t AS create_time, price AS order_price,
+       in_force AS catalog_price, ((price - in_force) * TRY_CAST(m['sku_num'] AS BIGINT))::DECIMAL(26,2) AS overcharged
+FROM found WHERE price IS DISTINCT FROM in_force"""
+
+
 # --- streaming final results --------------------------------------------------
 
 _ARRIVAL = r"""

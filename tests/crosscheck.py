@@ -8,9 +8,9 @@ import math
 
 import duckdb
 
-from shoplake.plans import changes, duckdb_sql, logs, orders, reports, stats, streams
+from shoplake.plans import changes, duckdb_sql, insights, logs, orders, reports, stats, streams
 
-JOB_MODULES = [changes, logs, orders, stats, reports, streams]
+JOB_MODULES = [changes, logs, orders, stats, reports, streams, insights]
 TABLES = ["log_lines", "db_changes", "catalog_changes", "route_rules", "word_dict"]
 # Columns whose value is the emission time and therefore not fixed.
 UNFIXED = {"province_stats": {"ts"}, "keyword_stats": {"ts"}, "stream_keyword_stats": {"ts"},
