@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shoplake import config
 from shoplake.operators import logs as log_ops
 from shoplake.sources import tables
-from shoplake.operators import orders as order_ops
 from shoplake.plans.common import AS_OF
 from shoplake.streaming import live, products
 from shoplake.streaming.changes import ChangeStreamJob

@@ -91,17 +91,6 @@ def normalize_changes(raw: DataFrame, databases: Iterable[str] | None = ("shop",
     return common_path.select(*cols).unionByName(exact_path.select(*cols))
 
 
-def select_changes(envelopes: DataFrame, databases: Iterable[str] | None = None,
-                   tables: Iterable[str] | None = None) -> DataFrame:
-    """Follow changes of whole databases or of listed tables only."""
-    df = envelopes
-    if databases is not None:
-        df = df.where(F.col("database").isin(list(databases)))
-    if tables is not None:
-        df = df.where(F.col("table_name").isin(list(tables)))
-    return df
-
-
 def insert_images(envelopes: DataFrame, table: str) -> DataFrame:
     """After images of one table's inserts (snapshot reads included)."""
     return (envelopes.where((F.col("table_name") == table) & (F.col("type") == "insert"))

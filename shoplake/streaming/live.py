@@ -93,7 +93,8 @@ class Totals(_Remembering):
             for part, *sums in some[~some["own"]].groupby("part", dropna=False)[["lines", "cents"]].sum().itertuples():
                 part = None if pd.isna(part) else part
                 added[part] = [a + int(b) for a, b in zip(added.get(part, (0, 0)), sums)]
-        now = {part: [a + b for a, b in zip(totals.get(part, (0, 0)), added.get(part, (0, 0)))] for part in {**totals, **added}}
+        now = {part: [a + b for a, b in zip(totals.get(part, (0, 0)), added.get(part, (0, 0)))]
+               for part in {**totals, **added}}
         now = {part: sums for part, sums in now.items() if any(sums)}
         self.keep([label, [[part, *total] for part, total in now.items()]])
         out = [(key[0], before, part, -lines, -cents) for part, (lines, cents) in totals.items()] if before != label else []
@@ -126,17 +127,20 @@ class BrandSalesJob:
 
         def versions(table: str, label: str) -> DataFrame:
             return rows.where(F.col("table_name") == table).select(
-                "id", none.cast("string").alias("lone"), F.lit(True).alias("own"), "change_id", field[label].alias("label"), none.cast("string").alias("part"),
+                "id", none.cast("string").alias("lone"), F.lit(True).alias("own"), "change_id",
+                field[label].alias("label"), none.cast("string").alias("part"),
                 F.col("sign").cast("long").alias("lines"), F.lit(0).cast("long").alias("cents"))
         cents = F.coalesce((field["split_total_amount"].try_cast("decimal(16,2)") * 100).cast("long"), F.lit(0))
         lines = rows.where(F.col("table_name") == "order_detail").select(
-            field["order_id"].alias("id"), F.when(field["order_id"].isNull(), F.col("id")).alias("lone"),  # spreads lines without an order
+            # lines without an order are spread by their own id
+            field["order_id"].alias("id"), F.when(field["order_id"].isNull(), F.col("id")).alias("lone"),
             F.lit(False).alias("own"), F.lit(0).cast("long").alias("change_id"), none.cast("string").alias("label"),
             field["sku_id"].alias("part"),
             F.col("sign").cast("long").alias("lines"), (F.col("sign") * cents).alias("cents"))
         orders = labelled_totals(lines.unionByName(versions("order_info", "order_status")), "id", "lone")
-        of_skus = orders.select(F.col("part").alias("id"), F.lit(False).alias("own"), F.lit(0).cast("long").alias("change_id"),
-                                none.cast("string").alias("label"), F.col("label").alias("part"), "lines", "cents")
+        of_skus = orders.select(
+            F.col("part").alias("id"), F.lit(False).alias("own"), F.lit(0).cast("long").alias("change_id"),
+            none.cast("string").alias("label"), F.col("label").alias("part"), "lines", "cents")
         skus = labelled_totals(of_skus.unionByName(versions("sku_info", "tm_id").drop("lone")), "id")
         sales = skus.select(F.col("label").alias("tm_id"), F.col("part").alias("order_status"), "lines", "cents",
                             none.cast("long").alias("change_id"), none.cast("string").alias("tm_name"))
@@ -152,8 +156,8 @@ class BrandSalesJob:
         brands = changed.where("change_id IS NOT NULL").select("tm_id", "tm_name", "change_id", "lines")
         if (before := self.sales.last(batch)) is not None:
             sales, brands = sales.unionByName(before), brands.unionByName(self.brands.last(batch))
-        self.sales.write(batch, sales.groupBy("tm_id", "order_status").agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"))
-                         .where("lines != 0"))
+        totals = sales.groupBy("tm_id", "order_status").agg(F.sum("lines").alias("lines"), F.sum("cents").alias("cents"))
+        self.sales.write(batch, totals.where("lines != 0"))
         newest = F.max_by(F.struct("tm_name", "change_id", "lines"), F.struct("change_id", "lines"))
         self.brands.write(batch, brands.groupBy("tm_id").agg(newest.alias("row")).select("tm_id", "row.*"))
         names = self.brands.last(batch + 1).where("lines > 0").select("tm_id", "tm_name")
