@@ -11,7 +11,7 @@ from shoplake.functions.times import day_of_millis, now_millis, parse_datetime
 from shoplake.operators import dimensions as dim_ops
 from shoplake.operators import keywords as kw
 from shoplake.operators import logs as log_ops
-from shoplake.operators import visits
+from shoplake.operators import recommendations, visits
 from shoplake.plans import common, stats
 from shoplake.sources import tables
 from shoplake.sources.changes import normalize_changes
@@ -79,8 +79,12 @@ def sku_funnel_daily(spark: SparkSession, base: str) -> DataFrame:
 def bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of SKUs in the same order, and how far their number exceeds
     chance (``lift``)."""
-    items = config.stored(common.Layers(spark, base, store=False).order_facts()
-                          .where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct(), "order-items")
+    return _together(common.Layers(spark, base, store=False).order_facts())
+
+
+def _together(lines: DataFrame) -> DataFrame:
+    """Pairs of SKUs in the same order, from the ``order_id, sku_id`` of order lines."""
+    items = config.stored(lines.where(F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct(), "order-items")
     orders = items.agg(F.count_distinct("order_id")).first()[0]
     each = items.where("order_id is not null").groupBy("sku_id").agg(F.count("*").alias("orders"))
     pairs = (items.withColumnRenamed("sku_id", "sku_a").join(items.withColumnRenamed("sku_id", "sku_b"), "order_id")
@@ -171,13 +175,8 @@ def channel_sales(spark: SparkSession, base: str) -> DataFrame:
 def recommend_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """For every buyer the ``n`` SKUs that were most often ordered together
     with what they bought, without those that they have."""
-    owned = config.stored(common.Layers(spark, base, store=False).order_facts().where("user_id IS NOT NULL AND sku_id IS NOT NULL")
-                          .select("user_id", "sku_id").distinct(), "owned")
-    pairs = config.stored(bought_together(spark, base).select("sku_a", "sku_b", "orders_both"), "pairs")
+    lines = config.stored(common.Layers(spark, base, store=False).order_facts().select("order_id", "user_id", "sku_id"), "order-lines")
+    owned = config.stored(lines.where("user_id IS NOT NULL AND sku_id IS NOT NULL").select("user_id", "sku_id").distinct(), "owned")
+    pairs = config.stored(_together(lines).select("sku_a", "sku_b", "orders_both"), "pairs")
     both_ways = pairs.union(pairs.select("sku_b", "sku_a", "orders_both")).toDF("owns", "sku_id", "orders_both")
-    scores = (owned.withColumnRenamed("sku_id", "owns").join(both_ways, "owns")
-              .groupBy("user_id", "sku_id").agg(F.sum("orders_both").alias("score"))
-              .join(owned, ["user_id", "sku_id"], "left_anti"))
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "sku_id")
-    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-            .select("user_id", "rank", "sku_id", "score"))
+    return recommendations.best_partners(owned, both_ways, n)

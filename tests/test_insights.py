@@ -5,6 +5,8 @@ import datetime as dt
 
 import pytest
 
+from shoplake import config
+from shoplake.operators import recommendations
 from shoplake.plans import insights, logs, orders, stats, warehouse
 from tests.builders import (BASE_MS, ORDER_RULES, at, change, log_line, text_time, write_changes, write_logs,
                             write_rules, write_words)
@@ -169,3 +171,30 @@ def test_recommendations_are_what_others_ordered_along(spark, tables_dir):
     wanted = [(1, 1, 3, 3), (1, 2, 4, 1), (2, 1, 4, 1), (3, 1, 2, 3)]
     assert rows(insights.recommend_products(spark, tables_dir), "user_id", "rank", "sku_id", "score") == wanted
     assert rows(insights.recommend_products(spark, tables_dir, n=1), "user_id", "sku_id") == [(1, 3), (2, 4), (3, 2)]
+
+
+def test_recommendations_read_long_lists_only_as_far_as_needed(spark, monkeypatch):
+    """SKU 0 has 60 partners and 80 owners; the results are those of whole lists."""
+    owned = {(user, 0) for user in range(80)} | {(user, 1 + user % 60) for user in range(0, 80, 3)} | {(99, sku) for sku in range(12)}
+    together = {(0, sku): 1 + 240 // sku for sku in range(1, 61)} | {(sku, sku + 1): 1 + sku % 4 for sku in range(1, 60)}
+    both_ways = together | {(b, a): count for (a, b), count in together.items()}
+    wanted, sizes = [], []
+    for user in {user for user, _ in owned}:
+        scores = {}
+        for (owns, sku), count in both_ways.items():
+            if (user, owns) in owned and (user, sku) not in owned:
+                scores[sku] = scores.get(sku, 0) + count
+        best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:2]
+        wanted += [(user, rank, sku, score) for rank, (sku, score) in enumerate(best, 1)]
+    stored = config.stored
+
+    def counted(df, name, *more):
+        table = stored(df, name, *more)
+        sizes.append(table.count() if name == "candidates" else 0)
+        return table
+    monkeypatch.setattr(config, "stored", counted)
+    found = recommendations.best_partners(
+        spark.createDataFrame(sorted(owned), "user_id long, sku_id long"),
+        spark.createDataFrame([(*pair, count) for pair, count in both_ways.items()], "owns long, sku_id long, orders_both long"), 2)
+    assert rows(found, "user_id", "rank", "sku_id", "score") == sorted(wanted, key=str)
+    assert 0 < sum(sizes) < 80 * 60 / 4
