@@ -1,150 +1,62 @@
 """Daily visits and bounces as streams over accepted page logs.
 
 The log stream judges which pages are late and stores the others.  The jobs
-here read them batch by batch and keep, for each device, only what is still
-undecided in Spark's state store: the first page of days that have not ended,
-and the pages whose next one may still come.  Timers close them once the event
-time has passed, so neither state nor work grows with the length of the stream.
-
-Workers get this module's classes by value, so they need no copy of it.
+here read them batch by batch and keep only what is still undecided: the first
+page of days that have not ended, and the pages whose next one may still come.
+They are decided once no page that may still be accepted can change them, so
+neither state nor work grows with the length of the stream.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shoplake import config
-from shoplake.functions.times import millis_to_ts
+from shoplake.functions.times import millis_later, millis_to_ts, window_end_millis
 from shoplake.operators import visits as visit_ops
+from shoplake.operators.sequence import first_by
 from shoplake.sources.batches import BatchTable
 
 DAY_MS = 86_400_000
 
 
-class _Pending(StatefulProcessor):
-    """Keeps the undecided rows of a device, ordered, and a timer for the first.
-
-    A row carries ``horizon``: no row that arrives after it can be older and
-    still be accepted.  Together with the watermark it tells what is decided,
-    so a long first batch leaves no more behind than a short one.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.rows = handle, handle.getValueState("rows", "text string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pages, horizon = [], timerValues.getCurrentWatermarkInMs()
-        for some in rows:
-            horizon = max(horizon, int(some["horizon"].max()))
-            pages += some.astype(object).where(some.notna(), None)[self.columns].values.tolist()
-        yield self.decided(key[0], pages, horizon)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self.decided(key[0], [], timerValues.getCurrentWatermarkInMs())
-
-    def decided(self, mid: str, pages: list, horizon: int) -> pd.DataFrame:
-        known = json.loads(self.rows.get()[0]) if self.rows.exists() else []
-        out, kept = self.split(sorted(known + pages, key=lambda page: page[:2]), horizon)
-        if kept:
-            self.rows.update((json.dumps(kept),))
-            self.handle.registerTimer(self.end(kept[0]))
-        else:
-            self.rows.clear()
-        return pd.DataFrame([(mid, *row) for row in out], columns=["mid", *self.columns[:2], *self.more])
-
-    def close(self) -> None:
-        pass
-
-
-class FirstPages(_Pending):
-    """The first visit-starting page of each day, once the day is over."""
-    columns = ["ts", "line_id", "vc", "ch", "ar", "is_new"]
-    more = columns[2:]
-
-    def end(self, page: list) -> int:
-        return page[0] - page[0] % DAY_MS + DAY_MS
-
-    def split(self, pages: list, horizon: int) -> tuple[list, list]:
-        firsts = {}
-        for page in pages:
-            firsts.setdefault(page[0] // DAY_MS, page)
-        return ([p for p in firsts.values() if self.end(p) <= horizon], [p for p in firsts.values() if self.end(p) > horizon])
-
-
-class Bounces(_Pending):
-    """Visit-starting pages that no other page of the visit follows in time."""
-    columns = ["ts", "line_id", "entry"]
-    more = ["reason"]
-
-    def __init__(self, timeout_ms: int):
-        self.timeout = timeout_ms
-
-    def end(self, page: list) -> int:
-        return page[0] + self.timeout
-
-    def split(self, pages: list, horizon: int) -> tuple[list, list]:
-        out = []
-        for place, (ts, line_id, entry) in enumerate(pages):
-            if ts + self.timeout > horizon:
-                return out, pages[place:]
-            following = pages[place + 1] if place + 1 < len(pages) else None
-            in_time = following is not None and following[0] < ts + self.timeout
-            if entry and (not in_time or following[2]):
-                out.append((ts, line_id, "next_entry" if in_time else "timeout"))
-        return out, []
-
-
 class VisitsJob:
     """Daily visits and bounces over the pages that a log job accepts."""
 
     def __init__(self, spark: SparkSession, root: str, logs):
         self.spark, self.root, self.logs = config.prepare(spark), root, logs
         self.out = {name: BatchTable(spark, root, f"out/{name}") for name in ("visits", "bounces")}
-
-    def _query(self, name: str, pages: DataFrame) -> DataFrame:
-        """The streaming query for one output.  Rows that tie with the watermark
-        count as late, so it stays a millisecond behind the accepted pages."""
+        self.open = {name: BatchTable(spark, root, f"state/{name}") for name in self.out}
+
+    def _decide(self, name: str, pages: DataFrame, batch: int) -> None:
+        """Write what a batch of pages decides, and keep what is still open."""
+        clock, delay = ("prior_valid", self.logs.visit_delay) if name == "visits" else ("prior_page", self.logs.bounce_delay)
+        pages, before = pages.where(millis_to_ts("ts").isNotNull()), self.open[name].last(batch)
+        # no page older than this is accepted after the batch
+        latest = pages.agg(F.max(F.greatest(clock, "ts"))).first()[0]
         if name == "visits":
-            used, clock, delay = F.col("entry") & self.logs.visit_ok(), "prior_valid", self.logs.visit_delay
-            job, schema = FirstPages(), "mid string, ts long, line_id long, vc string, ch string, ar string, is_new string"
+            rows, end = visit_ops.daily_visits(pages.where(self.logs.visit_ok())), window_end_millis("ts", DAY_MS)
+            if before is not None:
+                rows = first_by(rows.unionByName(before), ["mid", "visit_date"], ["ts", "line_id"], visit_ops.VISIT_COLUMNS[4:])
+            found = rows = rows.select(*visit_ops.VISIT_COLUMNS)
         else:
-            used, clock, delay = self.logs.bounce_ok(), "prior_page", self.logs.bounce_delay
-            job, schema = Bounces(self.logs.timeout), "mid string, ts long, line_id long, reason string"
-        steps = (pages.withColumn("time", millis_to_ts("ts")).where("time IS NOT NULL")
-                 .withColumn("horizon", F.coalesce(F.col(clock) - delay, F.lit(-DAY_MS)))
-                 .withWatermark("time", f"{delay + 1} milliseconds")
-                 # all pages move the watermark: a condition on the time isn't applied before it
-                 .where(F.when(F.col("time").isNotNull(), used)).select("mid", "time", "horizon", *job.columns))
-        return steps.groupBy("mid").transformWithStateInPandas(job, schema, "append", "eventTime")
-
-    def _shaped(self, name: str, rows: DataFrame) -> DataFrame:
-        if name == "visits":
-            return rows.withColumn("visit_date", F.to_date(millis_to_ts("ts"))).select(*visit_ops.VISIT_COLUMNS)
-        return rows.select("line_id", "mid", "ts", "reason")
+            rows, end = pages.where(self.logs.bounce_ok()).select("line_id", "mid", "ts", "last_page_id"), millis_later("ts", self.logs.timeout)
+            rows = rows if before is None else rows.unionByName(before)
+            found = visit_ops.bounces(rows, self.logs.timeout).select("line_id", "mid", "ts", "reason")
+        passed = F.lit(False) if latest is None else end <= F.lit(latest - delay)
+        self.open[name].write(batch, rows.where(~passed))
+        self.out[name].write(batch, found.where(passed))
 
     def start(self, name: str, trigger: dict | None = None):
         """Start writing one output: ``visits`` or ``bounces``."""
         table = self.logs.accepted
         columns = T.StructType([field for field in table.schema().fields if field.name != "day"])
         pages = self.spark.readStream.schema(columns).parquet(f"{table.path}/batch_id=*/day=*")
-        conf = self.spark.conf
-        before = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(self.spark.sparkContext.defaultParallelism))
-        try:
-            return (self._query(name, pages).writeStream.outputMode("append")
-                    .foreachBatch(lambda rows, batch: self.out[name].write(batch, self._shaped(name, rows)))
-                    .option("checkpointLocation", f"{self.root}/checkpoint-{name}")
-                    .trigger(**(trigger or {"availableNow": True})).start())
-        finally:
-            conf.set("spark.sql.shuffle.partitions", before)
+        return (pages.writeStream.foreachBatch(lambda rows, batch: self._decide(name, rows, batch))
+                .option("checkpointLocation", f"{self.root}/checkpoint-{name}")
+                .trigger(**(trigger or {"availableNow": True})).start())
 
     def output(self, name: str) -> DataFrame:
         """Everything so far: what the stream has decided, and how the open days
@@ -161,6 +73,3 @@ class VisitsJob:
             return now.select(*(visit_ops.VISIT_COLUMNS if name == "visits" else ["line_id", "mid", "ts", "reason"]))
         decided = decided.drop("batch_id")
         return decided.unionByName(now.join(decided.select(*keys), keys, "left_anti").select(*decided.columns))
-
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
