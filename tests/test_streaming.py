@@ -280,6 +280,7 @@ def test_visits_and_bounces_are_decided_as_time_passes(spark, tmp_path):
         decided.append([sorted(r.line_id for r in job.out[name].read().collect()) for name in ("visits", "bounces")])
     assert decided == [[[], []], [[], [3, 4]], [[1, 6], [3, 4, 7, 9]]]
     assert [r.line_id for r in job.open["visits"].last(3).collect()] == [9]  # only what is undecided is kept
+    assert [r.line_id for r in job.open["bounces"].last(3).collect()] == [10]
     assert sorted((r.mid, r.visit_date.day, r.line_id) for r in job.output("visits").collect()) == [
         ("m", 2, 1), ("m", 3, 9), ("n", 2, 6)]
     assert sorted((r.line_id, r.reason) for r in job.output("bounces").collect()) == [
