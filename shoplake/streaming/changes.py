@@ -226,16 +226,14 @@ class ChangeStreamJob:
             .withColumn("pos", F.col("change_id"))
         seq = (orders.select("pos", F.lit("o").alias("kind"), _ms("order_ts").alias("t"))
                .unionByName(lines.select("pos", F.lit("l").alias("kind"), _ms("detail_ts").alias("t"))))
-        seq = prior_max_strict(seq, F.col("pos"), F.when(F.col("kind") == "o", F.col("t")),
-                               "__om", POSITION_BUCKET)
-        seq = prior_max_strict(seq, F.col("pos"), F.when(F.col("kind") == "l", F.col("t")),
-                               "__lm", POSITION_BUCKET)
+        seq = prior_max_strict(seq, F.col("pos"), {"__om": F.when(F.col("kind") == "o", F.col("t")),
+                                                   "__lm": F.when(F.col("kind") == "l", F.col("t"))}, POSITION_BUCKET)
         om = F.greatest(F.col("__om"), F.lit(prev.get("order_max")).cast("long"))
         lm = F.greatest(F.col("__lm"), F.lit(prev.get("line_max")).cast("long"))
         seq = self._keep(seq.withColumn("wm", _watermark(om, lm, TINY_DELAY_MS)))
         late = F.coalesce(F.col("t") < F.col("wm"), F.lit(False))
         source = F.when(F.col("kind") == "o", "order_info").otherwise("order_detail")
-        self._lost = [losses(seq, "stream_order_wide", source, F.col("t"), late)]
+        self._lost = [losses(seq, source, F.col("t"), {"stream_order_wide": late})]
         late = seq.where(late).select("pos")
         new_orders = orders.join(late, "pos", "left_anti")
         new_lines = lines.join(late, "pos", "left_anti")
@@ -280,16 +278,14 @@ class ChangeStreamJob:
         seq = (pays.select("pos", F.lit("p").alias("kind"), _ms("payment_ts").alias("t"))
                .unionByName(wide.select(F.col("arrival").alias("pos"), F.lit("w").alias("kind"),
                                         _ms("order_ts").alias("t"))))
-        seq = prior_max_strict(seq, F.col("pos"), F.when(F.col("kind") == "p", F.col("t")),
-                               "__pm", POSITION_BUCKET)
-        seq = prior_max_strict(seq, F.col("pos"), F.when(F.col("kind") == "w", F.col("t")),
-                               "__wm", POSITION_BUCKET)
+        seq = prior_max_strict(seq, F.col("pos"), {"__pm": F.when(F.col("kind") == "p", F.col("t")),
+                                                   "__wm": F.when(F.col("kind") == "w", F.col("t"))}, POSITION_BUCKET)
         pm = F.greatest(F.col("__pm"), F.lit(prev.get("pay_max")).cast("long"))
         wmx = F.greatest(F.col("__wm"), F.lit(prev.get("wide_max")).cast("long"))
         seq = self._keep(seq.withColumn("wm", _watermark(pm, wmx, TINY_DELAY_MS))
                          .withColumn("late", F.coalesce(F.col("t") < F.col("wm"), F.lit(False))))
         source = F.when(F.col("kind") == "p", "payment_info").otherwise("order_wide")
-        self._lost.append(losses(seq, "stream_payment_wide", source, F.col("t"), F.col("late")))
+        self._lost.append(losses(seq, source, F.col("t"), {"stream_payment_wide": F.col("late")}))
         late_pays = seq.where((F.col("kind") == "p") & F.col("late")).select("pos")
         ok_pays = pays.join(late_pays, "pos", "left_anti")
         self.payments.write(b, ok_pays.withColumn("day", _day("payment_ts")), partition_by=["day"])
@@ -337,12 +333,12 @@ class ChangeStreamJob:
         if not final:
             rows = self.out["order_wide"].read().where(F.col("batch_id") == b).drop("batch_id")
             rows = rows.withColumn("__t", _ms("order_ts"))
-            rows = prior_max_strict(rows, F.col("arrival"), F.col("__t"), "__prior", POSITION_BUCKET)
+            rows = prior_max_strict(rows, F.col("arrival"), {"__prior": F.col("__t")}, POSITION_BUCKET)
             prior = F.greatest(F.col("__prior"), F.lit(prev.get("wide_max")).cast("long"))
             end = window_end_millis(F.col("__t"), size)
             in_time = F.coalesce(end > prior - F.lit(delay), F.lit(True))
             rows = self._keep(rows.withColumn("in_time", in_time))
-            self._lost.append(losses(rows, "stream_province_stats", F.lit("order_wide"), F.col("__t"), ~F.col("in_time")))
+            self._lost.append(losses(rows, F.lit("order_wide"), F.col("__t"), {"stream_province_stats": ~F.col("in_time")}))
             self.province_rows.write(b, rows.where(F.col("__t").isNotNull() & F.col("in_time")).drop("__prior", "in_time"))
         accepted = self.province_rows.read()
         lo = None if prev.get("wide_max") is None else prev["wide_max"] - delay
@@ -373,13 +369,13 @@ class ChangeStreamJob:
             orders=joined("order_wide", "order_ts"), payments=joined("payment_wide", "payment_ts"), more=("pos", "input"))
         before = self.product_clock.last(b)
         latest = {r["input"]: r["latest"] for r in before.collect()} if before is not None else {}  # a row for each input
-        marked = prior_max_strict(self._keep(events), F.col("pos"), F.col("ts"), "__prior", POSITION_BUCKET, by=["input"])
+        marked = prior_max_strict(self._keep(events), F.col("pos"), {"__prior": F.col("ts")}, POSITION_BUCKET, by=["input"])
         earlier = reduce(lambda rest, one: F.when(F.col("input") == one[0], F.lit(one[1])).otherwise(rest), latest.items(),
                          F.lit(None).cast("long"))
         horizon = F.greatest(F.col("__prior"), earlier) - products.DELAY_MS
         late = F.coalesce(window_end_millis("ts", products.SIZE_MS) <= horizon, F.lit(False))
         marked = self._keep(marked.withColumn("late", late))
-        self._lost.append(losses(marked, "stream_product_stats", F.col("input"), F.col("ts"), F.col("late")))
+        self._lost.append(losses(marked, F.col("input"), F.col("ts"), {"stream_product_stats": F.col("late")}))
         self.out[products.EVENTS].write(b, products.events(marked.where(~F.col("late"))), partition_by=["input"])
         seen = marked.groupBy("input").agg(F.max("ts").alias("latest"))
         if before is not None:

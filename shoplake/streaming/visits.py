@@ -20,6 +20,8 @@ from shoplake.operators.sequence import first_by
 from shoplake.sources.batches import BatchTable
 
 DAY_MS = 86_400_000
+# The latest event time before a page, by which each output judges it.
+CLOCKS = {"visits": "prior_valid", "bounces": "prior_page"}
 
 
 class VisitsJob:
@@ -30,29 +32,41 @@ class VisitsJob:
         self.out = {name: BatchTable(spark, root, f"out/{name}") for name in ("visits", "bounces")}
         self.open = {name: BatchTable(spark, root, f"state/{name}") for name in self.out}
 
+    def _rows(self, name: str, pages: DataFrame) -> DataFrame:
+        """What one output has to remember of the pages that are in time for it."""
+        if name == "visits":
+            return visit_ops.daily_visits(pages.where(self.logs.visit_ok())).select(*visit_ops.VISIT_COLUMNS)
+        return pages.where(self.logs.bounce_ok()).select("line_id", "mid", "ts", "last_page_id")
+
+    def _found(self, name: str, rows: DataFrame) -> DataFrame:
+        """The output's rows if nothing follows on ``rows``."""
+        return rows if name == "visits" else visit_ops.bounces(rows, self.logs.timeout).select("line_id", "mid", "ts", "reason")
+
     def _decide(self, name: str, pages: DataFrame, batch: int) -> None:
         """Write what a batch of pages decides, and keep what is still open."""
-        clock, delay = ("prior_valid", self.logs.visit_delay) if name == "visits" else ("prior_page", self.logs.bounce_delay)
-        pages, before = pages.where(millis_to_ts("ts").isNotNull()), self.open[name].last(batch)
+        delay, before = self.logs.visit_delay if name == "visits" else self.logs.bounce_delay, self.open[name].last(batch)
+        on_calendar = millis_to_ts("ts").isNotNull()
         # no page older than this is accepted after the batch
-        latest = pages.agg(F.max(F.greatest(clock, "ts"))).first()[0]
+        latest = pages.where(on_calendar).agg(F.max(F.greatest(CLOCKS[name], "ts"))).first()[0]
+        rows = self._rows(name, pages)
+        if before is not None:
+            rows = rows.unionByName(before)
         if name == "visits":
-            rows, end = visit_ops.daily_visits(pages.where(self.logs.visit_ok())), window_end_millis("ts", DAY_MS)
+            end = window_end_millis("ts", DAY_MS)
             if before is not None:
-                rows = first_by(rows.unionByName(before), ["mid", "visit_date"], ["ts", "line_id"], visit_ops.VISIT_COLUMNS[4:])
-            found = rows = rows.select(*visit_ops.VISIT_COLUMNS)
+                rows = first_by(rows, ["mid", "visit_date"], ["ts", "line_id"], visit_ops.VISIT_COLUMNS[4:]).select(*rows.columns)
         else:
-            rows, end = pages.where(self.logs.bounce_ok()).select("line_id", "mid", "ts", "last_page_id"), millis_later("ts", self.logs.timeout)
-            rows = rows if before is None else rows.unionByName(before)
-            found = visit_ops.bounces(rows, self.logs.timeout).select("line_id", "mid", "ts", "reason")
-        passed = F.lit(False) if latest is None else end <= F.lit(latest - delay)
+            end = millis_later("ts", self.logs.timeout)
+        passed = F.lit(False) if latest is None else on_calendar & (end <= F.lit(latest - delay))
         self.open[name].write(batch, rows.where(~passed))
-        self.out[name].write(batch, found.where(passed))
+        self.out[name].write(batch, self._found(name, rows).where(passed))
 
     def start(self, name: str, trigger: dict | None = None):
         """Start writing one output: ``visits`` or ``bounces``."""
         table = self.logs.accepted
-        columns = T.StructType([field for field in table.schema().fields if field.name != "day"])
+        # a stream reads all columns of its schema, so it gets those that are needed only
+        used = {"line_id", "mid", "ts", "last_page_id", CLOCKS[name], *(visit_ops.VISIT_COLUMNS if name == "visits" else ())}
+        columns = T.StructType([field for field in table.schema().fields if field.name in used])
         pages = self.spark.readStream.schema(columns).parquet(f"{table.path}/batch_id=*/day=*")
         return (pages.writeStream.foreachBatch(lambda rows, batch: self._decide(name, rows, batch))
                 .option("checkpointLocation", f"{self.root}/checkpoint-{name}")
@@ -61,15 +75,8 @@ class VisitsJob:
     def output(self, name: str) -> DataFrame:
         """Everything so far: what the stream has decided, and how the open days
         and pages stand if nothing more comes."""
-        pages = self.logs.accepted.read()
-        if name == "visits":
-            now = visit_ops.daily_visits(pages.where(self.logs.visit_ok()))
-            keys = ["mid", "visit_date"]
-        else:
-            now = visit_ops.bounces(pages.where(self.logs.bounce_ok()).drop("entry"), self.logs.timeout)
-            keys = ["line_id"]
         decided = self.out[name].read()
-        if decided is None:
-            return now.select(*(visit_ops.VISIT_COLUMNS if name == "visits" else ["line_id", "mid", "ts", "reason"]))
-        decided = decided.drop("batch_id")
-        return decided.unionByName(now.join(decided.select(*keys), keys, "left_anti").select(*decided.columns))
+        if decided is None:  # no page has been read yet
+            return self._found(name, self._rows(name, self.logs.accepted.read()))
+        still_open = self.open[name].last(self.out[name].batches()[-1] + 1)
+        return decided.drop("batch_id").unionByName(self._found(name, still_open))

@@ -285,3 +285,5 @@ def test_visits_and_bounces_are_decided_as_time_passes(spark, tmp_path):
         ("m", 2, 1), ("m", 3, 9), ("n", 2, 6)]
     assert sorted((r.line_id, r.reason) for r in job.output("bounces").collect()) == [
         (3, "next_entry"), (4, "timeout"), (7, "timeout"), (9, "timeout")]
+    for name in ("visits", "bounces"):  # what was decided once isn't worked out again from all pages
+        assert not [path for path in job.output(name).inputFiles() if path.startswith(f"file://{logs.accepted.path}")]
