@@ -98,6 +98,7 @@ class ChangeStreamJob:
         self.with_products = with_products
         self.database = database
         self.product_clock = BatchTable(spark, root, "state/product_clock")
+        self.records = BatchTable(spark, root, "records")
         self.envelopes = BatchTable(spark, root, "envelopes")
         self.province_rows = BatchTable(spark, root, "state/province_rows")
         self.out = {n: BatchTable(spark, root, f"out/{n}") for n in
@@ -157,7 +158,8 @@ class ChangeStreamJob:
         if touched:
             folded = dim_ops.upsert_dimensions(changes, schemas, previous.drop("bucket")
                                                if previous is not None else None)
-            folded = folded.withColumn("bucket", self._bucket())
+            # the rows of a bucket come together, so that each is one file
+            folded = folded.withColumn("bucket", self._bucket()).repartition("dim_table", "bucket")
             self.dims.write(b, folded, partition_by=["dim_table", "bucket"])
         for key in touched:
             manifest[key] = b
@@ -186,13 +188,13 @@ class ChangeStreamJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._cached = []
-        # the raw change table: this batch's envelopes, read back so that
-        # later steps never re-run the streaming plan
-        self.envelopes.write(batch_id, normalize_changes(batch, databases=("shop",), dedupe=False))
-        env = self._keep(self.envelopes.read().where(F.col("batch_id") == batch_id)
-                         .drop("batch_id"))
         try:
-            self._process(env, batch_id)
+            # stored and read back, so that later steps never re-run the
+            # streaming plan: decoding alone reads the records twice
+            self.records.write(batch_id, batch.select("change_id", "topic", "value"))
+            records = self.records.last(batch_id + 1)
+            self.envelopes.write(batch_id, normalize_changes(records, databases=("shop",), dedupe=False))
+            self._process(self._keep(self.envelopes.last(batch_id + 1)), batch_id)
         finally:
             for df in self._cached:
                 df.unpersist()

@@ -287,3 +287,18 @@ def test_visits_and_bounces_are_decided_as_time_passes(spark, tmp_path):
         (3, "next_entry"), (4, "timeout"), (7, "timeout"), (9, "timeout")]
     for name in ("visits", "bounces"):  # what was decided once isn't worked out again from all pages
         assert not [path for path in job.output(name).inputFiles() if path.startswith(f"file://{logs.accepted.path}")]
+
+
+def test_a_bucket_of_a_dimension_is_one_file(spark, tmp_path):
+    base = str(tmp_path)
+    write_rules(spark, base, ORDER_RULES)
+    skus = [change(i, "sku_info", "c", after={"id": i, "sku_name": "ring"}) for i in range(1, 41)]
+    job = ChangeStreamJob(spark, f"{base}/job", base, "2026-03-09", dim_buckets=1, with_orders=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several tasks, though there are few rows
+    try:
+        job.process(spark.createDataFrame(skus, "change_id long, topic string, value string, captured_at timestamp"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = os.listdir(f"{job.dims.path}/batch_id=0/dim_table=dim_sku_info/bucket=0")
+    assert len([name for name in written if name.endswith(".parquet")]) == 1
+    assert job.current_dimensions().count() == 40
