@@ -58,6 +58,16 @@ def _watermark(a: Column, b: Column, delay_ms: int) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b) - F.lit(delay_ms))
 
 
+def _of_tables(env: DataFrame, *names: str) -> DataFrame:
+    """Envelopes of some tables, read from their folders alone.  A table
+    without a name has the folder for nulls."""
+    return env.where(F.coalesce("source", F.lit("")).isin(*names))
+
+
+def _inserts(env: DataFrame, table: str) -> DataFrame:
+    return insert_images(_of_tables(env, table), table)
+
+
 class _Version:
     def __init__(self, dim_table, bucket, version):
         self.dim_table, self.bucket, self.version = dim_table, bucket, version
@@ -193,8 +203,10 @@ class ChangeStreamJob:
             # streaming plan: decoding alone reads the records twice
             self.records.write(batch_id, batch.select("change_id", "topic", "value"))
             records = self.records.last(batch_id + 1)
-            self.envelopes.write(batch_id, normalize_changes(records, databases=("shop",), dedupe=False))
-            self._process(self._keep(self.envelopes.last(batch_id + 1)), batch_id)
+            # a folder for each table, so that later steps read only the tables they need
+            envelopes = normalize_changes(records, databases=("shop",), dedupe=False).withColumn("source", F.col("table_name"))
+            self.envelopes.write(batch_id, envelopes, partition_by=["source"])
+            self._process(self.envelopes.last(batch_id + 1), batch_id)
         finally:
             for df in self._cached:
                 df.unpersist()
@@ -203,11 +215,13 @@ class ChangeStreamJob:
         # the rules in force now stay the batch's rules if it is replayed
         self.rules.write(b, self._rule_changes())
         rule_changes = self.rules.read().where(F.col("batch_id") == b).drop("batch_id")
-        routed = routing.attach_rules(env, routing.current_rules(rule_changes))
+        rules = routing.current_rules(rule_changes)
+        routed = routing.attach_rules(env, rules)
         schemas = routing.dimension_schemas(rule_changes)
         # dimensions first: a complete new snapshot per batch
         self._define_dimension_tables(schemas, b)
-        self._upsert_dimensions(routed, schemas, b)
+        kept = [r[0] for r in rules.where(F.col("sink_type") == routing.DIMENSION_SINK).select("source_table").distinct().collect()]
+        self._upsert_dimensions(routing.attach_rules(_of_tables(env, *kept), rules), schemas, b)
         dims = self.current_dimensions(b + 1)
         if dims is None:
             dims = self.spark.createDataFrame([], "dim_table string, id string, "
@@ -222,9 +236,9 @@ class ChangeStreamJob:
     def _orders(self, env: DataFrame, dims: DataFrame, b: int) -> None:
         prev = last_value(self.clock, b, ["order_max", "line_max", "pay_max", "wide_max",
                                           "wide_pos"])
-        orders = order_ops.orders_from_images(insert_images(env, "order_info")) \
+        orders = order_ops.orders_from_images(_inserts(env, "order_info")) \
             .withColumn("pos", F.col("change_id"))
-        lines = order_ops.lines_from_images(insert_images(env, "order_detail")) \
+        lines = order_ops.lines_from_images(_inserts(env, "order_detail")) \
             .withColumn("pos", F.col("change_id"))
         seq = (orders.select("pos", F.lit("o").alias("kind"), _ms("order_ts").alias("t"))
                .unionByName(lines.select("pos", F.lit("l").alias("kind"), _ms("detail_ts").alias("t"))))
@@ -274,7 +288,7 @@ class ChangeStreamJob:
         self.out["losses"].write(b, reduce(DataFrame.unionByName, self._lost))
 
     def _payments(self, env: DataFrame, b: int, prev: dict, order_max, line_max) -> None:
-        pays = order_ops.payments_from_images(insert_images(env, "payment_info")) \
+        pays = order_ops.payments_from_images(_inserts(env, "payment_info")) \
             .withColumn("pos", F.col("change_id"))
         wide = self._keep(self.out["order_wide"].read().where(F.col("batch_id") == b).drop("batch_id"))
         seq = (pays.select("pos", F.lit("p").alias("kind"), _ms("payment_ts").alias("t"))
@@ -357,7 +371,7 @@ class ChangeStreamJob:
         """What happened to products in this batch, less what is late: each
         input is judged by the order in which its own rows arrived."""
         def images(table: str, fields: dict[str, str]) -> DataFrame:
-            typed = order_ops.typed_image(insert_images(env, table), {**fields, "create_time": "string"})
+            typed = order_ops.typed_image(_inserts(env, table), {**fields, "create_time": "string"})
             return typed.withColumn("ts", _ms_of_text("create_time")).withColumn("pos", F.col("change_id")) \
                 .withColumn("input", F.lit(table))
 

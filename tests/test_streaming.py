@@ -260,6 +260,26 @@ def test_product_windows_close_one_by_one(spark, tmp_path):
     assert [float(r["order_amount"] + r["payment_amount"] + r["refund_amount"]) for r in rows] == [6.25, 7.0]
 
 
+def test_open_product_windows_are_kept_as_sums(spark, tmp_path):
+    from shoplake.streaming import products
+    first, _, last = _changes_of_products()
+    base = str(tmp_path)
+    write_rules(spark, base, ORDER_RULES)
+    write_logs(spark, base, [log_line("m", at(t), page_id="good_detail", item="7", item_type="sku_id") for t in (5, 15, 25)])
+    lines = spark.read.parquet(f"{base}/log_lines.parquet")
+    logs = LogStreamJob(spark, f"{base}/logs", outputs=(products.EVENTS,))
+    changes = ChangeStreamJob(spark, f"{base}/changes", base, "2026-03-09", with_products=True)
+    job = products.ProductStatsJob(spark, f"{base}/products", logs, changes)
+    for b, (condition, rows) in enumerate([("line_id <= 2", first), ("line_id = 3", last)]):
+        logs.process(lines.where(condition), b)
+        changes.process(spark.createDataFrame(rows, "change_id long, topic string, value string, captured_at timestamp"), b)
+        job.start().awaitTermination()
+    assert [r.n for r in job.open.last(2).where("kind = 'click'").collect()] == [3]
+    found = job.output()
+    assert sorted((r.stt[-8:], r.click_ct, r.favor_ct) for r in found.collect()) == [("00:00:00", 3, 1), ("00:05:00", 0, 1)]
+    assert not [path for path in found.inputFiles() if products.EVENTS in path]  # all events so far aren't summed again
+
+
 def test_visits_and_bounces_are_decided_as_time_passes(spark, tmp_path):
     day = 86_400
     pages = [  # seconds, previous page, device
