@@ -29,9 +29,13 @@ LISTING = "table_name string, day date, row_count long, path string"
 
 def _layers(layers: common.Layers) -> dict[str, DataFrame]:
     """Every layer with its ``day``; dimensions first.  Routed changes and
-    dimensions carry the name of their table, the others are one table each."""
+    dimensions carry the name of their table, the others are one table each.
+    Visits and bounces are tables of their own and count for the visitor
+    statistics too, so they are worked out once and read back."""
     pages, wide = layers.flagged_pages(), layers.order_wide()
-    daily, jumps = visits.daily_visits(pages), visits.bounces(pages, stats.BOUNCE_TIMEOUT_MS)
+    daily = config.stored(visits.daily_visits(pages), "daily-visits")
+    jumps = config.stored(visits.bounces(pages, stats.BOUNCE_TIMEOUT_MS)
+                          .select("line_id", "mid", "ts", "reason", *stat_ops.VISITOR_KEYS), "bounces")
     captured = (tables.change_tables(layers.spark, layers.base).select("change_id", "captured_at")
                 .dropDuplicates(["change_id"]))
     by_event = {

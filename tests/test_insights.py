@@ -6,8 +6,9 @@ import datetime as dt
 import pytest
 
 from shoplake import config
+from shoplake.operators import logs as log_ops
 from shoplake.operators import recommendations
-from shoplake.plans import insights, logs, orders, stats, warehouse
+from shoplake.plans import common, insights, logs, orders, stats, warehouse
 from tests.builders import (BASE_MS, ORDER_RULES, at, change, log_line, text_time, write_changes, write_logs,
                             write_rules, write_words)
 
@@ -128,6 +129,34 @@ def test_backfill_replaces_only_its_days(spark, shop, tmp_path):
     assert gmv == sum(r["order_amount"] for r in stored.collect())
 
 
+def test_backfill_works_out_shared_results_once(spark, shop, monkeypatch):
+    decoded = []
+    parse = log_ops.parse_logs
+    monkeypatch.setattr(log_ops, "parse_logs", lambda lines: decoded.append(1) or parse(lines))
+    layers = warehouse._layers(common.Layers(spark, shop))
+    assert len(decoded) == 1
+    plans = {name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in layers.items()}
+    assert "Window" not in plans["visitor_stats"] + plans["dwm_user_jump_detail"]  # bounces look for a device's next page
+    assert "Join" not in plans["dwm_order_wide"] + plans["province_stats"]  # order-wide rows look up dimensions
+    assert plans["dwm_payment_wide"].count("Join") == 1
+
+
+def test_backfill_with_repeated_and_empty_rows(spark, shop):
+    """Lines sent twice, empty search phrases and logs without a flag; all are made up."""
+    search = dict(page_id="good_list", last_page_id="search", item_type="keyword")
+    lines = [log_line("m", at(1), item="red ring", **search)] * 2 + [
+        log_line("m", at(2), item="", **search), log_line("n", at(3), page_id="home", is_new=None, ch=None), "{}", "dirty"]
+    write_logs(spark, shop, lines)
+    folder = f"{shop}/warehouse"
+    warehouse.backfill_warehouse(spark, shop, folder=folder)
+    for name, job in (("visitor_stats", stats.visitor_stats), ("keyword_stats", stats.keyword_stats),
+                      ("province_stats", stats.province_stats), ("dwm_unique_visit", logs.daily_visits),
+                      ("dwm_user_jump_detail", logs.bounces), ("dwm_payment_wide", orders.payment_wide)):
+        found, expected = warehouse.stored_table(spark, folder, name).drop("day"), job(spark, shop)
+        same = [c for c in expected.columns if c != "ts" or name not in ("keyword_stats", "province_stats")]  # the time of writing
+        assert rows(found, *same) == rows(expected, *same) != [], name
+
+
 def test_order_lines_are_held_against_the_price_of_their_time(spark, tables_dir):
     def sku(change_id, op, seconds, price=None):
         image = {"id": 7, "price": price}
