@@ -8,7 +8,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from shoplake import config
-from shoplake.plans import duckdb_sql
+from shoplake.plans import duckdb_sql, stats
 from shoplake.streaming.changes import ChangeStreamJob
 from shoplake.streaming.logs import LogStreamJob
 from shoplake.streaming.sources import table_stream
@@ -189,6 +189,24 @@ def test_streams_report_late_rows(spark, tmp_path):
         "stream_product_stats": ("page_log", 4, 0)}
 
 
+def test_keyword_windows_keep_only_search_phrases(spark, tmp_path):
+    """Phrases made up for the test: repeated, empty, missing and dictionary words."""
+    base, search = str(tmp_path), dict(page_id="good_list", last_page_id="search", item_type="keyword")
+    lines = [log_line("m", at(1), item="red \u5c0f\u7c73\u624b\u673a", is_new="1", **search)] * 2 + [
+        log_line("m", at(2), item="", **search), log_line("n", at(3), **search), log_line("n", at(14), item="Red", **search)]
+    write_logs(spark, base, lines)
+    write_words(spark, base, ["\u5c0f\u7c73", "\u624b\u673a"])
+    job = LogStreamJob(spark, f"{base}/job", words=spark.read.parquet(f"{base}/word_dict.parquet"), outputs=("keyword_stats",))
+    kept, keep = [], job._keep
+    job._keep = lambda df: kept.append(set(df.columns)) or keep(df)
+    job.process(spark.read.parquet(f"{base}/log_lines.parquet"), 0)
+    job.flush()
+    assert {"full_word"} < set().union(*kept) and not {"page_id", "during_time"} & set().union(*kept)
+    columns = ["stt", "edt", "keyword", "ct", "source"]
+    found = sorted(map(tuple, job.output("keyword_stats").select(*columns).collect()))
+    assert found == sorted(map(tuple, stats.keyword_stats(spark, base).select(*columns).collect())) and len(found) == 4
+
+
 def test_daily_visits_have_the_flag_of_the_page_output(spark, tmp_path):
     # the second page arrives last but happened first: in order of arrival the first one is new, in event order it isn't
     write_logs(spark, str(tmp_path), [log_line("m", at(86_400), page_id="home", is_new="1"),
