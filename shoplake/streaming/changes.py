@@ -290,7 +290,8 @@ class ChangeStreamJob:
     def _payments(self, env: DataFrame, b: int, prev: dict, order_max, line_max) -> None:
         pays = order_ops.payments_from_images(_inserts(env, "payment_info")) \
             .withColumn("pos", F.col("change_id"))
-        wide = self._keep(self.out["order_wide"].read().where(F.col("batch_id") == b).drop("batch_id"))
+        # not cached: most steps need two short columns of these long rows
+        wide = self.out["order_wide"].read().where(F.col("batch_id") == b).drop("batch_id")
         seq = (pays.select("pos", F.lit("p").alias("kind"), _ms("payment_ts").alias("t"))
                .unionByName(wide.select(F.col("arrival").alias("pos"), F.lit("w").alias("kind"),
                                         _ms("order_ts").alias("t"))))
